@@ -1,0 +1,21 @@
+"""Join helpers: broadcast only what has a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Small sides up to this many rows are broadcast; larger ones are shuffled.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """Broadcast ``df`` only when a count shows at most ``max_rows`` rows.
+
+    Returns the frame (hinted or not) and whether it was hinted; callers keep
+    a shuffled join for the larger case.
+    """
+    n = df.count()
+    if n <= max_rows:
+        return F.broadcast(df), True
+    return df, False
