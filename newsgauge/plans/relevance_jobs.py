@@ -359,22 +359,6 @@ def multi_topic_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rel.relevance_for_lists(groups, lists, keep=rel.GROUP_KEYS, empty_rule=needs_empty_rule(lists))
 
 
-def relevance_score_quantiles(spark: SparkSession, tables_dir: str,
-                              quantiles: Sequence[float] = (0.5, 0.9, 0.99),
-                              accuracy: int = 10_000) -> DataFrame:
-    """Approximate percentiles of topic relevance (rank error about
-    1/accuracy), from mergeable per-partition sketches."""
-    scores = topic_relevance_messages(spark, tables_dir)
-    return _quantiles(scores, "relativity", quantiles, accuracy, "relativity")
-
-
-def _quantiles(df: DataFrame, col: str, quantiles: Sequence[float], accuracy: int, out: str) -> DataFrame:
-    qs = [float(x) for x in quantiles]
-    agg = df.agg(F.percentile_approx(F.col(col).cast("double"), qs, accuracy).alias("_v"))
-    pairs = F.arrays_zip(F.array(*[F.lit(x) for x in qs]).alias("quantile"), F.col("_v").alias(out))
-    return agg.select(F.inline(pairs)).select(F.col("quantile").cast("double"), F.col(out).cast("double"))
-
-
 def custom_udf_scorer(spark: SparkSession, tables_dir: str,
                       targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
     """A caller-style custom scorer applied through :func:`typed_udf`: the
