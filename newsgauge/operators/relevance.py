@@ -57,50 +57,61 @@ def has_keywords(keywords: Column) -> Column:
     return F.coalesce(F.size(keywords) > 0, F.lit(False))
 
 
-def _merged(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None) -> DataFrame:
+def _merged(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None,
+            last: Sequence[str] | None = None) -> DataFrame:
     """Group rows on ``keys`` and concatenate their keyword values.
 
     With ``order`` (such as partition, offset) the merged lists follow it;
-    without it each row's list stays whole, in position order.
+    without it each row's list stays whole, in position order.  With
+    ``last``, the greatest struct of those columns is kept as ``_last``.
     """
+    aggs = []
     if order:
         part = F.struct(*[F.col(c) for c in order], F.col("_values").alias("_values"))
-        agg = F.collect_list(part).alias("_parts")
-        grouped = df.groupBy(*keys).agg(agg)
+        aggs.append(F.collect_list(part).alias("_parts"))
         values = F.flatten(F.transform(F.array_sort(F.col("_parts")), lambda p: p["_values"]))
     else:
-        grouped = df.groupBy(*keys).agg(F.collect_list("_values").alias("_parts"))
+        aggs.append(F.collect_list("_values").alias("_parts"))
         values = F.flatten(F.col("_parts"))
-    return grouped.select(*keys, values.alias("_values"))
+    carry = []
+    if last:
+        aggs.append(F.max(F.struct(*last)).alias("_last"))
+        carry = ["_last"]
+    grouped = df.groupBy(*keys).agg(*aggs)
+    return grouped.select(*keys, *carry, values.alias("_values"))
 
 
 def keyword_groups(articles: DataFrame, order: Sequence[str] | None = None,
-                   extra_keys: Sequence[str] = ()) -> DataFrame:
+                   extra_keys: Sequence[str] = (), last: Sequence[str] | None = None) -> DataFrame:
     """One row per article group with its concatenated keyword values
     (``_values``, null values included).  Rows without keywords are dropped."""
     df = with_head_main(articles)
+    needed = list(dict.fromkeys([*(order or ()), *(last or ())]))
     rows = df.where(has_keywords(F.col("keywords"))).select(
-        *GROUP_KEYS, *extra_keys, *(order or ()), _values(F.col("keywords")).alias("_values"))
-    return _merged(rows, [*GROUP_KEYS, *extra_keys], order)
+        *GROUP_KEYS, *extra_keys, *needed, _values(F.col("keywords")).alias("_values"))
+    return _merged(rows, [*GROUP_KEYS, *extra_keys], order, last)
 
 
 def scored_groups(articles: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS,
-                  order: Sequence[str] | None = None, extra_keys: Sequence[str] = ()) -> DataFrame:
+                  order: Sequence[str] | None = None, extra_keys: Sequence[str] = (),
+                  last: Sequence[str] | None = None) -> DataFrame:
     """Article groups with ``_values``, ``hits`` and ``n`` (entries, nulls included)."""
     targets = check_targets(targets)
-    groups = with_token_columns(keyword_groups(articles, order, extra_keys))
-    return groups.select(*GROUP_KEYS, *extra_keys, "_values",
+    groups = with_token_columns(keyword_groups(articles, order, extra_keys, last))
+    carry = ["_last"] if last else []
+    return groups.select(*GROUP_KEYS, *extra_keys, *carry, "_values",
                          static_hits(targets).alias("hits"),
                          F.size("_values").cast("bigint").alias("n"))
 
 
-def _result(df: DataFrame, n_targets: int, threshold: float | None, timestamp: Column | None = None) -> DataFrame:
+def _result(df: DataFrame, n_targets: int, threshold: float | None, timestamp: Column | None = None,
+            carry: Sequence[str] = ()) -> DataFrame:
     rel = rounded_relevance(F.col("hits"), F.col("n"), n_targets)
     out = df.select(
         *GROUP_KEYS,
         (timestamp if timestamp is not None else event_time(F.col("pub_date"))).alias("timestamp"),
         F.filter("_values", lambda v: v.isNotNull()).alias("keywords"),
-        rel.alias("relativity"))
+        rel.alias("relativity"), *carry)
     if threshold is not None:
         out = out.where(F.col("relativity") >= F.lit(float(threshold)))
     return out
@@ -108,11 +119,14 @@ def _result(df: DataFrame, n_targets: int, threshold: float | None, timestamp: C
 
 def relevance_groups(articles: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS,
                      threshold: float | None = DEFAULT_THRESHOLD,
-                     order: Sequence[str] | None = None) -> DataFrame:
+                     order: Sequence[str] | None = None,
+                     last: Sequence[str] | None = None) -> DataFrame:
     """The flagship query: score article groups and keep those at or above
-    the threshold.  ``order`` names columns that order merged keyword lists."""
+    the threshold.  ``order`` names columns that order merged keyword lists;
+    ``last`` keeps each group's greatest such struct as ``_last``."""
     targets = check_targets(targets)
-    return _result(scored_groups(articles, targets, order), len(targets), threshold)
+    carry = ["_last"] if last else []
+    return _result(scored_groups(articles, targets, order, last=last), len(targets), threshold, carry=carry)
 
 
 def relevance_rows(articles: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS,

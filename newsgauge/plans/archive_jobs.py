@@ -235,7 +235,7 @@ def live_poll_messages(responses: DataFrame, horizon_s: int = POLL_INTERVAL_S) -
     passing = recent_at_poll(poll_candidates(responses), horizon_s).where(F.col("_id").isNotNull())
     first = F.min(F.struct("requested_at", "response_id", "doc_index", "pub_date", "value")).alias("_f")
     g = passing.groupBy("_id").agg(first)
-    return g.select("_id", "_f.response_id", "_f.requested_at", "_f.pub_date", "_f.value")
+    return g.select("_id", "_f.response_id", "_f.doc_index", "_f.requested_at", "_f.pub_date", "_f.value")
 
 
 def live_poll_publish(spark: SparkSession, tables_dir: str, horizon_s: int = POLL_INTERVAL_S,
