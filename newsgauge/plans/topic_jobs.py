@@ -17,6 +17,7 @@ from ..functions.articles import (
 )
 from ..operators import deliveries, profiles
 from ..operators.relevance import with_head_main
+from ..session import new_run_dir
 from ..sources.topic import parsed_articles, topic_messages
 from . import sqltext as q
 from .relevance_jobs import topic_relevance_messages
@@ -218,3 +219,44 @@ def relevance_score_quantiles(spark: SparkSession, tables_dir: str, accuracy: in
     """Approximate median, 90th and 99th percentiles of topic relevance."""
     return profiles.quantiles(topic_relevance_messages(spark, tables_dir), "relativity",
                               (0.5, 0.9, 0.99), accuracy, "relativity")
+
+
+def land_topic(messages: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Split the log into a typed article table and a quarantine of values
+    that are not JSON objects; each message lands in exactly one of them.
+    Returns the two table paths."""
+    text = messages.select("partition", "offset", "broker_ts", "value",
+                           decode_value(F.col("value")).alias("_text"))
+    marked = text.withColumn("_article", is_json_object(F.col("_text")))
+    typed = with_article(marked.where("_article"), "_text", keep=("partition", "offset", "broker_ts"))
+    quarantine = marked.where(~F.col("_article")).select(
+        "partition", "offset", "broker_ts", "value", json_value_kind(F.col("_text")).alias("reason"))
+    table, bad = f"{out_dir}/articles", f"{out_dir}/quarantine"
+    typed.write.mode("overwrite").parquet(table)
+    quarantine.write.mode("overwrite").parquet(bad)
+    return table, bad
+
+
+def topic_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the topic log as a typed article table (non-article values go to
+    a quarantine table) and return the landed articles."""
+    table, _ = land_topic(_topic(spark, tables_dir), new_run_dir(spark, "topic_landing"))
+    return spark.read.parquet(table)
+
+
+ARTICLE_LATEST_VERSION_SQL = f"""
+WITH {q.topic_entries()},
+r AS (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY broker_ts DESC, "partition" DESC, "offset" DESC) AS rn
+      FROM arts WHERE _id IS NOT NULL)
+SELECT _id, "partition", "offset", broker_ts, abstract, lead_paragraph, head_main, pub_date FROM r WHERE rn = 1
+"""
+
+DOC_FIELD_INVENTORY_SQL = """
+WITH m AS (SELECT CASE WHEN json_valid(decode(value)) THEN decode(value) END AS vj FROM topic_messages),
+o AS (SELECT vj FROM m WHERE json_type(vj) = 'OBJECT'),
+k AS (SELECT unnest(json_keys(vj)) AS field, vj FROM o)
+SELECT field, count(*) AS messages, count(*) FILTER (WHERE json_type(vj, '$."' || field || '"') = 'NULL') AS null_values,
+       field IN ('_id', 'abstract', 'web_url', 'lead_paragraph', 'source', 'headline', 'keywords', 'pub_date',
+                 'section_name', 'subsection_name', 'type_of_material') AS in_schema
+FROM k GROUP BY field
+"""
