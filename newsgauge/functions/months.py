@@ -27,7 +27,7 @@ def month_index(year: int, month: int) -> int:
 
 def months_in_range(first: Month, last: Month) -> list[Month]:
     first, last = validate_month_range(first, last)
-    return [divmod(i, 12) for i in range(month_index(*first), month_index(*last) + 1)]
+    return [(i // 12, i % 12 + 1) for i in range(month_index(*first), month_index(*last) + 1)]
 
 
 def month_frame(spark: SparkSession, first: Month, last: Month) -> DataFrame:
