@@ -81,17 +81,20 @@ def with_article(df: DataFrame, text_col: str, keep: tuple[str, ...] = (),
                  fields: tuple[str, ...] = ARTICLE_FIELDS) -> DataFrame:
     """Parse a JSON text column into typed article columns.
 
-    The JSON is parsed once into a struct column and the fields are selected in
-    a second projection, so the parser runs once per row.
+    The JSON is parsed once per row.  The typed fields come out of a one-row
+    generator, so a later filter on a parsed field (say, on keywords) is
+    applied to the parsed rows instead of being pushed beneath the parse as a
+    second parser over the text.
     """
-    wire = df.select(*keep, F.from_json(F.col(text_col), WIRE_SCHEMA).alias("_article"))
+    schema = T.StructType([f for f in WIRE_SCHEMA.fields if f.name in fields])
+    wire = df.select(*keep, F.from_json(F.col(text_col), schema).alias("_article"))
     cols = []
     for f in fields:
         c = F.col("_article")[f]
         if f == "pub_date":
             c = parse_pub_date(c)
         cols.append(c.alias(f))
-    return wire.select(*keep, *cols)
+    return wire.select(*keep, F.inline(F.array(F.struct(*cols))))
 
 
 def utc_date(ts: Column) -> Column:

@@ -35,6 +35,7 @@ from ..functions.scoring import (
     with_token_columns,
 )
 from ..functions.text import joined_text
+from .columns import project_once
 
 GROUP_KEYS = ("_id", "abstract", "lead_paragraph", "head_main", "pub_date")
 RESULT_COLUMNS = ("_id", "abstract", "lead_paragraph", "head_main", "pub_date",
@@ -107,11 +108,11 @@ def scored_groups(articles: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS,
 def _result(df: DataFrame, n_targets: int, threshold: float | None, timestamp: Column | None = None,
             carry: Sequence[str] = ()) -> DataFrame:
     rel = rounded_relevance(F.col("hits"), F.col("n"), n_targets)
-    out = df.select(
-        *GROUP_KEYS,
+    out = project_once(
+        df, *[F.col(k) for k in GROUP_KEYS],
         (timestamp if timestamp is not None else event_time(F.col("pub_date"))).alias("timestamp"),
         F.filter("_values", lambda v: v.isNotNull()).alias("keywords"),
-        rel.alias("relativity"), *carry)
+        rel.alias("relativity"), *[F.col(c) for c in carry])
     if threshold is not None:
         out = out.where(F.col("relativity") >= F.lit(float(threshold)))
     return out
@@ -142,9 +143,10 @@ def relevance_rows(articles: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS
         *keep, *GROUP_KEYS, "_values", static_hits(targets).alias("hits"),
         F.size("_values").cast("bigint").alias("n"))
     rel = rounded_relevance(F.col("hits"), F.col("n"), len(targets))
-    out = scored.select(*keep, *GROUP_KEYS, event_time(F.col("pub_date")).alias("timestamp"),
-                        F.filter("_values", lambda v: v.isNotNull()).alias("keywords"),
-                        rel.alias("relativity"))
+    out = project_once(scored, *[F.col(c) for c in (*keep, *GROUP_KEYS)],
+                       event_time(F.col("pub_date")).alias("timestamp"),
+                       F.filter("_values", lambda v: v.isNotNull()).alias("keywords"),
+                       rel.alias("relativity"))
     if threshold is not None:
         out = out.where(F.col("relativity") >= F.lit(float(threshold)))
     return out
@@ -239,5 +241,6 @@ def relevance_for_lists(groups_with_tokens: DataFrame, lists: DataFrame, keep: S
     joined = groups_with_tokens.join(lists, how="cross")
     hits = list_hits(F.col("terms"), empty_rule=empty_rule)
     rel = rounded_relevance(hits, F.size("_values"), F.col("n_terms"))
-    out = joined.select("list_id", *keep, rel.alias("relativity"), "threshold")
+    out = project_once(joined, F.col("list_id"), *[F.col(k) for k in keep], rel.alias("relativity"),
+                       F.col("threshold"))
     return out.where(F.col("relativity") >= F.col("threshold")).drop("threshold")

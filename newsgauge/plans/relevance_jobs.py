@@ -17,9 +17,10 @@ from ..functions.scoring import DEFAULT_TARGETS, DEFAULT_THRESHOLD, check_target
 from ..functions.text import ENGLISH_STOP_WORDS, remove_stopwords, tokenize_pattern, tokenize_whitespace
 from ..functions.udf import typed_udf
 from ..operators import relevance as rel
+from ..operators.columns import project_once
 from ..operators.terms import needs_empty_rule, normalized_lists, valid_lists_for_broadcast
 from ..sources.tables import ARTICLE_ARCHIVE, TOPIC_TERMS, read_table
-from ..sources.topic import article_messages, topic_messages
+from ..sources.topic import parsed_articles, topic_messages
 from . import sqltext as q
 
 
@@ -78,7 +79,7 @@ def topic_relevance_messages(spark: SparkSession, tables_dir: str,
                              threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Parse the whole topic log in one batch and score its articles, merging
     repeat deliveries of a version; merged keyword lists follow the log."""
-    arts = article_messages(topic_messages(spark, tables_dir), keep=("partition", "offset"))
+    arts = parsed_articles(topic_messages(spark, tables_dir), keep=("partition", "offset"))
     return rel.relevance_groups(arts, targets, threshold, order=("partition", "offset"))
 
 
@@ -299,9 +300,9 @@ def regex_topic_relevance(spark: SparkSession, tables_dir: str, pattern: str = r
     hits = F.aggregate(toks, F.lit(0).cast("bigint"), lambda acc, ts: acc + F.size(
         F.filter(tlist, lambda t: F.array_contains(match, t) & F.array_contains(ts, t))).cast("bigint"))
     scored = groups.select(*rel.GROUP_KEYS, "_values", hits.alias("hits"), F.size("_values").alias("n"))
-    out = scored.select(*rel.GROUP_KEYS, event_time(F.col("pub_date")).alias("timestamp"),
-                        F.filter("_values", lambda v: v.isNotNull()).alias("keywords"),
-                        rounded_relevance(F.col("hits"), F.col("n"), len(targets)).alias("relativity"))
+    out = project_once(scored, *[F.col(k) for k in rel.GROUP_KEYS], event_time(F.col("pub_date")).alias("timestamp"),
+                       F.filter("_values", lambda v: v.isNotNull()).alias("keywords"),
+                       rounded_relevance(F.col("hits"), F.col("n"), len(targets)).alias("relativity"))
     return out.where(F.col("relativity") >= F.lit(float(threshold)))
 
 

@@ -11,7 +11,7 @@ from ..operators import store as ops
 from ..session import new_run_dir
 from ..sources.store import replace_table
 from ..sources.tables import RESULT_STORE, STORE_CHANGES, read_table
-from ..sources.topic import article_messages, topic_messages
+from ..sources.topic import parsed_articles, topic_messages
 from . import sqltext as q
 
 
@@ -64,7 +64,7 @@ FROM s
 def incoming_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Freshly scored topic groups, one per id: the group whose last delivery
     (broker_ts, partition, offset) is latest."""
-    arts = article_messages(topic_messages(spark, tables_dir))
+    arts = parsed_articles(topic_messages(spark, tables_dir))
     groups = rel.relevance_groups(arts, DEFAULT_TARGETS, 0.0, order=("partition", "offset"),
                                   last=("broker_ts", "partition", "offset"))
     groups = groups.where(F.col("_id").isNotNull())

@@ -20,9 +20,27 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry article text; scans of these are spread over the cores.
+TEXT_TABLES = (TOPIC_MESSAGES, ARTICLE_ARCHIVE, ARCHIVE_RESPONSES, RESULT_STORE, STORE_CHANGES)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A small table in one Parquet row group is read by a single task, which
+    would then parse and tokenize every article alone.  Large inputs already
+    split into many more tasks than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A landed table as a batch DataFrame."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """A landed table as a batch DataFrame (text tables spread over the cores)."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if name in TEXT_TABLES else df
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,

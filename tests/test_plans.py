@@ -19,10 +19,10 @@ def test_flagship_plan_has_no_python_stage(spark):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_array_form_has_no_exchange(spark):
+def test_array_form_has_no_hash_shuffle(spark):
     tables = os.path.join(data_root(), "sf0.01")
     plan = plan_text(relevance_jobs.topic_relevance_array_form(spark, tables))
-    assert "Exchange" not in plan
+    assert "hashpartitioning" not in plan
 
 
 def test_month_select_pushes_filters_and_prunes_columns(spark):
