@@ -23,7 +23,16 @@ from ..sources.tables import ARCHIVE_RESPONSES, ARTICLE_ARCHIVE, read_table
 from ..sources.topic import write_messages
 from ..streaming.relevance import watermarked_relevance
 from ..streaming.sinks import run_to_end, to_store
-from .archive_jobs import FIRST_MONTH, LAST_MONTH, backfill_messages, failed_months, live_poll_messages
+from . import sqltext as q
+from .archive_jobs import (
+    FIRST_MONTH,
+    GOOD_DOCS_SQL,
+    LAST_MONTH,
+    LIVE_POLL_PUBLISH_SQL,
+    backfill_messages,
+    failed_months,
+    live_poll_messages,
+)
 
 log = logging.getLogger(__name__)
 
@@ -113,3 +122,24 @@ def news_run_end_to_end(spark: SparkSession, tables_dir: str, first: Month = FIR
     run = new_run_dir(spark, "news_run")
     store = run_pipeline(spark, read_table(spark, tables_dir, ARCHIVE_RESPONSES), run, first, last, archive, live)
     return spark.read.parquet(store).select(*RESULT_COLUMNS)
+
+
+RELEVANCE_BACKFILL_TO_STORE_SQL = f"""
+WITH {q.archive_entries("(archive_year * 12 + archive_month) BETWEEN (2021 * 12 + 11) AND (2022 * 12 + 2)")},
+{q.scored_groups("rid, pos")}
+SELECT * FROM groups
+"""
+
+NEWS_RUN_END_TO_END_SQL = f"""
+WITH {GOOD_DOCS_SQL},
+  backfill AS (
+    SELECT 0 AS src, response_id, doc_index, doc::VARCHAR AS j FROM d
+    WHERE request_kind = 'archive' AND (year * 12 + month) BETWEEN (2021 * 12 + 11) AND (2022 * 12 + 2)
+  ),
+  live AS (SELECT 1 AS src, response_id, NULL::INTEGER AS doc_index, value AS j FROM ({LIVE_POLL_PUBLISH_SQL})),
+  published AS (
+    SELECT src, response_id, doc_index, CASE WHEN json_type(j) = 'OBJECT' THEN j END AS j
+    FROM (SELECT * FROM backfill UNION ALL SELECT * FROM live)
+  ),{q.json_articles("published", "src, response_id, doc_index")},
+{q.scored_groups("src, response_id, doc_index, pos")}
+{q.watermark_cut("<=")}"""

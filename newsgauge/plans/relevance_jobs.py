@@ -352,6 +352,25 @@ FROM d
 """
 
 
+MULTI_TOPIC_RELEVANCE_SQL = f"""
+WITH {q.archive_entries()},
+  lists AS (SELECT list_id, terms, n_terms, threshold FROM ({TARGET_TERMS_NORMALIZE_SQL}) WHERE valid),
+  toks AS (SELECT *, {q.clean_tokens("lower(concat_ws(' ', abstract, lead_paragraph, head_main, kv))")} AS t
+           FROM entries),
+  scored AS (
+    SELECT l.list_id, l.n_terms, l.threshold, e._id, e.abstract, e.lead_paragraph, e.head_main, e.pub_date,
+           len(list_filter(l.terms, lambda w: list_contains(e.t, w))) AS hits
+    FROM toks e CROSS JOIN lists l
+  ),
+  g AS (
+    SELECT list_id, _id, abstract, lead_paragraph, head_main, pub_date, threshold,
+           {q.rounded("sum(hits)", "count(*)", "n_terms")} AS relativity
+    FROM scored GROUP BY list_id, n_terms, threshold, _id, abstract, lead_paragraph, head_main, pub_date
+  )
+SELECT list_id, _id, abstract, lead_paragraph, head_main, pub_date, relativity FROM g WHERE relativity >= threshold
+"""
+
+
 def multi_topic_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every archived article group scored against every valid target list,
     keeping per list the groups at or above that list's threshold."""

@@ -67,6 +67,27 @@ def archive_entries(where: str = "TRUE") -> str:
   )"""
 
 
+def json_articles(source: str, cols: str) -> str:
+    """CTE ``arts``: article fields read from ``source``'s JSON column ``j``
+    (objects only), keeping the columns ``cols``."""
+    return f"""
+  arts AS (
+    SELECT {cols},
+           j->>'$._id' AS _id, j->>'$.abstract' AS abstract, j->>'$.lead_paragraph' AS lead_paragraph,
+           CASE WHEN json_type(j, '$.headline') = 'OBJECT' THEN
+             CASE WHEN json_type(j, '$.headline.main') IN ('OBJECT', 'ARRAY') THEN json_extract(j, '$.headline.main')::VARCHAR
+                  ELSE j->>'$.headline.main' END END AS head_main,
+           {pub_date("(CASE WHEN json_type(j, '$.pub_date') = 'VARCHAR' THEN j->>'$.pub_date' END)")} AS pub_date,
+           CASE WHEN json_type(j, '$.keywords') = 'ARRAY' THEN json_extract(j, '$.keywords')::JSON[] END AS kws
+    FROM {source}
+  ),
+  entries AS (
+    SELECT {cols}, _id, abstract, lead_paragraph, head_main, pub_date,
+           unnest(kws)->>'$.value' AS kv, unnest(range(len(kws))) AS pos
+    FROM arts WHERE len(kws) > 0
+  )"""
+
+
 def topic_entries() -> str:
     """topic_messages parsed, with keywords, one row per entry."""
     return f"""
@@ -79,19 +100,30 @@ def topic_entries() -> str:
     SELECT "partition", "offset", broker_ts,
            CASE WHEN json_type(vj) = 'OBJECT' THEN vj END AS j
     FROM msgs0
+  ),{json_articles("msgs", '"partition", "offset", broker_ts')}"""
+
+
+def scored_groups(order: str) -> str:
+    """CTEs ``scored`` and ``groups`` over ``entries``: the flagship's groups
+    with keyword lists in ``order``."""
+    return f"""
+  scored AS (
+    SELECT *, {entry_hits("lower(concat_ws(' ', abstract, lead_paragraph, head_main, kv))")} AS hits
+    FROM entries
   ),
-  arts AS (
-    SELECT "partition", "offset", broker_ts,
-           j->>'$._id' AS _id, j->>'$.abstract' AS abstract, j->>'$.lead_paragraph' AS lead_paragraph,
-           CASE WHEN json_type(j, '$.headline') = 'OBJECT' THEN
-             CASE WHEN json_type(j, '$.headline.main') IN ('OBJECT', 'ARRAY') THEN json_extract(j, '$.headline.main')::VARCHAR
-                  ELSE j->>'$.headline.main' END END AS head_main,
-           {pub_date("(CASE WHEN json_type(j, '$.pub_date') = 'VARCHAR' THEN j->>'$.pub_date' END)")} AS pub_date,
-           CASE WHEN json_type(j, '$.keywords') = 'ARRAY' THEN json_extract(j, '$.keywords')::JSON[] END AS kws
-    FROM msgs
-  ),
-  entries AS (
-    SELECT "partition", "offset", broker_ts, _id, abstract, lead_paragraph, head_main, pub_date,
-           unnest(kws)->>'$.value' AS kv, unnest(range(len(kws))) AS pos
-    FROM arts WHERE len(kws) > 0
+  groups AS (
+    SELECT _id, abstract, lead_paragraph, head_main, pub_date,
+           date_trunc('second', pub_date) AS "timestamp",
+           coalesce(list(kv ORDER BY {order}) FILTER (WHERE kv IS NOT NULL), []::VARCHAR[]) AS keywords,
+           {rounded("sum(hits)", "count(*)", "5")} AS relativity
+    FROM scored GROUP BY _id, abstract, lead_paragraph, head_main, pub_date
   )"""
+
+
+def watermark_cut(cmp: str) -> str:
+    """Groups with a pub_date whose event time is ``cmp`` the last one minus 60 s."""
+    return f"""
+SELECT g.* FROM groups g,
+  (SELECT max(date_trunc('second', pub_date)) AS mx FROM entries WHERE pub_date IS NOT NULL) m
+WHERE g.pub_date IS NOT NULL AND g."timestamp" {cmp} m.mx - INTERVAL 60 SECOND
+"""

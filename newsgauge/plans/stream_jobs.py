@@ -22,6 +22,8 @@ from ..sources.topic import topic_stream
 from ..streaming import feeds, polls
 from ..streaming.relevance import multi_list_relevance, stateless_relevance, topic_articles, watermarked_relevance
 from ..streaming.sinks import run_to_end, to_files, to_store
+from . import sqltext as q
+from .archive_jobs import GOOD_DOCS_SQL
 from .relevance_jobs import topic_relevance_messages
 
 
@@ -124,3 +126,53 @@ def relevant_insert_alerts(spark: SparkSession, tables_dir: str, threshold: floa
     """Alerts on newly inserted documents whose relevance reaches the threshold."""
     s = feeds.relevance_alerts(feeds.insert_feed(read_table_stream(spark, tables_dir, STORE_CHANGES)), threshold)
     return _files(spark, s, "insert_alerts")
+
+
+STREAM_TOPIC_READ_SQL = 'SELECT "partition", "offset", broker_ts, decode(value) AS value_text FROM topic_messages'
+
+STREAM_STATELESS_RELEVANCE_SQL = f"""
+WITH {q.topic_entries()},
+  scored AS (
+    SELECT *, {q.entry_hits("lower(concat_ws(' ', abstract, lead_paragraph, head_main, kv))")} AS hits
+    FROM entries
+  )
+SELECT "partition", "offset", _id, abstract, lead_paragraph, head_main, pub_date,
+       date_trunc('second', pub_date) AS "timestamp",
+       coalesce(list(kv ORDER BY pos) FILTER (WHERE kv IS NOT NULL), []::VARCHAR[]) AS keywords,
+       {q.rounded("sum(hits)", "count(*)", "5")} AS relativity
+FROM scored GROUP BY "partition", "offset", _id, abstract, lead_paragraph, head_main, pub_date
+"""
+
+STREAM_WATERMARK_RELEVANCE_SQL = f"""
+WITH {q.topic_entries()},{q.scored_groups('"partition", "offset", pos')}
+{q.watermark_cut("<=")}"""
+
+RELEVANCE_STREAM_TO_STORE_SQL = STREAM_WATERMARK_RELEVANCE_SQL
+
+STREAM_TAIL_FLUSH_SQL = f"""
+WITH {q.topic_entries()},{q.scored_groups('"partition", "offset", pos')}
+{q.watermark_cut(">")}"""
+
+INSERTS_SQL = """
+SELECT DISTINCT ON (token) token, clusterTime, fullDocument._id AS _id, fullDocument.abstract AS abstract,
+       fullDocument.lead_paragraph AS lead_paragraph, fullDocument.head_main AS head_main,
+       fullDocument.pub_date AS pub_date, fullDocument."timestamp" AS "timestamp",
+       fullDocument.keywords AS keywords, fullDocument.relativity AS relativity
+FROM store_changes WHERE operationType = 'insert'
+"""
+
+STORE_INSERT_FEED_SQL = INSERTS_SQL
+
+RELEVANT_INSERT_ALERTS_SQL = f"""
+SELECT token, clusterTime, _id, head_main, relativity FROM ({INSERTS_SQL}) WHERE relativity >= 0.4
+"""
+
+STREAM_LIVE_POLL_RECENCY_SQL = f"""
+WITH {GOOD_DOCS_SQL},
+c AS (
+  SELECT response_id, doc_index, doc->>'$._id' AS _id, requested_at,
+         {q.pub_date("(CASE WHEN json_type(doc, '$.pub_date') = 'VARCHAR' THEN doc->>'$.pub_date' END)")} AS pub_date
+  FROM d WHERE request_kind = 'poll'
+)
+SELECT * FROM c WHERE pub_date >= requested_at - INTERVAL 1800 SECOND
+"""

@@ -9,9 +9,9 @@ import pytest
 
 from compare import assert_same, duck
 from conftest import data_root
-from newsgauge.plans import archive_jobs, relevance_jobs, store_jobs, topic_jobs
+from newsgauge.plans import archive_jobs, pipeline, relevance_jobs, store_jobs, stream_jobs, topic_jobs
 
-R, T, A, S = relevance_jobs, topic_jobs, archive_jobs, store_jobs
+R, T, A, S, ST, P = relevance_jobs, topic_jobs, archive_jobs, store_jobs, stream_jobs, pipeline
 
 CASES = [
     (R.topic_relevance, R.TOPIC_RELEVANCE_SQL, None),
@@ -53,6 +53,16 @@ CASES = [
     (A.live_poll_publish, A.LIVE_POLL_PUBLISH_SQL, None),
     (S.store_compaction, S.STORE_COMPACTION_SQL, None),
     (S.store_rescore_audit, S.STORE_RESCORE_AUDIT_SQL, None),
+    (R.multi_topic_relevance, R.MULTI_TOPIC_RELEVANCE_SQL, None),
+    (ST.stream_topic_read, ST.STREAM_TOPIC_READ_SQL, None),
+    (ST.stream_stateless_relevance, ST.STREAM_STATELESS_RELEVANCE_SQL, None),
+    (ST.stream_watermark_relevance, ST.STREAM_WATERMARK_RELEVANCE_SQL, None),
+    (ST.stream_tail_flush, ST.STREAM_TAIL_FLUSH_SQL, None),
+    (ST.store_insert_feed, ST.STORE_INSERT_FEED_SQL, None),
+    (ST.relevant_insert_alerts, ST.RELEVANT_INSERT_ALERTS_SQL, None),
+    (ST.stream_live_poll_recency, ST.STREAM_LIVE_POLL_RECENCY_SQL, None),
+    (P.relevance_backfill_to_store, P.RELEVANCE_BACKFILL_TO_STORE_SQL, None),
+    (P.news_run_end_to_end, P.NEWS_RUN_END_TO_END_SQL, None),
 ]
 
 
