@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import checked_broadcast
 
 
 def normalized_lists(topic_terms: DataFrame) -> DataFrame:
@@ -26,14 +25,10 @@ def normalized_lists(topic_terms: DataFrame) -> DataFrame:
         F.coalesce(F.col("threshold"), F.lit(0.0)).cast("double").alias("threshold"))
 
 
-def valid_lists_for_broadcast(lists: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def valid_lists(lists: DataFrame, max_rows: int = 100_000) -> tuple[DataFrame, bool]:
     """Valid lists (``list_id, terms, n_terms, threshold``), broadcast when
-    their count is within the bound."""
+    their count is within the bound, and whether any holds the empty word
+    (which has its own token rule).  One small aggregate answers both."""
     valid = lists.where("valid").select("list_id", "terms", "n_terms", "threshold")
-    out, _ = checked_broadcast(valid, max_rows)
-    return out
-
-
-def needs_empty_rule(lists: DataFrame) -> bool:
-    """Whether any list holds the empty word (which has its own token rule)."""
-    return lists.where(F.array_contains("terms", "")).limit(1).count() > 0
+    n, empty = valid.agg(F.count(F.lit(1)), F.coalesce(F.max(F.array_contains("terms", "")), F.lit(False))).first()
+    return (F.broadcast(valid) if n <= max_rows else valid), bool(empty)

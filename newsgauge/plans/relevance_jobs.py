@@ -18,7 +18,7 @@ from ..functions.text import ENGLISH_STOP_WORDS, remove_stopwords, tokenize_patt
 from ..functions.udf import typed_udf
 from ..operators import relevance as rel
 from ..operators.columns import project_once
-from ..operators.terms import needs_empty_rule, normalized_lists, valid_lists_for_broadcast
+from ..operators.terms import normalized_lists, valid_lists
 from ..sources.tables import ARTICLE_ARCHIVE, TOPIC_TERMS, read_table
 from ..sources.topic import parsed_articles, topic_messages
 from . import sqltext as q
@@ -374,9 +374,9 @@ SELECT list_id, _id, abstract, lead_paragraph, head_main, pub_date, relativity F
 def multi_topic_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every archived article group scored against every valid target list,
     keeping per list the groups at or above that list's threshold."""
-    lists = valid_lists_for_broadcast(normalized_lists(read_table(spark, tables_dir, TOPIC_TERMS)))
+    lists, empty_rule = valid_lists(normalized_lists(read_table(spark, tables_dir, TOPIC_TERMS)))
     groups = rel.with_token_columns(rel.keyword_groups(archive(spark, tables_dir)))
-    return rel.relevance_for_lists(groups, lists, keep=rel.GROUP_KEYS, empty_rule=needs_empty_rule(lists))
+    return rel.relevance_for_lists(groups, lists, keep=rel.GROUP_KEYS, empty_rule=empty_rule)
 
 
 def custom_udf_scorer(spark: SparkSession, tables_dir: str,

@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from ..functions.articles import decode_value, event_time
 from ..functions.scoring import DEFAULT_TARGETS
 from ..operators.relevance import GROUP_KEYS, RESULT_COLUMNS
-from ..operators.terms import needs_empty_rule, normalized_lists, valid_lists_for_broadcast
+from ..operators.terms import normalized_lists, valid_lists
 from ..session import new_run_dir
 from ..sources.tables import ARCHIVE_RESPONSES, STORE_CHANGES, TOPIC_TERMS, read_table, read_table_stream
 from ..sources.topic import topic_stream
@@ -111,8 +111,8 @@ def stream_live_poll_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_multi_topic_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each topic message scored against every valid target list as it
     arrives, kept per list at or above its threshold."""
-    lists = valid_lists_for_broadcast(normalized_lists(read_table(spark, tables_dir, TOPIC_TERMS)))
-    s = multi_list_relevance(topic_stream(spark, tables_dir), lists, needs_empty_rule(lists))
+    lists, empty_rule = valid_lists(normalized_lists(read_table(spark, tables_dir, TOPIC_TERMS)))
+    s = multi_list_relevance(topic_stream(spark, tables_dir), lists, empty_rule)
     return _files(spark, s, "stream_multi_topic")
 
 
