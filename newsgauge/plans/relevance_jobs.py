@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.articles import event_time, head_main
+from ..functions.articles import event_time, head_main, utc_date
 from ..functions.scoring import DEFAULT_TARGETS, DEFAULT_THRESHOLD, check_targets, rounded_relevance
 from ..functions.text import ENGLISH_STOP_WORDS, remove_stopwords, tokenize_pattern, tokenize_whitespace
 from ..functions.udf import typed_udf
@@ -395,3 +395,40 @@ def custom_udf_scorer(spark: SparkSession, tables_dir: str,
 
     df = archive(spark, tables_dir)
     return df.select("_id", lead_share(tokenize_whitespace(F.col("lead_paragraph"))).alias("custom_score"))
+
+
+def section_relevance_trend(spark: SparkSession, tables_dir: str, threshold: float = 0.4,
+                            targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
+    """Which desks cover the topic, month by month: per section and UTC
+    publication month, the archived rows with keywords, their mean relevance
+    and the share at or above ``threshold``.  Rows without a pub_date are
+    left out."""
+    scored = rel.relevance_rows(archive(spark, tables_dir), targets, None, keep=("section_name",))
+    dated = scored.where(F.col("pub_date").isNotNull())
+    day = utc_date(F.col("pub_date"))
+    g = dated.groupBy("section_name", F.year(day).alias("year"), F.month(day).alias("month")).agg(
+        F.count(F.lit(1)).alias("articles"), F.avg("relativity").alias("mean_relativity"),
+        F.avg((F.col("relativity") >= F.lit(float(threshold))).cast("double")).alias("relevant_share"))
+    return g.select("section_name", F.col("year").cast("int"), F.col("month").cast("int"),
+                    "articles", "mean_relativity", "relevant_share")
+
+
+SECTION_RELEVANCE_TREND_SQL = f"""
+WITH src AS (
+    SELECT row_number() OVER () AS rid, section_name, abstract, lead_paragraph, headline['main'] AS head_main,
+           pub_date, keywords
+    FROM article_archive WHERE len(keywords) > 0 AND pub_date IS NOT NULL
+  ),
+  entries AS (
+    SELECT rid, section_name, abstract, lead_paragraph, head_main, pub_date, unnest(keywords).value AS kv FROM src
+  ),
+  rows AS (
+    SELECT rid, section_name, pub_date,
+           {q.rounded("sum(" + q.entry_hits("lower(concat_ws(' ', abstract, lead_paragraph, head_main, kv))") + ")",
+                      "count(*)", "5")} AS relativity
+    FROM entries GROUP BY rid, section_name, pub_date
+  )
+SELECT section_name, year(pub_date)::INTEGER AS year, month(pub_date)::INTEGER AS month, count(*) AS articles,
+       avg(relativity) AS mean_relativity, avg(CASE WHEN relativity >= 0.4 THEN 1.0 ELSE 0.0 END) AS relevant_share
+FROM rows GROUP BY section_name, year(pub_date), month(pub_date)
+"""

@@ -1,8 +1,8 @@
-"""Pieces of DuckDB SQL shared by the jobs' reference queries.
+"""Pieces of DuckDB SQL shared by the statements of the jobs' results.
 
-Each job module keeps its reference SQL as a constant next to its code; the
-SQL states the job's result directly (per keyword entry, the slow way) and
-the tests compare the Spark job with it.
+Each job module keeps a SQL statement of its job's result as a constant next
+to its code; the SQL states the result directly (per keyword entry, the slow
+way) and the tests compare the Spark job with it.
 """
 
 from __future__ import annotations

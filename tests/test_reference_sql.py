@@ -54,6 +54,7 @@ CASES = [
     (S.store_compaction, S.STORE_COMPACTION_SQL, None),
     (S.store_rescore_audit, S.STORE_RESCORE_AUDIT_SQL, None),
     (R.multi_topic_relevance, R.MULTI_TOPIC_RELEVANCE_SQL, None),
+    (R.section_relevance_trend, R.SECTION_RELEVANCE_TREND_SQL, None),
     (ST.stream_topic_read, ST.STREAM_TOPIC_READ_SQL, None),
     (ST.stream_stateless_relevance, ST.STREAM_STATELESS_RELEVANCE_SQL, None),
     (ST.stream_watermark_relevance, ST.STREAM_WATERMARK_RELEVANCE_SQL, None),
