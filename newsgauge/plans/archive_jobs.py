@@ -132,7 +132,7 @@ def month_article_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 MONTH_ARTICLE_COUNTS_SQL = """
 SELECT archive_year, archive_month, count(*) AS rows, count(DISTINCT _id) AS distinct_ids,
        count(*) FILTER (WHERE pub_date IS NULL) AS null_pub_date,
-       count(*) FILTER (WHERE pub_date IS NOT NULL AND (year(pub_date) <> archive_year OR month(pub_date) <> archive_month)) AS filed_elsewhere
+       count(*) FILTER (WHERE pub_date IS NOT NULL AND (year(pub_date AT TIME ZONE 'UTC') <> archive_year OR month(pub_date AT TIME ZONE 'UTC') <> archive_month)) AS filed_elsewhere
 FROM article_archive GROUP BY archive_year, archive_month
 """
 

@@ -428,7 +428,7 @@ WITH src AS (
                       "count(*)", "5")} AS relativity
     FROM entries GROUP BY rid, section_name, pub_date
   )
-SELECT section_name, year(pub_date)::INTEGER AS year, month(pub_date)::INTEGER AS month, count(*) AS articles,
+SELECT section_name, year(pub_date AT TIME ZONE 'UTC')::INTEGER AS year, month(pub_date AT TIME ZONE 'UTC')::INTEGER AS month, count(*) AS articles,
        avg(relativity) AS mean_relativity, avg(CASE WHEN relativity >= 0.4 THEN 1.0 ELSE 0.0 END) AS relevant_share
-FROM rows GROUP BY section_name, year(pub_date), month(pub_date)
+FROM rows GROUP BY section_name, year(pub_date AT TIME ZONE 'UTC'), month(pub_date AT TIME ZONE 'UTC')
 """
