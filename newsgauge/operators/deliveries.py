@@ -50,13 +50,19 @@ def latest_versions(articles: DataFrame, fields: tuple[str, ...]) -> DataFrame:
 
 def version_history(articles: DataFrame) -> DataFrame:
     """Each ``_id``'s distinct versions numbered in order of first delivery,
-    with delivery counts and first and last broker times."""
+    with delivery counts and first and last broker times.
+
+    Versions are grouped on ``(_id, digest of the version)`` so the
+    sort-based aggregate compares 32-byte digests, not article text; the
+    version's fields ride along as the (identical) minimum of the group.
+    """
     df = articles.where(F.col("_id").isNotNull())
-    g = df.groupBy("_id", *VERSION_FIELDS).agg(
+    g = df.groupBy("_id", version_digest(*VERSION_FIELDS).alias("_v")).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min(F.struct("broker_ts", "partition", "offset")).alias("_first"),
-        F.max("broker_ts").alias("last_broker_ts"))
-    g = g.select("_id", *VERSION_FIELDS, "deliveries", "last_broker_ts",
+        F.max("broker_ts").alias("last_broker_ts"),
+        F.min(F.struct(*VERSION_FIELDS)).alias("_ver"))
+    g = g.select("_id", *[F.col(f"_ver.{f}") for f in VERSION_FIELDS], "deliveries", "last_broker_ts",
                  F.col("_first.broker_ts").alias("first_broker_ts"),
                  F.col("_first.partition").alias("_fp"), F.col("_first.offset").alias("_fo"))
     numbered = number_within(g, ["_id"], ["first_broker_ts", "_fp", "_fo"], "version_no")

@@ -5,6 +5,11 @@ of a key to one task; one hot key (a live article re-delivered all day) then
 becomes one huge task.  Here rows are range-partitioned on ``(key, order)`` so
 a hot key spans several partitions, each partition numbers its own rows, and a
 small per-(partition, key) count table gives each partition's starting number.
+
+The partitioned rows, with their partition id and position, are written once
+to the shared work folder and read back: the counts and the numbered rows then
+come from the same materialized rows, so the upstream plan runs once and the
+positions cannot change if a task is re-run.
 """
 
 from __future__ import annotations
@@ -14,17 +19,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
+
 
 def number_within(df: DataFrame, key: Sequence[str], order: Sequence[str], out: str,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, work_dir: str | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row within its key by
     ``order``, which must order a key's rows totally."""
     key, order = list(key), list(order)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *key, *order)
-              .sortWithinPartitions(*key, *order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{work_dir or new_run_dir(spark, 'numbering')}/ranged"
+    (df.repartitionByRange(n, *key, *order)
+     .sortWithinPartitions(*key, *order)
+     .withColumn("_pid", F.spark_partition_id())
+     .withColumn("_mid", F.monotonically_increasing_id())
+     .write.mode("overwrite").parquet(path))
+    ranged = spark.read.parquet(path)
     counts = ranged.groupBy("_pid", *key).agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_first"))
     before = F.sum("_c").over(Window.partitionBy(*key).orderBy("_pid")) - F.col("_c")
     starts = counts.select("_pid", *key, "_first", before.alias("_before"))
