@@ -43,12 +43,21 @@ def rescore(store: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS) -> DataF
 
 def upsert(incoming: DataFrame, existing: DataFrame) -> DataFrame:
     """Merge: an id present in ``incoming`` (one row per id) takes that row
-    with origin 'incoming'; other ids keep their newest existing row."""
-    inc = incoming.select(*DOC_FIELDS, F.lit(None).cast("bigint").alias("batch_id"),
-                          F.lit(None).cast("timestamp").alias("stored_at"), F.lit("incoming").alias("origin"))
-    keep = newest_per_id(existing).join(incoming.select("_id"), "_id", "left_anti")
-    old = keep.select(*STORE_COLUMNS, F.lit("existing").alias("origin"))
-    return inc.unionByName(old)
+    with origin 'incoming'; other ids keep their newest existing row.
+
+    One aggregation does it: incoming rows rank above all existing rows, and
+    existing rows rank by (stored_at, batch_id, relativity, abstract).
+    """
+    rest = [c for c in STORE_COLUMNS if c not in ("_id", "stored_at", "batch_id", "relativity", "abstract")]
+    inc = incoming.select(F.lit(1).alias("_rank"), *DOC_FIELDS, F.lit(None).cast("bigint").alias("batch_id"),
+                          F.lit(None).cast("timestamp").alias("stored_at"))
+    old = existing.select(F.lit(0).alias("_rank"), *STORE_COLUMNS)
+    both = inc.unionByName(old)
+    best = F.max(F.struct("_rank", "stored_at", "batch_id", "relativity", "abstract", *rest)).alias("_b")
+    g = both.groupBy("_id").agg(best)
+    origin = F.when(F.col("_b._rank") == 1, F.lit("incoming")).otherwise(F.lit("existing"))
+    return g.select(*[F.col("_id") if c == "_id" else F.col(f"_b.{c}") for c in STORE_COLUMNS],
+                    origin.alias("origin"))
 
 
 def _field_value(name: str, text: Column, dtype: str) -> Column:

@@ -84,3 +84,27 @@ def store_upsert_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_changes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store's current documents rebuilt from its change events."""
     return ops.apply_changes(read_table(spark, tables_dir, STORE_CHANGES))
+
+
+STORE_UPSERT_SCORES_SQL = f"""
+WITH {q.topic_entries()},
+  scored AS (
+    SELECT *, {q.entry_hits("lower(concat_ws(' ', abstract, lead_paragraph, head_main, kv))")} AS hits
+    FROM entries WHERE _id IS NOT NULL
+  ),
+  groups AS (
+    SELECT _id, abstract, lead_paragraph, head_main, pub_date, date_trunc('second', pub_date) AS "timestamp",
+           coalesce(list(kv ORDER BY "partition", "offset", pos) FILTER (WHERE kv IS NOT NULL), []::VARCHAR[]) AS keywords,
+           {q.rounded("sum(hits)", "count(*)", "5")} AS relativity,
+           max((broker_ts, "partition", "offset")) AS last
+    FROM scored GROUP BY _id, abstract, lead_paragraph, head_main, pub_date
+  ),
+  inc AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY last DESC) AS rn FROM groups) WHERE rn = 1
+  ),
+  ex AS ({STORE_COMPACTION_SQL})
+SELECT _id, abstract, lead_paragraph, head_main, pub_date, "timestamp", keywords, relativity,
+       NULL::BIGINT AS batch_id, NULL::TIMESTAMPTZ AS stored_at, 'incoming' AS origin FROM inc
+UNION ALL
+SELECT *, 'existing' AS origin FROM ex WHERE _id NOT IN (SELECT _id FROM inc)
+"""

@@ -53,6 +53,7 @@ CASES = [
     (A.live_poll_publish, A.LIVE_POLL_PUBLISH_SQL, None),
     (S.store_compaction, S.STORE_COMPACTION_SQL, None),
     (S.store_rescore_audit, S.STORE_RESCORE_AUDIT_SQL, None),
+    (S.store_upsert_scores, S.STORE_UPSERT_SCORES_SQL, None),
     (R.multi_topic_relevance, R.MULTI_TOPIC_RELEVANCE_SQL, None),
     (R.section_relevance_trend, R.SECTION_RELEVANCE_TREND_SQL, None),
     (ST.stream_topic_read, ST.STREAM_TOPIC_READ_SQL, None),
