@@ -137,29 +137,44 @@ FROM article_archive GROUP BY archive_year, archive_month
 """
 
 
-def land_archive(responses: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write archive documents as a typed table partitioned by archive year
-    and month (re-running replaces the months written) and failed responses
-    with their status.  Returns the two table paths."""
-    archive = responses.where(F.col("request_kind") == "archive")
-    docs = unnest_docs(archive, keep=("response_id", "year", "month"))
-    typed = typed_docs(docs.withColumnRenamed("year", "archive_year").withColumnRenamed("month", "archive_month"),
-                       keep=("response_id", "doc_index", "archive_year", "archive_month"))
-    table, failures = f"{out_dir}/articles", f"{out_dir}/failed_responses"
-    (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("archive_year", "archive_month").parquet(table))
-    failed = classify_responses(archive).where(~F.col("good")).select(
-        "response_id", "year", "month", "requested_at", "status")
-    failed.write.mode("overwrite").parquet(failures)
-    return table, failures
+def land_archive(responses: DataFrame, out_dir: str) -> str:
+    """Land archive responses in one pass as one table partitioned by
+    ``landing`` and archive month: ``article`` rows are the typed documents of
+    good responses, ``failed`` rows record each failed response with its
+    status.  Re-running replaces the (landing, month) partitions written.
+    Returns the table path."""
+    archive = classify_responses(responses.where(F.col("request_kind") == "archive"))
+    # A failed response yields one row with no document; a good one, one row per document.
+    docs = F.when(F.col("good"), F.col("_docs")).otherwise(F.array(F.lit(None).cast("string")))
+    rows = archive.select("response_id", "status", "good", F.col("year").alias("archive_year"),
+                          F.col("month").alias("archive_month"), F.posexplode(docs).alias("doc_index", "doc"))
+    typed = typed_docs(rows, keep=("response_id", "doc_index", "status", "good", "archive_year", "archive_month"))
+    landed = typed.select(
+        "response_id", F.col("doc_index").cast("int"), "archive_year", "archive_month", *ARTICLE_FIELDS,
+        F.when(~F.col("good"), F.col("status")).alias("status"),
+        F.when(F.col("good"), F.lit("article")).otherwise(F.lit("failed")).alias("landing"))
+    table = f"{out_dir}/archive"
+    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("landing", "archive_year", "archive_month").parquet(table))
+    return table
+
+
+def landed_archive(spark: SparkSession, table: str) -> DataFrame:
+    """The typed article rows of a landed archive table."""
+    return spark.read.parquet(table).where(F.col("landing") == "article").select(
+        "response_id", "doc_index", "archive_year", "archive_month", *ARTICLE_FIELDS)
+
+
+def landed_failures(spark: SparkSession, table: str) -> DataFrame:
+    """The failed responses recorded in a landed archive table."""
+    return spark.read.parquet(table).where(F.col("landing") == "failed").select(
+        "response_id", F.col("archive_year").alias("year"), F.col("archive_month").alias("month"), "status")
 
 
 def archive_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the archive responses as a typed article table partitioned by
     archive month, and return the landed rows."""
-    table, _ = land_archive(_responses(spark, tables_dir), new_run_dir(spark, "archive_landing"))
-    landed = spark.read.parquet(table)
-    return landed.select("response_id", "doc_index", "archive_year", "archive_month", *ARTICLE_FIELDS)
+    return landed_archive(spark, land_archive(_responses(spark, tables_dir), new_run_dir(spark, "archive_landing")))
 
 
 def backfill_messages(responses: DataFrame, first: Month, last: Month) -> DataFrame:

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ..functions.articles import decode_value, event_time
-from ..functions.scoring import DEFAULT_TARGETS
-from ..operators.relevance import GROUP_KEYS, RESULT_COLUMNS
+from ..operators.relevance import GROUP_KEYS, RESULT_COLUMNS, has_keywords
 from ..operators.terms import normalized_lists, valid_lists
 from ..session import new_run_dir
 from ..sources.tables import ARCHIVE_RESPONSES, STORE_CHANGES, TOPIC_TERMS, read_table, read_table_stream
-from ..sources.topic import topic_stream
+from ..sources.topic import parsed_articles, topic_stream
 from ..streaming import feeds, polls
-from ..streaming.relevance import multi_list_relevance, stateless_relevance, topic_articles, watermarked_relevance
+from ..streaming.relevance import multi_list_relevance, stateless_relevance, watermarked_relevance
 from ..streaming.sinks import run_to_end, to_files, to_store
 from . import sqltext as q
 from .archive_jobs import GOOD_DOCS_SQL
@@ -85,14 +84,21 @@ def stream_late_drop_report(spark: SparkSession, tables_dir: str, trigger_s: int
     """Messages the watermarked stream would drop as late when the log
     arrives in micro-batches of ``trigger_s`` seconds of broker time: a row is
     late when its event time is behind the watermark of the batches before
-    it (their greatest event time minus ``delay_s``)."""
-    arts = topic_articles(read_table(spark, tables_dir, "topic_messages")) \
-        .join(read_table(spark, tables_dir, "topic_messages").select("partition", "offset", "broker_ts"),
-              ["partition", "offset"])
-    rows = arts.where(F.col("pub_date").isNotNull()).select(
+    it (their greatest event time minus ``delay_s``).
+
+    The narrow per-message rows are written once and read twice (per-batch
+    maxima, then the late test), so the log is parsed once.
+    """
+    run = new_run_dir(spark, "late_drop_report")
+    arts = parsed_articles(read_table(spark, tables_dir, "topic_messages"),
+                           keep=("partition", "offset", "broker_ts"), fields=("_id", "keywords", "pub_date"))
+    rows = arts.where(F.col("pub_date").isNotNull() & has_keywords(F.col("keywords"))).select(
         "partition", "offset", "_id", event_time(F.col("pub_date")).alias("timestamp"),
-        (F.floor(F.unix_seconds("broker_ts") / trigger_s)).alias("batch"))
+        F.floor(F.unix_seconds("broker_ts") / trigger_s).alias("batch"))
+    rows.write.mode("overwrite").parquet(f"{run}/rows")
+    rows = spark.read.parquet(f"{run}/rows")
     per_batch = rows.groupBy("batch").agg(F.max("timestamp").alias("_max"))
+    # One row per batch of broker time: bounded by the log's time span, not its size.
     upto = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_batch.select("batch", (F.max("_max").over(upto) - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("watermark"))
     late = rows.join(marks, "batch").where(F.col("timestamp") < F.col("watermark"))

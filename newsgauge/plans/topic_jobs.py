@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.articles import (
+    ARTICLE_FIELDS,
     decode_value,
     head_main,
     is_json_object,
@@ -221,27 +222,44 @@ def relevance_score_quantiles(spark: SparkSession, tables_dir: str, accuracy: in
                               (0.5, 0.9, 0.99), accuracy, "relativity")
 
 
-def land_topic(messages: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Split the log into a typed article table and a quarantine of values
-    that are not JSON objects; each message lands in exactly one of them.
-    Returns the two table paths."""
+LANDED = "landing"
+
+
+def land_topic(messages: DataFrame, out_dir: str) -> str:
+    """Land the log in one pass as one table partitioned by ``landing``:
+    ``article`` rows hold the typed fields of JSON objects, ``quarantine``
+    rows hold the raw value and the reason it is not an article.  Each
+    message lands in exactly one partition.  Returns the table path."""
     text = messages.select("partition", "offset", "broker_ts", "value",
                            decode_value(F.col("value")).alias("_text"))
-    marked = text.withColumn("_article", is_json_object(F.col("_text")))
-    typed = with_article(marked.where("_article"), "_text", keep=("partition", "offset", "broker_ts"))
-    quarantine = marked.where(~F.col("_article")).select(
-        "partition", "offset", "broker_ts", "value", json_value_kind(F.col("_text")).alias("reason"))
-    table, bad = f"{out_dir}/articles", f"{out_dir}/quarantine"
-    typed.write.mode("overwrite").parquet(table)
-    quarantine.write.mode("overwrite").parquet(bad)
-    return table, bad
+    kinded = text.withColumn("reason", json_value_kind(F.col("_text")))
+    typed = with_article(kinded, "_text", keep=("partition", "offset", "broker_ts", "value", "reason"))
+    landed = typed.select(
+        "partition", "offset", "broker_ts",
+        *[F.when(F.col("reason").isNull(), F.col(f)).alias(f) for f in ARTICLE_FIELDS],
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "reason",
+        F.when(F.col("reason").isNull(), F.lit("article")).otherwise(F.lit("quarantine")).alias(LANDED))
+    table = f"{out_dir}/topic"
+    landed.write.mode("overwrite").partitionBy(LANDED).parquet(table)
+    return table
+
+
+def landed_articles(spark: SparkSession, table: str) -> DataFrame:
+    """The typed article side of a landed topic table."""
+    return spark.read.parquet(table).where(F.col(LANDED) == "article") \
+        .select("partition", "offset", "broker_ts", *ARTICLE_FIELDS)
+
+
+def landed_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """The quarantined messages of a landed topic table."""
+    return spark.read.parquet(table).where(F.col(LANDED) == "quarantine") \
+        .select("partition", "offset", "broker_ts", "value", "reason")
 
 
 def topic_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the topic log as a typed article table (non-article values go to
-    a quarantine table) and return the landed articles."""
-    table, _ = land_topic(_topic(spark, tables_dir), new_run_dir(spark, "topic_landing"))
-    return spark.read.parquet(table)
+    quarantine) and return the landed articles."""
+    return landed_articles(spark, land_topic(_topic(spark, tables_dir), new_run_dir(spark, "topic_landing")))
 
 
 ARTICLE_LATEST_VERSION_SQL = f"""

@@ -6,7 +6,6 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from newsgauge.functions.articles import WIRE_SCHEMA, json_value_kind, parse_pub_date, with_article
 from newsgauge.functions.months import horizon_months, months_in_range, validate_month_range

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import functions as F
-
 from newsgauge.plans.archive_jobs import backfill_messages
 from newsgauge.sources.archive import response_status
 from newsgauge.sources.http_archive import archive_source

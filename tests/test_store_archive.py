@@ -94,28 +94,39 @@ def test_archive_landing_rerun_replaces_months(spark, tables):
     from newsgauge.sources.tables import read_table
     run = new_run_dir(spark, "landing_test")
     responses = read_table(spark, tables, "archive_responses")
-    table, failed = archive_jobs.land_archive(responses, run)
-    first = spark.read.parquet(table).count()
+    table = archive_jobs.land_archive(responses, run)
+    first = archive_jobs.landed_archive(spark, table).count()
     archive_jobs.land_archive(responses, run)
-    assert spark.read.parquet(table).count() == first
+    assert archive_jobs.landed_archive(spark, table).count() == first
     docs = archive_jobs.archive_docs_unnest(spark, tables).where(F.col("request_kind") == "archive")
     assert first == docs.count()
-    assert spark.read.parquet(failed).count() == archive_jobs.archive_response_status(spark, tables).where(
-        (F.col("request_kind") == "archive") & ~F.col("good")).count()
+    failed = archive_jobs.archive_response_status(spark, tables).where(
+        (F.col("request_kind") == "archive") & ~F.col("good"))
+    got = sorted(tuple(r) for r in archive_jobs.landed_failures(spark, table).select("response_id", "status").collect())
+    assert got == sorted(tuple(r) for r in failed.select("response_id", "status").collect())
+
+
+def test_archive_landing_types_documents_like_the_parser(spark, tables):
+    landed = archive_jobs.archive_landing(spark, tables)
+    docs = archive_jobs.archive_docs_unnest(spark, tables).where(F.col("request_kind") == "archive")
+    want = with_article(docs, "doc", keep=("response_id", "doc_index"))
+    assert spark_rows(landed.select("response_id", "doc_index", *ARTICLE_FIELDS)) == spark_rows(want)
 
 
 def test_topic_landing_splits_every_message_once(spark, tables):
     run = new_run_dir(spark, "topic_landing_test")
     msgs = spark.read.parquet(f"{tables}/topic_messages.parquet")
-    table, bad = topic_jobs.land_topic(msgs, run)
-    a, q = spark.read.parquet(table), spark.read.parquet(bad)
+    table = topic_jobs.land_topic(msgs, run)
+    a, q = topic_jobs.landed_articles(spark, table), topic_jobs.landed_quarantine(spark, table)
     assert a.count() + q.count() == msgs.count()
     assert a.join(q, ["partition", "offset"]).count() == 0
-    assert q.count() == topic_jobs.message_parse_failures(spark, tables).count()
+    fails = topic_jobs.message_parse_failures(spark, tables)
+    assert spark_rows(q.select("partition", "offset", "reason")) == spark_rows(fails.select("partition", "offset", "reason"))
+    raw = msgs.select("partition", "offset", F.col("value").alias("raw"))
+    assert q.join(raw, ["partition", "offset"]).where(~F.col("value").eqNullSafe(F.col("raw"))).count() == 0
 
 
 def test_backfill_to_store_is_repeatable_and_batch_exact(spark, tables):
-    from newsgauge.plans.relevance_jobs import topic_relevance
     from newsgauge.sources.archive import select_archive_months
     from newsgauge.sources.tables import read_table
     from newsgauge.operators.relevance import relevance_groups, RESULT_COLUMNS

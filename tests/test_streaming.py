@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from conftest import data_root
-from newsgauge.operators.relevance import GROUP_KEYS, RESULT_COLUMNS
+from newsgauge.operators.relevance import RESULT_COLUMNS
 from newsgauge.plans import relevance_jobs, stream_jobs
 from newsgauge.session import new_run_dir
-from newsgauge.streaming.sinks import run_to_end, to_files, to_store
-from newsgauge.streaming.relevance import stateless_relevance
+from newsgauge.streaming.sinks import run_to_end, to_files
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
