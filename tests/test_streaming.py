@@ -110,3 +110,24 @@ def test_late_rows_use_the_previous_batch_watermark(spark, tmp_path_factory):
     # stays in state; b's two deliveries merge.
     assert set(final) == {"a", "b", "c", "e"}
     assert final["b"] == ("NATO", "NATO")
+
+
+def test_insert_feed_restart_adds_nothing(spark, tables):
+    from newsgauge.sources.tables import read_table_stream
+    from newsgauge.streaming.feeds import insert_feed
+    run = new_run_dir(spark, "feed_restart")
+    feed = insert_feed(read_table_stream(spark, tables, "store_changes"))
+    run_to_end(to_files(feed, f"{run}/out", f"{run}/ck"))
+    first = spark.read.parquet(f"{run}/out").count()
+    run_to_end(to_files(feed, f"{run}/out", f"{run}/ck"))
+    assert spark.read.parquet(f"{run}/out").count() == first
+
+
+def test_month_range_is_checked_before_reading(spark):
+    from newsgauge.plans import archive_jobs, pipeline
+    missing = "/nonexistent/tables"
+    for job in (archive_jobs.archive_month_select, archive_jobs.archive_to_topic,
+                archive_jobs.archive_backfill_publish, archive_jobs.failed_archive_months,
+                pipeline.relevance_backfill_to_store, pipeline.news_run_end_to_end):
+        with pytest.raises(ValueError):
+            job(spark, missing, (2022, 5), (2022, 2))
