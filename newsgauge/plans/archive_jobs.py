@@ -290,3 +290,11 @@ SELECT _id, arg_min(response_id, (requested_at, response_id, doc_index)) AS resp
        arg_min(value, (requested_at, response_id, doc_index)) AS value
 FROM p GROUP BY _id
 """
+
+
+ARCHIVE_LANDING_SQL = f"""
+WITH {GOOD_DOCS_SQL}
+SELECT response_id, doc_index, year AS archive_year, month AS archive_month,
+       {q.typed_article("(CASE WHEN json_type(doc) = 'OBJECT' THEN doc END)")}
+FROM d WHERE request_kind = 'archive'
+"""

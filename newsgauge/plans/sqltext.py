@@ -127,3 +127,50 @@ SELECT g.* FROM groups g,
   (SELECT max(date_trunc('second', pub_date)) AS mx FROM entries WHERE pub_date IS NOT NULL) m
 WHERE g.pub_date IS NOT NULL AND g."timestamp" {cmp} m.mx - INTERVAL 60 SECOND
 """
+
+
+def _text_member(j: str, path: str) -> str:
+    """A JSON member read as text: strings as they are, other values as
+    their JSON text, JSON null as NULL."""
+    return (f"(CASE json_type({j}, '{path}') WHEN 'VARCHAR' THEN {j}->>'{path}' WHEN 'NULL' THEN NULL "
+            f"WHEN 'OBJECT' THEN json_extract({j}, '{path}')::VARCHAR WHEN 'ARRAY' THEN json_extract({j}, '{path}')::VARCHAR "
+            f"ELSE {j}->>'{path}' END)")
+
+
+def typed_article(j: str) -> str:
+    """The eleven typed article fields of a JSON object ``j`` (NULL ``j``
+    gives NULLs): mistyped fields are NULL, headline values are text, a
+    keyword rank that is not a JSON integer is NULL."""
+    text = {f: _text_member(j, f"$.{f}") for f in
+            ("_id", "abstract", "web_url", "lead_paragraph", "source", "section_name", "subsection_name",
+             "type_of_material")}
+    headline = (f"(CASE WHEN json_type({j}, '$.headline') = 'OBJECT' THEN map_from_entries(list_transform("
+                f"map_entries(CAST(json_extract({j}, '$.headline') AS MAP(VARCHAR, JSON))), "
+                f"lambda e: {{'key': e.key, 'value': json_extract_string(e.value, '$')}})) END)")
+    kw = "kw"
+    keyword = (f"{{'name': {_text_member(kw, '$.name')}, 'value': {_text_member(kw, '$.value')}, "
+               f"'rank': CASE WHEN json_type({kw}, '$.rank') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({kw}->>'$.rank' AS INTEGER) END, "
+               f"'major': {_text_member(kw, '$.major')}}}")
+    keywords = (f"(CASE WHEN json_type({j}, '$.keywords') = 'ARRAY' THEN list_transform("
+                f"json_extract({j}, '$.keywords')::JSON[], lambda {kw}: {keyword}) END)")
+    pub = pub_date(f"(CASE WHEN json_type({j}, '$.pub_date') = 'VARCHAR' THEN {j}->>'$.pub_date' END)")
+    return (f"{text['_id']} AS _id, {text['abstract']} AS abstract, {text['web_url']} AS web_url, "
+            f"{text['lead_paragraph']} AS lead_paragraph, {text['source']} AS source, {headline} AS headline, "
+            f"{keywords} AS keywords, {pub} AS pub_date, {text['section_name']} AS section_name, "
+            f"{text['subsection_name']} AS subsection_name, {text['type_of_material']} AS type_of_material")
+
+
+def topic_objects() -> str:
+    """CTEs ``msgs0`` and ``msgs``: every message with ``j``, its JSON
+    object text (NULL when the value is not a JSON object)."""
+    return """
+  msgs0 AS (
+    SELECT "partition", "offset", broker_ts,
+           CASE WHEN json_valid(decode(value)) THEN decode(value) END AS vj
+    FROM topic_messages
+  ),
+  msgs AS (
+    SELECT "partition", "offset", broker_ts,
+           CASE WHEN json_type(vj) = 'OBJECT' THEN vj END AS j
+    FROM msgs0
+  )"""

@@ -108,3 +108,51 @@ SELECT _id, abstract, lead_paragraph, head_main, pub_date, "timestamp", keywords
 UNION ALL
 SELECT *, 'existing' AS origin FROM ex WHERE _id NOT IN (SELECT _id FROM inc)
 """
+
+
+def _applied(field: str, cast: str) -> str:
+    value = f"json_extract_string(x.v_{field}, '$')"
+    if cast == "VARCHAR[]":
+        value = f"json_transform(x.v_{field}, '[\"VARCHAR\"]')"
+    elif cast != "VARCHAR":
+        value = f"TRY_CAST({value} AS {cast})"
+    return (f"CASE WHEN x.has_{field} IS NOT TRUE THEN l.doc.\"{field}\" WHEN x.rm_{field} THEN NULL "
+            f"ELSE {value} END AS \"{field}\"")
+
+
+_FIELDS_SQL = {"abstract": "VARCHAR", "lead_paragraph": "VARCHAR", "head_main": "VARCHAR", "pub_date": "TIMESTAMPTZ",
+               "timestamp": "TIMESTAMPTZ", "keywords": "VARCHAR[]", "relativity": "DOUBLE"}
+
+STORE_CHANGES_APPLY_SQL = f"""
+WITH ev AS (
+    SELECT DISTINCT ON (token) token, operationType AS op, clusterTime, documentKey._id AS _id,
+           fullDocument AS doc, updateDescription AS ud
+    FROM store_changes
+  ),
+  last AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY clusterTime DESC, token DESC) AS rn
+                   FROM ev WHERE op IN ('insert', 'replace', 'delete'))
+    WHERE rn = 1 AND op <> 'delete'
+  ),
+  upd AS (
+    SELECT e._id, e.clusterTime, e.token, e.ud FROM ev e JOIN last l USING (_id)
+    WHERE e.op = 'update' AND (e.clusterTime > l.clusterTime OR (e.clusterTime = l.clusterTime AND e.token > l.token))
+  ),
+  sets AS (
+    SELECT _id, clusterTime, token, field, FALSE AS removed, json_extract(ud.updatedFields, '$."' || field || '"') AS v
+    FROM (SELECT *, unnest(json_keys(ud.updatedFields)) AS field FROM upd)
+  ),
+  rms AS (SELECT _id, clusterTime, token, unnest(ud.removedFields) AS field, TRUE AS removed, NULL::JSON AS v FROM upd),
+  edits AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _id, field ORDER BY clusterTime DESC, token DESC) AS rn
+                   FROM (SELECT * FROM sets UNION ALL SELECT * FROM rms))
+    WHERE rn = 1
+  ),
+  x AS (
+    SELECT _id, {", ".join(f"bool_or(field = '{f}') AS has_{f}, bool_or(field = '{f}' AND removed) AS rm_{f}, "
+                          f"any_value(v) FILTER (WHERE field = '{f}') AS v_{f}" for f in _FIELDS_SQL)}
+    FROM edits GROUP BY _id
+  )
+SELECT l._id, {", ".join(_applied(f, c) for f, c in _FIELDS_SQL.items())}
+FROM last l LEFT JOIN x USING (_id)
+"""

@@ -23,7 +23,7 @@ from ..streaming.relevance import multi_list_relevance, stateless_relevance, wat
 from ..streaming.sinks import run_to_end, to_files, to_store
 from . import sqltext as q
 from .archive_jobs import GOOD_DOCS_SQL
-from .relevance_jobs import topic_relevance_messages
+from .relevance_jobs import TARGET_TERMS_NORMALIZE_SQL, topic_relevance_messages
 
 
 def _files(spark: SparkSession, stream: DataFrame, job: str, mode: str = "append") -> DataFrame:
@@ -182,3 +182,21 @@ c AS (
 )
 SELECT * FROM c WHERE pub_date >= requested_at - INTERVAL 1800 SECOND
 """
+
+STREAM_MULTI_TOPIC_RELEVANCE_SQL = f"""
+WITH {q.topic_entries()},
+  lists AS (SELECT list_id, terms, n_terms, threshold FROM ({TARGET_TERMS_NORMALIZE_SQL}) WHERE valid),
+  toks AS (SELECT *, {q.clean_tokens("lower(concat_ws(' ', abstract, lead_paragraph, head_main, kv))")} AS t
+           FROM entries),
+  scored AS (
+    SELECT l.list_id, l.n_terms, l.threshold, e."partition", e."offset", e._id, e.pub_date,
+           len(list_filter(l.terms, lambda w: list_contains(e.t, w))) AS hits
+    FROM toks e CROSS JOIN lists l
+  ),
+  g AS (
+    SELECT list_id, "partition", "offset", _id, pub_date, threshold,
+           {q.rounded("sum(hits)", "count(*)", "n_terms")} AS relativity
+    FROM scored GROUP BY list_id, n_terms, threshold, "partition", "offset", _id, pub_date
+  )
+SELECT list_id, "partition", "offset", _id, pub_date, relativity FROM g WHERE relativity >= threshold
+"""

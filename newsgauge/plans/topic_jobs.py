@@ -263,10 +263,29 @@ def topic_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ARTICLE_LATEST_VERSION_SQL = f"""
-WITH {q.topic_entries()},
-r AS (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY broker_ts DESC, "partition" DESC, "offset" DESC) AS rn
-      FROM arts WHERE _id IS NOT NULL)
-SELECT _id, "partition", "offset", broker_ts, abstract, lead_paragraph, head_main, pub_date FROM r WHERE rn = 1
+WITH {q.topic_objects()},
+  typed AS (SELECT "partition", "offset", broker_ts, {q.typed_article("j")} FROM msgs),
+  r AS (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY broker_ts DESC, "partition" DESC, "offset" DESC) AS rn
+        FROM typed WHERE _id IS NOT NULL)
+SELECT _id, "partition", "offset", broker_ts, abstract, lead_paragraph, headline['main'] AS head_main, pub_date, keywords
+FROM r WHERE rn = 1
+"""
+
+ARTICLE_JSON_PARSE_SQL = f"""
+WITH {q.topic_objects()}
+SELECT "partition", "offset", {q.typed_article("j")} FROM msgs
+"""
+
+ARTICLE_PROJECT_SQL = f"""
+WITH {q.topic_objects()},
+  typed AS (SELECT "partition", "offset", {q.typed_article("j")} FROM msgs)
+SELECT "partition", "offset", _id, abstract, lead_paragraph, headline['main'] AS head_main, keywords, pub_date
+FROM typed
+"""
+
+TOPIC_LANDING_SQL = f"""
+WITH {q.topic_objects()}
+SELECT "partition", "offset", broker_ts, {q.typed_article("j")} FROM msgs WHERE j IS NOT NULL
 """
 
 DOC_FIELD_INVENTORY_SQL = """

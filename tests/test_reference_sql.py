@@ -40,8 +40,12 @@ CASES = [
     (T.topic_offset_audit, T.TOPIC_OFFSET_AUDIT_SQL, None),
     (T.exact_retry_dedupe, T.EXACT_RETRY_DEDUPE_SQL, None),
     (T.article_version_history, T.ARTICLE_VERSION_HISTORY_SQL, None),
-    (T.article_latest_version, T.ARTICLE_LATEST_VERSION_SQL,
-     ["_id", "partition", "offset", "broker_ts", "abstract", "lead_paragraph", "head_main", "pub_date"]),
+    (T.article_latest_version, T.ARTICLE_LATEST_VERSION_SQL, None),
+    (T.article_json_parse, T.ARTICLE_JSON_PARSE_SQL, None),
+    (T.article_project, T.ARTICLE_PROJECT_SQL, None),
+    (T.topic_landing, T.TOPIC_LANDING_SQL, None),
+    (A.archive_landing, A.ARCHIVE_LANDING_SQL, None),
+    (ST.stream_multi_topic_relevance, ST.STREAM_MULTI_TOPIC_RELEVANCE_SQL, None),
     (T.duplicate_delivery_report, T.DUPLICATE_DELIVERY_REPORT_SQL, None),
     (T.doc_field_inventory, T.DOC_FIELD_INVENTORY_SQL, None),
     (A.archive_response_status, A.ARCHIVE_RESPONSE_STATUS_SQL, None),
@@ -54,6 +58,7 @@ CASES = [
     (S.store_compaction, S.STORE_COMPACTION_SQL, None),
     (S.store_rescore_audit, S.STORE_RESCORE_AUDIT_SQL, None),
     (S.store_upsert_scores, S.STORE_UPSERT_SCORES_SQL, None),
+    (S.store_changes_apply, S.STORE_CHANGES_APPLY_SQL, None),
     (R.multi_topic_relevance, R.MULTI_TOPIC_RELEVANCE_SQL, None),
     (R.section_relevance_trend, R.SECTION_RELEVANCE_TREND_SQL, None),
     (ST.stream_topic_read, ST.STREAM_TOPIC_READ_SQL, None),
