@@ -84,7 +84,9 @@ def stream_late_drop_report(spark: SparkSession, tables_dir: str, trigger_s: int
     """Messages the watermarked stream would drop as late when the log
     arrives in micro-batches of ``trigger_s`` seconds of broker time: a row is
     late when its event time is behind the watermark of the batches before
-    it (their greatest event time minus ``delay_s``).
+    it (their greatest event time minus ``delay_s``), as when an idle batch
+    runs between data batches and moves the watermark, which processing-time
+    triggers do.
 
     The narrow per-message rows are written once and read twice (per-batch
     maxima, then the late test), so the log is parsed once.

@@ -131,3 +131,25 @@ def test_month_range_is_checked_before_reading(spark):
                 pipeline.relevance_backfill_to_store, pipeline.news_run_end_to_end):
         with pytest.raises(ValueError):
             job(spark, missing, (2022, 5), (2022, 2))
+
+
+def test_late_drop_report_equals_simulation(spark, tables):
+    from newsgauge.operators.relevance import has_keywords
+    from newsgauge.sources.topic import parsed_articles
+    arts = parsed_articles(spark.read.parquet(f"{tables}/topic_messages.parquet"),
+                           keep=("partition", "offset", "broker_ts"), fields=("keywords", "pub_date"))
+    rows = arts.where(F.col("pub_date").isNotNull() & has_keywords(F.col("keywords"))).select(
+        "partition", "offset", F.date_trunc("second", "pub_date").alias("ts"),
+        F.floor(F.unix_seconds("broker_ts") / 60).alias("batch")).collect()
+    by_batch = {}
+    for r in rows:
+        by_batch.setdefault(r["batch"], []).append(r)
+    late, running = set(), None
+    for b in sorted(by_batch):
+        if running is not None:
+            mark = running - dt.timedelta(seconds=60)
+            late |= {(r["partition"], r["offset"]) for r in by_batch[b] if r["ts"] < mark}
+        top = max(r["ts"] for r in by_batch[b])
+        running = top if running is None else max(running, top)
+    got = {(r["partition"], r["offset"]) for r in stream_jobs.stream_late_drop_report(spark, tables).collect()}
+    assert got == late
