@@ -46,10 +46,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table as a streaming DataFrame: the folder is followed and
-    only this table's files are picked up."""
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = (spark.readStream.schema(schema)
+    only this table's files are picked up.  For text tables whose files give
+    fewer partitions than cores, micro-batches are spread over the cores
+    (with Kafka, the ``minPartitions`` option does the same)."""
+    batch = spark.read.parquet(table_path(tables_dir, name))
+    reader = (spark.readStream.schema(batch.schema)
               .option("pathGlobFilter", f"{name}.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir.rstrip("/"))
+    stream = reader.parquet(tables_dir.rstrip("/"))
+    cores = spark.sparkContext.defaultParallelism
+    if name in TEXT_TABLES and batch.rdd.getNumPartitions() < cores:
+        stream = stream.repartition(cores)
+    return stream
