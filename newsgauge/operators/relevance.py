@@ -233,12 +233,26 @@ def target_term_groups(articles: DataFrame, targets: Sequence[str] = DEFAULT_TAR
     return counts.select(stack.alias("_r")).select("_r.term", "_r.groups")
 
 
+def narrow_to_lists(groups_with_tokens: DataFrame, lists: DataFrame) -> DataFrame:
+    """Keep only the tokens that are a term of some list: one row holding
+    the lists' vocabulary is broadcast, and each article's body and keyword
+    token sets are cut down to it, so scoring against many lists scans a
+    few tokens instead of the whole text.  The vocabulary is bounded by the
+    size-checked lists."""
+    vocab = lists.agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("_vocab"))
+    joined = groups_with_tokens.crossJoin(F.broadcast(vocab))
+    body = F.array_intersect("_body_tokens", "_vocab")
+    kw = F.transform("_kw_tokens", lambda k: F.array_intersect(k, F.col("_vocab")))
+    return joined.withColumn("_body_tokens", body).withColumn("_kw_tokens", kw).drop("_vocab")
+
+
 def relevance_for_lists(groups_with_tokens: DataFrame, lists: DataFrame, keep: Sequence[str],
                         empty_rule: bool = True) -> DataFrame:
     """Score prepared article groups against every list in ``lists``
     (``list_id, terms, n_terms, threshold``), keeping pairs at or above the
     list's threshold.  ``lists`` must already be size-checked for broadcast."""
-    joined = groups_with_tokens.join(lists, how="cross")
+    narrowed = narrow_to_lists(groups_with_tokens, lists)
+    joined = narrowed.join(lists, how="cross")
     hits = list_hits(F.col("terms"), empty_rule=empty_rule)
     rel = rounded_relevance(hits, F.size("_values"), F.col("n_terms"))
     out = project_once(joined, F.col("list_id"), *[F.col(k) for k in keep], rel.alias("relativity"),
