@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import new_run_dir
+from ..session import materialize
 
 
 def number_within(df: DataFrame, key: Sequence[str], order: Sequence[str], out: str,
@@ -27,15 +27,11 @@ def number_within(df: DataFrame, key: Sequence[str], order: Sequence[str], out:
     """Add ``out``: the 1-based position of each row within its key by
     ``order``, which must order a key's rows totally."""
     key, order = list(key), list(order)
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    path = f"{work_dir or new_run_dir(spark, 'numbering')}/ranged"
-    (df.repartitionByRange(n, *key, *order)
-     .sortWithinPartitions(*key, *order)
-     .withColumn("_pid", F.spark_partition_id())
-     .withColumn("_mid", F.monotonically_increasing_id())
-     .write.mode("overwrite").parquet(path))
-    ranged = spark.read.parquet(path)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n, *key, *order)
+                         .sortWithinPartitions(*key, *order)
+                         .withColumn("_pid", F.spark_partition_id())
+                         .withColumn("_mid", F.monotonically_increasing_id()), "numbering", work_dir)
     counts = ranged.groupBy("_pid", *key).agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_first"))
     before = F.sum("_c").over(Window.partitionBy(*key).orderBy("_pid")) - F.col("_c")
     starts = counts.select("_pid", *key, "_first", before.alias("_before"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scoring import DEFAULT_TARGETS, check_targets, rounded_relevance, static_hits, with_token_columns
+from ..session import materialize
 
 DOC_FIELDS = ("_id", "abstract", "lead_paragraph", "head_main", "pub_date", "timestamp", "keywords", "relativity")
 STORE_COLUMNS = (*DOC_FIELDS, "batch_id", "stored_at")
@@ -75,19 +76,22 @@ FIELD_TYPES = {"abstract": "string", "lead_paragraph": "string", "head_main": "s
                "relativity": "double"}
 
 
-def apply_changes(changes: DataFrame) -> DataFrame:
+def apply_changes(changes: DataFrame, work_dir: str | None = None) -> DataFrame:
     """The store's current documents from its change events.
 
     Per id, the last insert, replace or delete (by clusterTime, then token)
     sets or removes the document; each field then takes the value of the last
     later update that sets or removes it.  Updates with no current document
-    do nothing.  Re-delivered events (same token) count once.
+    do nothing.  Re-delivered events (same token) count once.  The
+    de-duplicated events are written once to the shared folder, since the
+    resets and the updates both read them.
     """
     ev = changes.select("token", "operationType", "clusterTime", F.col("documentKey._id").alias("_id"),
                         "fullDocument", "updateDescription")
     # Copies share a token: keep one (a combinable aggregate, not a sort).
     ev = ev.groupBy("token").agg(F.max(F.struct("clusterTime", "operationType", "_id", "fullDocument",
                                                 "updateDescription")).alias("_e")).select("token", "_e.*")
+    ev = materialize(ev, "change_events", work_dir)
     resets = ev.where(F.col("operationType").isin("insert", "replace", "delete"))
     last = resets.groupBy("_id").agg(F.max(F.struct("clusterTime", "token", "operationType", "fullDocument")).alias("_r"))
     base = last.select("_id", F.col("_r.clusterTime").alias("_rt"), F.col("_r.token").alias("_rk"),

@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from ..functions.articles import decode_value, event_time
 from ..operators.relevance import GROUP_KEYS, RESULT_COLUMNS, has_keywords
 from ..operators.terms import normalized_lists, valid_lists
-from ..session import new_run_dir
+from ..session import materialize, new_run_dir
 from ..sources.tables import ARCHIVE_RESPONSES, STORE_CHANGES, TOPIC_TERMS, read_table, read_table_stream
 from ..sources.topic import parsed_articles, topic_stream
 from ..streaming import feeds, polls
@@ -91,14 +91,12 @@ def stream_late_drop_report(spark: SparkSession, tables_dir: str, trigger_s: int
     The narrow per-message rows are written once and read twice (per-batch
     maxima, then the late test), so the log is parsed once.
     """
-    run = new_run_dir(spark, "late_drop_report")
     arts = parsed_articles(read_table(spark, tables_dir, "topic_messages"),
                            keep=("partition", "offset", "broker_ts"), fields=("_id", "keywords", "pub_date"))
     rows = arts.where(F.col("pub_date").isNotNull() & has_keywords(F.col("keywords"))).select(
         "partition", "offset", "_id", event_time(F.col("pub_date")).alias("timestamp"),
         F.floor(F.unix_seconds("broker_ts") / trigger_s).alias("batch"))
-    rows.write.mode("overwrite").parquet(f"{run}/rows")
-    rows = spark.read.parquet(f"{run}/rows")
+    rows = materialize(rows, "late_drop_report")
     per_batch = rows.groupBy("batch").agg(F.max("timestamp").alias("_max"))
     # One row per batch of broker time: bounded by the log's time span, not its size.
     upto = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)

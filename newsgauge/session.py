@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -60,3 +60,16 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, under the shared root, for one job run."""
     return f"{shared_root(spark)}/newsgauge/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, job: str, work_dir: str | None = None) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    For a result that several branches of a plan read: without this each
+    branch recomputes it (branches prune columns differently, so Spark does
+    not share the shuffle), and anything nondeterministic in it is fixed at
+    one computation, so re-run tasks see the same rows.
+    """
+    path = f"{work_dir or new_run_dir(df.sparkSession, job)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
