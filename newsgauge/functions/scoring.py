@@ -50,9 +50,12 @@ def _static_stop(term: str | None) -> bool:
 
 def rounded_relevance(hits: Column, n: Column, n_targets: Column | int) -> Column:
     """``hits / (n * |T|)`` rounded half up to two places, exactly:
-    ``floor((200 * hits + d) / (2 * d)) / 100`` with ``d = n * |T|``."""
-    d = n.cast("bigint") * (n_targets if isinstance(n_targets, Column) else F.lit(n_targets))
-    return (F.floor((hits.cast("bigint") * 200 + d) / (d * 2)) / F.lit(100.0)).cast("double")
+    ``floor((200 * hits + d) / (2 * d)) / 100`` with ``d = n * |T|``, the
+    floor taken in integers."""
+    d = n.cast("bigint") * (n_targets if isinstance(n_targets, Column) else F.lit(n_targets)).cast("bigint")
+    num, den = hits.cast("bigint") * 200 + d, d * 2
+    whole = (num - F.pmod(num, den)) / den
+    return (whole / F.lit(100.0)).cast("double")
 
 
 def mean_relevance(hits: Column, n: Column, n_targets: Column | int) -> Column:

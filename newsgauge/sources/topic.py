@@ -24,14 +24,18 @@ def kafka_messages(df: DataFrame) -> DataFrame:
 
 
 def read_kafka_topic(spark: SparkSession, servers: str, topic: str, starting: str = "earliest",
-                     stream: bool = True, options: dict | None = None) -> DataFrame:
+                     stream: bool = True, options: dict | None = None,
+                     min_partitions: int | None = None) -> DataFrame:
     """Subscribe to a Kafka topic (needs the Kafka connector).  Streams start
     at the earliest offset unless told otherwise; progress lives in the
-    query's checkpoint."""
+    query's checkpoint.  ``min_partitions`` splits topic partitions into more
+    Spark tasks when the topic has fewer partitions than the cluster has cores."""
     reader = spark.readStream if stream else spark.read
-    df = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
-          .option("subscribe", topic).option("startingOffsets", starting)
-          .options(**(options or {})).load())
+    reader = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", starting))
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
+    df = reader.options(**(options or {})).load()
     return kafka_messages(df)
 
 
