@@ -8,7 +8,6 @@ fresh temporary folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -38,23 +37,27 @@ def build_session(app: str = "newsgauge", master: str | None = None,
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output, from ``spark.checkpoint.dir``.
 
-    When the setting is missing, a local-mode session gets a new temporary
-    folder and the setting is filled in; any other session must name one.
+    The setting is fixed when the application starts.  When it is missing,
+    a local-mode application gets one temporary folder of its own for its
+    lifetime; any other application must name a shared folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = spark.conf.get("spark.master", "") or ""
     if not master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a shared folder; jobs write streams and tables there")
-    root = tempfile.mkdtemp(prefix="newsgauge-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    return root
+    app = spark.conf.get("spark.app.id", "local") or "local"
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="newsgauge-")
+    return _LOCAL_ROOTS[app]
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

@@ -31,12 +31,21 @@ def spread(df: DataFrame) -> DataFrame:
     would then parse and tokenize every article alone.  Large inputs already
     split into many more tasks than cores and are left as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    counts = _partitions_and_cores(df)
+    if counts and counts[0] < counts[1]:
+        return df.repartition(counts[1])
     return df
 
 
+def _partitions_and_cores(df: DataFrame) -> tuple[int, int] | None:
+    """The scan's partition count and the cluster's cores, or None on a
+    session without RDD access (a Spark Connect client)."""
+    try:
+        return df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return None
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A landed table as a batch DataFrame (text tables spread over the cores)."""
     df = spark.read.parquet(table_path(tables_dir, name))
@@ -55,7 +64,7 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(tables_dir.rstrip("/"))
-    cores = spark.sparkContext.defaultParallelism
-    if name in TEXT_TABLES and batch.rdd.getNumPartitions() < cores:
-        stream = stream.repartition(cores)
+    counts = _partitions_and_cores(batch) if name in TEXT_TABLES else None
+    if counts and counts[0] < counts[1]:
+        stream = stream.repartition(counts[1])
     return stream
