@@ -177,25 +177,29 @@ def keyword_text(articles: DataFrame) -> DataFrame:
 def keyword_scores(articles: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
     """Each keyword entry scored on its own: ``hits`` and ``score = hits / |T|``.
 
-    The body is tokenized once per article row; the explode then carries only
-    the per-word body matches, not the text.
+    The body is tokenized once per article row and cut down to the target
+    words before the explode, so each entry row carries a few matched words
+    rather than the article's tokens (the raw body only when the empty word
+    is a target).
     """
     targets = check_targets(targets)
     df = with_head_main(articles).where(has_keywords(F.col("keywords")))
     rows = df.select("_id", "abstract", "lead_paragraph", "head_main",
                      F.col("keywords"), _values(F.col("keywords")).alias("_values"))
     tok = with_token_columns(rows)
+    words = F.array(*[F.lit(t) for t in dict.fromkeys(targets) if t]).cast("array<string>")
+    body_cols = ["_body", "_present"] if "" in targets else []
+    tok = tok.withColumn("_body_tokens", F.array_intersect("_body_tokens", words))
     # One row per entry, with the entry's value as a one-element list.
-    entries = tok.select("_id", "_body_tokens", "_body", "_present", "keywords",
+    entries = tok.select("_id", "_body_tokens", *body_cols, "keywords",
                          F.posexplode("_kw_tokens").alias("pos", "_kt"))
     entries = entries.select(
         "_id", F.col("pos").cast("int").alias("pos"),
         F.element_at("keywords", F.col("pos") + 1)["value"].alias("keyw_value"),
-        "_body_tokens", "_body", "_present", F.array("_kt").alias("_kw_tokens"))
+        "_body_tokens", *body_cols, F.array("_kt").alias("_kw_tokens"))
     entries = entries.withColumn("_values", F.array("keyw_value"))
-    hits = static_hits(targets)
-    return entries.select("_id", "pos", "keyw_value", hits.cast("int").alias("hits"),
-                          (hits.cast("double") / F.lit(float(len(targets)))).alias("score"))
+    scored = entries.select("_id", "pos", "keyw_value", static_hits(targets).cast("int").alias("hits"))
+    return scored.withColumn("score", F.col("hits").cast("double") / F.lit(float(len(targets))))
 
 
 def keyword_collect(articles: DataFrame) -> DataFrame:

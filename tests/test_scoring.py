@@ -141,3 +141,18 @@ def test_multi_list_scoring_matches_single_list(spark):
     n = {r["list_id"]: (r["terms"], r["valid"], r["threshold"]) for r in norm.collect()}
     assert n[1] == (["russia", "war"], True, 0.0) and n[2][2] == 0.0
     assert n[3] == (None, False, 0.0) and n[4] == (None, False, 0.1)
+
+
+@settings(max_examples=25, deadline=None)
+@given(rows=st.lists(st.tuples(_opt, _opt, _opt, st.lists(_opt, min_size=1, max_size=4)), min_size=1, max_size=5),
+       targets=_targets)
+def test_keyword_scores_equal_whole_text_scoring(spark, rows, targets):
+    df = spark.createDataFrame([article(str(i), *r) for i, r in enumerate(rows)], SCHEMA)
+    got = {(r["_id"], r["pos"]): r["hits"] for r in rel.keyword_scores(df, targets).collect()}
+    want = {}
+    for i, (a, lead, head, kws) in enumerate(rows):
+        for pos, k in enumerate(kws):
+            parts = [p for p in (a, lead, head, k) if p is not None]
+            toks = set(py_tokens(" ".join(parts)))
+            want[(str(i), pos)] = sum(1 for t in targets if t in toks)
+    assert got == want
