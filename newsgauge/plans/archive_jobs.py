@@ -204,7 +204,7 @@ def archive_backfill_publish(spark: SparkSession, tables_dir: str, first: Month
     write_messages(msgs.withColumn("value", F.encode("value", "UTF-8")), topic_dir, fmt, options=options)
     bad = failed_months(spark, responses, first, last)
     bad.write.mode("overwrite").parquet(f"{run}/failed_months")
-    log.info("backfill failed months: %s", [tuple(r) for r in spark.read.parquet(f"{run}/failed_months").collect()])
+    log.info("backfill months without a good response are listed in %s/failed_months", run)
     if fmt != "parquet":
         return msgs
     out = spark.read.parquet(topic_dir)
