@@ -1,0 +1 @@
+"""Column functions: article schema and parsing, dates, text, scoring, UDFs."""

@@ -1,0 +1 @@
+"""DataFrame operators: relevance, deliveries, profiles, store maintenance."""

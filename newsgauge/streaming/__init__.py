@@ -1,0 +1 @@
+"""Streaming relevance, checkpointed sinks, the store change feed, live polls."""

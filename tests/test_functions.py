@@ -134,3 +134,13 @@ def test_empty_target_list_is_an_error():
     with pytest.raises(ValueError):
         check_targets([])
     assert check_targets(["war", "war"]) == ("war", "war")
+
+
+def test_recency_edges(spark):
+    from newsgauge.plans.topic_jobs import recent
+    as_of = dt.datetime(2022, 6, 15, 12, 0, 0)
+    rows = [("exact", dt.datetime(2022, 6, 15, 11, 30, 0)), ("over", dt.datetime(2022, 6, 15, 11, 29, 59)),
+            ("future", dt.datetime(2022, 6, 15, 13, 0, 0)), ("none", None)]
+    df = spark.createDataFrame(rows, "k string, pub_date timestamp")
+    kept = {r["k"] for r in df.where(recent(F.col("pub_date"), F.lit(as_of), 1800)).collect()}
+    assert kept == {"exact", "future"}

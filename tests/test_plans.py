@@ -31,3 +31,17 @@ def test_month_select_pushes_filters_and_prunes_columns(spark):
     plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(archive_year)" in plan or "PushedFilters: [Or(" in plan
     assert "ReadSchema: struct<_id:string,archive_year:int,archive_month:int>" in plan
+
+
+def test_month_select_prunes_partitions_of_a_landed_archive(spark):
+    from pyspark.sql import functions as F
+
+    from newsgauge.functions.months import in_month_range
+    from newsgauge.session import new_run_dir
+    from newsgauge.sources.tables import read_table
+    tables = os.path.join(data_root(), "sf0.01")
+    table = archive_jobs.land_archive(read_table(spark, tables, "archive_responses"), new_run_dir(spark, "prune"))
+    df = spark.read.parquet(table).where(in_month_range(F.col("archive_year"), F.col("archive_month"),
+                                                        (2021, 11), (2022, 2)))
+    plan = plan_text(df)
+    assert "PartitionFilters: [" in plan and "archive_year" in plan.split("PartitionFilters: [")[1].split("]")[0]
