@@ -41,3 +41,23 @@ def test_months_are_validated(spark):
     with pytest.raises(Exception):
         (spark.read.format("news_archive").option("url", "https://archive.example/svc")
          .option("first", "2022-05").option("last", "2022-02").load().count())
+
+
+def test_live_poll_stream_polls_the_horizon_months(spark):
+    import datetime as dt
+
+    from newsgauge.functions.months import horizon_months
+    from newsgauge.session import new_run_dir
+    from newsgauge.streaming.sinks import run_to_end
+    spark.dataSource.register(archive_source(make_stub()))
+    run = new_run_dir(spark, "poll_stream_test")
+    stream = (spark.readStream.format("news_archive").option("url", "https://archive.example/svc")
+              .option("api.secret", "k").option("horizon", "1800").load())
+    q = (stream.writeStream.format("parquet").option("path", f"{run}/out")
+         .option("checkpointLocation", f"{run}/ck").trigger(availableNow=True).start())
+    run_to_end(q)
+    rows = spark.read.parquet(f"{run}/out").collect()
+    months = {(r["year"], r["month"]) for r in rows}
+    now = dt.datetime.now(dt.timezone.utc)
+    assert months and months <= set(horizon_months(now, 1800)) | set(horizon_months(now - dt.timedelta(minutes=5), 1800))
+    assert {r["request_kind"] for r in rows} == {"poll"}
