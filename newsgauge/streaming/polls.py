@@ -29,9 +29,23 @@ def first_poll_per_article(recent_docs: DataFrame, delay_s: int = POLL_INTERVAL_
         .dropDuplicatesWithinWatermark(["_id"]).where(F.col("_id").isNotNull())
 
 
-def start_live_polls(responses: DataFrame, path: str, checkpoint: str, horizon_s: int = POLL_INTERVAL_S):
-    """Start the live poll stream on its processing-time trigger, forwarding
-    each recent article once into a folder of messages."""
-    recent = first_poll_per_article(recent_poll_docs(responses, horizon_s))
-    return (recent.writeStream.format("parquet").option("path", path)
-            .option("checkpointLocation", checkpoint).trigger(**POLL_TRIGGER).start())
+def live_messages(responses: DataFrame, horizon_s: int = POLL_INTERVAL_S) -> DataFrame:
+    """Topic messages from a stream of poll responses: each document recent
+    at its poll, each article id once, its JSON as the message value."""
+    docs = recent_at_poll(poll_candidates(responses), horizon_s)
+    once = first_poll_per_article(docs, horizon_s)
+    return once.select(F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"),
+                       "response_id", "doc_index", "_id", "requested_at")
+
+
+def start_live_polls(responses: DataFrame, topic_path: str, checkpoint: str, horizon_s: int = POLL_INTERVAL_S,
+                     fmt: str = "parquet", options: dict | None = None, trigger: dict | None = None):
+    """Start publishing live polls to the topic (a Parquet folder, or Kafka
+    with ``fmt='kafka'``) on the 1,800-second processing-time trigger."""
+    msgs = live_messages(responses, horizon_s)
+    if fmt != "parquet":
+        msgs = msgs.select("key", "value")
+    w = msgs.writeStream.format(fmt).option("checkpointLocation", checkpoint).options(**(options or {}))
+    if fmt == "parquet":
+        w = w.option("path", topic_path)
+    return w.trigger(**(trigger or POLL_TRIGGER)).start()

@@ -61,3 +61,27 @@ def test_live_poll_stream_polls_the_horizon_months(spark):
     now = dt.datetime.now(dt.timezone.utc)
     assert months and months <= set(horizon_months(now, 1800)) | set(horizon_months(now - dt.timedelta(minutes=5), 1800))
     assert {r["request_kind"] for r in rows} == {"poll"}
+
+
+def make_fresh_stub():
+    """A stub whose one document is published now, so it passes recency."""
+    def stub_fetch(url, timeout):
+        import datetime as dt
+        now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S+0000")
+        # Made-up live document.
+        doc = {"_id": "urn:test:live", "abstract": "war", "keywords": [{"value": "NATO"}], "pub_date": now}
+        return 200, json.dumps({"status": "OK", "response": {"docs": [doc], "meta": {"hits": 1}}})
+    return stub_fetch
+
+
+def test_live_polls_publish_each_article_once(spark):
+    from newsgauge.session import new_run_dir
+    from newsgauge.streaming.polls import start_live_polls
+    from newsgauge.streaming.sinks import run_to_end
+    spark.dataSource.register(archive_source(make_fresh_stub()))
+    run = new_run_dir(spark, "live_publish_test")
+    stream = (spark.readStream.format("news_archive").option("url", "https://archive.example/svc")
+              .option("horizon", "1800").load())
+    run_to_end(start_live_polls(stream, f"{run}/topic", f"{run}/ck", trigger={"availableNow": True}))
+    msgs = spark.read.parquet(f"{run}/topic").collect()
+    assert [json.loads(m["value"].decode())["_id"] for m in msgs] == ["urn:test:live"]
