@@ -156,3 +156,17 @@ def test_keyword_scores_equal_whole_text_scoring(spark, rows, targets):
             toks = set(py_tokens(" ".join(parts)))
             want[(str(i), pos)] = sum(1 for t in targets if t in toks)
     assert got == want
+
+
+def test_pattern_scoring_with_whitespace_equals_flagship(spark):
+    import os
+
+    from compare import spark_rows
+    from conftest import data_root
+    from newsgauge.plans import relevance_jobs
+    for folder in ("sf0.01", "odd"):
+        tables = os.path.join(data_root(), folder)
+        a = relevance_jobs.regex_topic_relevance(spark, tables, pattern=r"\s+")
+        b = relevance_jobs.topic_relevance(spark, tables)
+        cols = ["_id", "abstract", "lead_paragraph", "head_main", "pub_date", "timestamp", "relativity"]
+        assert spark_rows(a, cols) == spark_rows(b, cols)
