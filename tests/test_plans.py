@@ -45,3 +45,21 @@ def test_month_select_prunes_partitions_of_a_landed_archive(spark):
                                                         (2021, 11), (2022, 2)))
     plan = plan_text(df)
     assert "PartitionFilters: [" in plan and "archive_year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_per_id_picks_combine_before_the_shuffle(spark):
+    from newsgauge.operators.store import newest_per_id
+    from newsgauge.plans import store_jobs, topic_jobs
+    from newsgauge.sources.tables import read_table
+    tables = os.path.join(data_root(), "sf0.01")
+    compacted = newest_per_id(read_table(spark, tables, "result_store"))
+    for df in (topic_jobs.article_latest_version(spark, tables), topic_jobs.exact_retry_dedupe(spark, tables),
+               compacted, store_jobs.incoming_scores(spark, tables)):
+        plan = plan_text(df)
+        assert "partial_max" in plan or "partial_min" in plan, plan[:500]
+
+
+def test_flagship_groups_combine_keyword_lists_map_side(spark):
+    tables = os.path.join(data_root(), "sf0.01")
+    plan = plan_text(relevance_jobs.topic_relevance_messages(spark, tables))
+    assert "partial_collect_list" in plan
