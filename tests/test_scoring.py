@@ -43,7 +43,7 @@ def py_score(abstract, lead, head, kws, targets=DEFAULT_TARGETS):
     return ((200 * hits + d) // (2 * d)) / 100
 
 
-# Edge cases: expected scores with the default words.
+# Edge cases (made-up articles): expected scores with the default words.
 CASES = [
     ("e1", "Russia attacks Ukraine", "The war began", "Putin speaks", ["NATO", "Baseball"], 0.9),
     ("e2", "Russia's war, again", "Talks in Ukraine.", "Update", ["Putin, Vladimir V"], 0.0),
