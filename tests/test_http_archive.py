@@ -26,13 +26,17 @@ def test_batch_read_one_partition_per_month(spark):
     spark.dataSource.register(archive_source(make_stub()))
     df = (spark.read.format("news_archive").option("url", "https://archive.example/svc")
           .option("api.secret", "k").option("first", "2021-11").option("last", "2022-02").load())
+    secret_plan = (spark.read.format("news_archive").option("url", "https://archive.example/svc")
+                   .option("api.secret", "made-up-key-7731").option("first", "2021-11").option("last", "2021-11")
+                   .load()._jdf.queryExecution().toString())
+    assert "made-up-key-7731" not in secret_plan
     assert df.rdd.getNumPartitions() == 4
     status = {(r["year"], r["month"]): (r["good"], r["n_docs"]) for r in response_status(df).collect()}
     assert status == {(2021, 11): (True, 1), (2021, 12): (False, None), (2022, 1): (True, 1), (2022, 2): (True, 1)}
     msgs = backfill_messages(df, (2021, 11), (2022, 2))
     assert sorted(r["_id"] for r in msgs.collect()) == ["urn:test:1", "urn:test:11", "urn:test:2"]
     plan = df._jdf.queryExecution().toString()
-    assert "api.secret" not in plan or "*********" in plan
+    assert "api-key=k" not in plan and "'k'" not in plan
 
 
 def test_months_are_validated(spark):
