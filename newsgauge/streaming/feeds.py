@@ -14,9 +14,21 @@ from pyspark.sql import functions as F
 DOC_FIELDS = ("_id", "abstract", "lead_paragraph", "head_main", "pub_date", "timestamp", "keywords", "relativity")
 
 
-def insert_feed(changes: DataFrame) -> DataFrame:
-    """Insert events, once per token, with the inserted document's fields."""
-    inserts = changes.where(F.col("operationType") == "insert").dropDuplicates(["token"])
+def insert_feed(changes: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
+    """Insert events, once per token, with the inserted document's fields.
+
+    By default every token seen is kept in state, which is exact but grows
+    with the feed.  With ``dedupe_horizon`` (say ``"1 hour"``) tokens are
+    kept only within a watermark on ``clusterTime``: a re-delivery after a
+    resume carries its original clusterTime, so it is still caught, and state
+    stays bounded; an event older than the watermark when it first arrives
+    is dropped, so the horizon must exceed how far events arrive out of order.
+    """
+    inserts = changes.where(F.col("operationType") == "insert")
+    if dedupe_horizon:
+        inserts = inserts.withWatermark("clusterTime", dedupe_horizon).dropDuplicatesWithinWatermark(["token"])
+    else:
+        inserts = inserts.dropDuplicates(["token"])
     return inserts.select("token", "clusterTime", *[F.col("fullDocument")[f].alias(f) for f in DOC_FIELDS])
 
 

@@ -153,3 +153,12 @@ def test_late_drop_report_equals_simulation(spark, tables):
         running = top if running is None else max(running, top)
     got = {(r["partition"], r["offset"]) for r in stream_jobs.stream_late_drop_report(spark, tables).collect()}
     assert got == late
+
+
+def test_insert_feed_with_a_bounded_horizon_is_the_same(spark, tables):
+    from newsgauge.sources.tables import read_table_stream
+    from newsgauge.streaming.feeds import insert_feed
+    run = new_run_dir(spark, "feed_horizon")
+    feed = insert_feed(read_table_stream(spark, tables, "store_changes"), dedupe_horizon="3650 days")
+    run_to_end(to_files(feed, f"{run}/out", f"{run}/ck"))
+    assert spark_rows(spark.read.parquet(f"{run}/out")) == spark_rows(stream_jobs.store_insert_feed(spark, tables))
