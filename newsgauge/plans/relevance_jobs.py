@@ -24,7 +24,7 @@ from ..sources.topic import parsed_articles, topic_messages
 from . import sqltext as q
 
 
-def archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ARTICLE_ARCHIVE)
 
 
@@ -32,7 +32,7 @@ def topic_relevance(spark: SparkSession, tables_dir: str, targets: Sequence[str]
                     threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Score every archived article group for relevance to the target words
     and keep those at or above the threshold (the flagship query)."""
-    return rel.relevance_groups(archive(spark, tables_dir), targets, threshold)
+    return rel.relevance_groups(_archive(spark, tables_dir), targets, threshold)
 
 
 TOPIC_RELEVANCE_SQL = f"""
@@ -56,7 +56,7 @@ def topic_relevance_array_form(spark: SparkSession, tables_dir: str,
                                threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Score every archived row with keywords on its own: no merging, no
     shuffle, one output row per such input row."""
-    return rel.relevance_rows(archive(spark, tables_dir), targets, threshold)
+    return rel.relevance_rows(_archive(spark, tables_dir), targets, threshold)
 
 
 TOPIC_RELEVANCE_ARRAY_FORM_SQL = f"""
@@ -102,7 +102,7 @@ def relevance_threshold(spark: SparkSession, tables_dir: str, threshold: float =
                         targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
     """Archived article groups whose rounded relevance reaches the threshold
     (inclusive; the reporting cut is 0.4)."""
-    return rel.threshold_filter(rel.relevance_groups(archive(spark, tables_dir), targets, None), threshold)
+    return rel.threshold_filter(rel.relevance_groups(_archive(spark, tables_dir), targets, None), threshold)
 
 
 RELEVANCE_THRESHOLD_SQL = f"SELECT * FROM ({TOPIC_RELEVANCE_SQL}) WHERE relativity >= 0.4"
@@ -111,7 +111,7 @@ RELEVANCE_THRESHOLD_SQL = f"SELECT * FROM ({TOPIC_RELEVANCE_SQL}) WHERE relativi
 def keyword_collect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per archived article group, its keyword values (repeats kept, nulls
     skipped) and the number of entries."""
-    return rel.keyword_collect(archive(spark, tables_dir))
+    return rel.keyword_collect(_archive(spark, tables_dir))
 
 
 KEYWORD_COLLECT_SQL = f"""
@@ -126,7 +126,7 @@ FROM entries GROUP BY _id, abstract, lead_paragraph, head_main, pub_date
 def relevance_avg(spark: SparkSession, tables_dir: str,
                   targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
     """Per archived article group, the unrounded mean keyword score."""
-    return rel.relevance_avg(archive(spark, tables_dir), targets)
+    return rel.relevance_avg(_archive(spark, tables_dir), targets)
 
 
 RELEVANCE_AVG_SQL = f"""
@@ -144,7 +144,7 @@ def score_round(spark: SparkSession, tables_dir: str,
                 targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
     """Per archived article group: summed hits, entries and the score rounded
     half up exactly."""
-    return rel.score_rounding(archive(spark, tables_dir), targets)
+    return rel.score_rounding(_archive(spark, tables_dir), targets)
 
 
 SCORE_ROUND_SQL = f"""
@@ -161,7 +161,7 @@ FROM scored GROUP BY _id, abstract, lead_paragraph, head_main, pub_date
 
 def keyword_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per keyword entry of every archived row, with position and value."""
-    return rel.keyword_entries(archive(spark, tables_dir), keep=("_id", "archive_year", "archive_month"))
+    return rel.keyword_entries(_archive(spark, tables_dir), keep=("_id", "archive_year", "archive_month"))
 
 
 KEYWORD_EXPLODE_SQL = """
@@ -173,7 +173,7 @@ FROM article_archive WHERE len(keywords) > 0
 
 def keyword_text_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per keyword entry, the lower-cased joined text it is scored on."""
-    return rel.keyword_text(archive(spark, tables_dir))
+    return rel.keyword_text(_archive(spark, tables_dir))
 
 
 KEYWORD_TEXT_CONCAT_SQL = f"""
@@ -186,7 +186,7 @@ FROM entries
 def keyword_scores(spark: SparkSession, tables_dir: str,
                    targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
     """Each keyword entry scored on its own."""
-    return rel.keyword_scores(archive(spark, tables_dir), targets)
+    return rel.keyword_scores(_archive(spark, tables_dir), targets)
 
 
 KEYWORD_SCORES_SQL = f"""
@@ -201,7 +201,7 @@ SELECT _id, pos::INTEGER AS pos, kv AS keyw_value, hits::INTEGER AS hits, hits /
 
 def event_time_truncate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each archived row's event time: pub_date cut to whole seconds."""
-    return archive(spark, tables_dir).select("_id", "pub_date", event_time(F.col("pub_date")).alias("timestamp"))
+    return _archive(spark, tables_dir).select("_id", "pub_date", event_time(F.col("pub_date")).alias("timestamp"))
 
 
 EVENT_TIME_TRUNCATE_SQL = """
@@ -211,7 +211,7 @@ SELECT _id, pub_date, date_trunc('second', pub_date) AS "timestamp" FROM article
 
 def headline_main_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main headline of every archived row."""
-    return archive(spark, tables_dir).select("_id", head_main(F.col("headline")).alias("head_main"))
+    return _archive(spark, tables_dir).select("_id", head_main(F.col("headline")).alias("head_main"))
 
 
 HEADLINE_MAIN_LOOKUP_SQL = "SELECT _id, headline['main'] AS head_main FROM article_archive"
@@ -219,7 +219,7 @@ HEADLINE_MAIN_LOOKUP_SQL = "SELECT _id, headline['main'] AS head_main FROM artic
 
 def tokenize_whitespace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whitespace tokens of each archived lead paragraph."""
-    return archive(spark, tables_dir).select("_id", tokenize_whitespace(F.col("lead_paragraph")).alias("tokens"))
+    return _archive(spark, tables_dir).select("_id", tokenize_whitespace(F.col("lead_paragraph")).alias("tokens"))
 
 
 TOKENIZE_WHITESPACE_SQL = f"SELECT _id, {q.tokens('lower(lead_paragraph)')} AS tokens FROM article_archive"
@@ -227,7 +227,7 @@ TOKENIZE_WHITESPACE_SQL = f"SELECT _id, {q.tokens('lower(lead_paragraph)')} AS t
 
 def tokenize_regex_job(spark: SparkSession, tables_dir: str, pattern: str = r"\s+") -> DataFrame:
     """Pattern tokens of each archived lead paragraph, empty tokens dropped."""
-    return archive(spark, tables_dir).select("_id", tokenize_pattern(F.col("lead_paragraph"), pattern).alias("tokens"))
+    return _archive(spark, tables_dir).select("_id", tokenize_pattern(F.col("lead_paragraph"), pattern).alias("tokens"))
 
 
 TOKENIZE_REGEX_SQL = f"""
@@ -239,7 +239,7 @@ FROM article_archive
 def remove_stopwords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whitespace tokens of each archived lead paragraph without stop words."""
     toks = tokenize_whitespace(F.col("lead_paragraph"))
-    return archive(spark, tables_dir).select("_id", remove_stopwords(toks).alias("tokens"))
+    return _archive(spark, tables_dir).select("_id", remove_stopwords(toks).alias("tokens"))
 
 
 REMOVE_STOPWORDS_SQL = f"SELECT _id, {q.clean_tokens('lower(lead_paragraph)')} AS tokens FROM article_archive"
@@ -248,7 +248,7 @@ REMOVE_STOPWORDS_SQL = f"SELECT _id, {q.clean_tokens('lower(lead_paragraph)')} A
 def article_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per archived row, the non-empty body tokens left after stop-word
     removal, and how many of them are distinct."""
-    df = rel.with_head_main(archive(spark, tables_dir))
+    df = rel.with_head_main(_archive(spark, tables_dir))
     toks = remove_stopwords(tokenize_whitespace(F.concat_ws(" ", "abstract", "lead_paragraph", "head_main")))
     kept = df.select("_id", F.filter(toks, lambda t: t != "").alias("_t"))
     return kept.select("_id", F.size("_t").cast("bigint").alias("n_tokens"),
@@ -268,7 +268,7 @@ def target_term_article_counts(spark: SparkSession, tables_dir: str,
                                targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
     """For each distinct target word, the archived article groups in which it
     occurs as a token of some keyword entry's text."""
-    return rel.target_term_groups(archive(spark, tables_dir), targets)
+    return rel.target_term_groups(_archive(spark, tables_dir), targets)
 
 
 TARGET_TERM_ARTICLE_COUNTS_SQL = f"""
@@ -291,7 +291,7 @@ def regex_topic_relevance(spark: SparkSession, tables_dir: str, pattern: str = r
     """The flagship score with the opt-in pattern tokenizer, so punctuation
     no longer hides target words (each entry's joined text split whole)."""
     targets = check_targets(targets)
-    groups = rel.keyword_groups(archive(spark, tables_dir))
+    groups = rel.keyword_groups(_archive(spark, tables_dir))
     matchable = [t for t in targets if t is not None and t != "" and t.lower() not in ENGLISH_STOP_WORDS]
     toks = F.transform("_values", lambda v: F.array_distinct(tokenize_pattern(
         F.concat_ws(" ", F.col("abstract"), F.col("lead_paragraph"), F.col("head_main"), v), pattern)))
@@ -375,7 +375,7 @@ def multi_topic_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every archived article group scored against every valid target list,
     keeping per list the groups at or above that list's threshold."""
     lists, empty_rule = valid_lists(normalized_lists(read_table(spark, tables_dir, TOPIC_TERMS)))
-    groups = rel.with_token_columns(rel.keyword_groups(archive(spark, tables_dir)))
+    groups = rel.with_token_columns(rel.keyword_groups(_archive(spark, tables_dir)))
     return rel.relevance_for_lists(groups, lists, keep=rel.GROUP_KEYS, empty_rule=empty_rule)
 
 
@@ -393,7 +393,7 @@ def custom_udf_scorer(spark: SparkSession, tables_dir: str,
         present = set(tokens)
         return float(sum(1 for w in words if w in present)) / len(words)
 
-    df = archive(spark, tables_dir)
+    df = _archive(spark, tables_dir)
     return df.select("_id", lead_share(tokenize_whitespace(F.col("lead_paragraph"))).alias("custom_score"))
 
 
@@ -403,7 +403,7 @@ def section_relevance_trend(spark: SparkSession, tables_dir: str, threshold: flo
     publication month, the archived rows with keywords, their mean relevance
     and the share at or above ``threshold``.  Rows without a pub_date are
     left out."""
-    scored = rel.relevance_rows(archive(spark, tables_dir), targets, None, keep=("section_name",))
+    scored = rel.relevance_rows(_archive(spark, tables_dir), targets, None, keep=("section_name",))
     dated = scored.where(F.col("pub_date").isNotNull())
     day = utc_date(F.col("pub_date"))
     g = dated.groupBy("section_name", F.year(day).alias("year"), F.month(day).alias("month")).agg(
