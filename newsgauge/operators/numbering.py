@@ -23,7 +23,7 @@ from ..session import materialize
 
 
 def number_within(df: DataFrame, key: Sequence[str], order: Sequence[str], out: str,
-                  partitions: int | None = None, work_dir: str | None = None) -> DataFrame:
+                  partitions: int | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row within its key by
     ``order``, which must order a key's rows totally."""
     key, order = list(key), list(order)
@@ -31,7 +31,7 @@ def number_within(df: DataFrame, key: Sequence[str], order: Sequence[str], out:
     ranged = materialize(df.repartitionByRange(n, *key, *order)
                          .sortWithinPartitions(*key, *order)
                          .withColumn("_pid", F.spark_partition_id())
-                         .withColumn("_mid", F.monotonically_increasing_id()), "numbering", work_dir)
+                         .withColumn("_mid", F.monotonically_increasing_id()), "numbering")
     counts = ranged.groupBy("_pid", *key).agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_first"))
     before = F.sum("_c").over(Window.partitionBy(*key).orderBy("_pid")) - F.col("_c")
     starts = counts.select("_pid", *key, "_first", before.alias("_before"))

@@ -76,7 +76,7 @@ FIELD_TYPES = {"abstract": "string", "lead_paragraph": "string", "head_main": "s
                "relativity": "double"}
 
 
-def apply_changes(changes: DataFrame, work_dir: str | None = None) -> DataFrame:
+def apply_changes(changes: DataFrame) -> DataFrame:
     """The store's current documents from its change events.
 
     Per id, the last insert, replace or delete (by clusterTime, then token)
@@ -91,7 +91,7 @@ def apply_changes(changes: DataFrame, work_dir: str | None = None) -> DataFrame:
     # Copies share a token: keep one (a combinable aggregate, not a sort).
     ev = ev.groupBy("token").agg(F.max(F.struct("clusterTime", "operationType", "_id", "fullDocument",
                                                 "updateDescription")).alias("_e")).select("token", "_e.*")
-    ev = materialize(ev, "change_events", work_dir)
+    ev = materialize(ev, "change_events")
     resets = ev.where(F.col("operationType").isin("insert", "replace", "delete"))
     last = resets.groupBy("_id").agg(F.max(F.struct("clusterTime", "token", "operationType", "fullDocument")).alias("_r"))
     base = last.select("_id", F.col("_r.clusterTime").alias("_rt"), F.col("_r.token").alias("_rk"),

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(app: str = "newsgauge", master: str | None = None,
@@ -65,14 +66,30 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/newsgauge/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, job: str, work_dir: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     For a result that several branches of a plan read: without this each
     branch recomputes it (branches prune columns differently, so Spark does
     not share the shuffle), and anything nondeterministic in it is fixed at
     one computation, so re-run tasks see the same rows.
+
+    The shuffle files behind the written rows are released as soon as the
+    write ends, and the written folder is removed when the application exits.
     """
-    path = f"{work_dir or new_run_dir(df.sparkSession, job)}/data"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    run_dir = new_run_dir(spark, job)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(f"{run_dir}/data")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+    _remove_on_exit(spark, run_dir)
+    return spark.read.schema(df.schema).parquet(f"{run_dir}/data")
+
+
+def _remove_on_exit(spark: SparkSession, run_dir: str) -> None:
+    """Have the application's file system delete a folder made by this run when it closes."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(run_dir)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
