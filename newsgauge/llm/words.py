@@ -96,7 +96,7 @@ def window_starts(bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray
     return np.arange(counts.sum()) + (bounds[:-1] - skipped)[text], text
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 6 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about ``most_bytes`` of text each; a longer text is a slice of its own."""
     for batch in batches:
         sizes = np.cumsum(np.asarray(pc.binary_length(batch.column(column)).fill_null(0), dtype=np.int64))
