@@ -3,12 +3,14 @@
 Documents with equal shingle sets are one node from the start.  Every node is
 posted under values of its signature coordinates, three coordinates to a key,
 so that a passage many documents share does not gather them all in one
-posting.  Two passes turn postings into links:
+posting.
 
-1. Each posting links its members to its first member, never to each other,
-   which merges large groups of copies with one candidate per copy and posting.
-2. Pairs that meet in postings but are still apart count their collisions;
-   pairs already merged are skipped.
+Postings become links in rounds.  In each, a few members of a posting are its
+centres and are paired with the members that are not yet in their group, never
+all with each other, so a large group of copies costs a few candidates per copy
+and posting.  Centres change from round to round, and the second round also
+pairs all members of small postings.  Rounds go on until one confirms no
+further link.
 
 Every candidate is confirmed on the full shingle sets, and the groups are the
 connected components of the confirmed links.  Two documents at the threshold
@@ -17,6 +19,7 @@ miss each other in all keys with a chance below 1 in 10 million.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +33,10 @@ from newsgauge.session import materialize
 SHINGLE_WORDS = 5
 KEYS = 30
 COORDINATES_PER_KEY = 3
-#: Collisions a pair needs in the second pass; one at the threshold has 13 on average.
-LEAST_COLLISIONS = 2
+#: Centres of each posting in a round.
+CENTRES = 3
+#: Postings of up to this many members are compared in full in the second round.
+SMALL_POSTING = 24
 _FACTORS = mix(np.arange(1, KEYS * COORDINATES_PER_KEY + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -88,8 +93,8 @@ def signatures(docs: DataFrame) -> DataFrame:
         sign, "doc_id long, n_shingles long, node binary, keys array<long>")
 
 
-def _confirm(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, least_percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose full shingle sets are similar enough."""
+def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``node`` and its full set of ``shingles`` for the documents named in ``first_id``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text"):
             found, _, begins = _shingles(batch["text"])
@@ -97,6 +102,12 @@ def _confirm(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, least_percent:
             yield pa.RecordBatch.from_arrays([pa.array(_digests(found, begins), pa.binary()),
                                               pa.array([p.tobytes() for p in parts], pa.binary())], ["node", "shingles"])
 
+    texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(ids, "first_id", "left_semi").select("text")
+    return materialize(texts.mapInArrow(sets, "node binary, shingles binary").dropDuplicates(["node"]), "shingle_sets")
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose full shingle sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
@@ -107,14 +118,8 @@ def _confirm(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, least_percent:
                 similar.append(100 * common >= least_percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    pairs = materialize(pairs, "near_pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = wanted.join(nodes, "node").select("first_id").distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), "text").join(ids, "first_id", "left_semi").select("text")
-    found = materialize(texts.mapInArrow(sets, "node binary, shingles binary").dropDuplicates(["node"]), "shingle_sets")
-    # b is the posting's first member, which many pairs may share: it comes last, where a skewed join can be split.
-    both = (pairs.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(found.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"))
+    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b"))
     return materialize(both.select("a", "b", "left", "right").mapInArrow(compare, "a binary, b binary"), "near_links")
 
 
@@ -142,6 +147,20 @@ def connected(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _candidates(postings: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of nodes to compare: members of a posting and its centres, if their groups differ."""
+    order = [F.min(F.struct(F.xxhash64("node", F.lit(CENTRES * turn + i)), "node", "root")).alias(f"c{i}") for i in range(CENTRES)]
+    centres = (postings.groupBy("key").agg(*order, F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+               .select("key", F.explode(F.array(*(f"c{i}" for i in range(CENTRES)))).alias("c"))
+               .select("key", F.col("c.node").alias("other"), F.col("c.root").alias("other_root")))
+    met = postings.join(centres, "key").where("root != other_root").select("node", "other")
+    if turn == 1:
+        small = postings.where(F.col("members") <= SMALL_POSTING)
+        other = small.select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
+        met = met.union(small.join(other, "key").where("node > other AND root != other_root").select("node", "other"))
+    return met.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, least_percent: int = 75) -> DataFrame:
     """Every document's near-duplicate group: ``doc_id``, ``n_shingles``, ``component_id`` (the
     least id of the group) and ``kept`` (whether the document is that one).
@@ -156,21 +175,21 @@ def near_duplicate_groups(docs: DataFrame, least_percent: int = 75) -> DataFrame
     with_words = signed.where("node IS NOT NULL")
     nodes = materialize(with_words.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.any_value("keys").alias("keys")), "nodes")
     postings = nodes.select("node", F.explode("keys").alias("key"))
-    shared = postings.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    postings = materialize(postings.join(shared.select("key", "first"), "key"), "postings")
+    shared = postings.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    postings = materialize(postings.join(shared, "key"), "postings")
     ids = nodes.select("node", "first_id")
-
-    stars = postings.where("node > first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    links = _confirm(stars, docs, ids, least_percent)
-    groups = connected(links)
-    placed = materialize(postings.select("key", "node").join(groups, "node", "left").select(
-        "key", "node", F.coalesce("root", "node").alias("root")), "placed_postings")
-    apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    open_postings = placed.join(apart, "key", "left_semi")
-    left, right = (open_postings.select("key", F.col("node").alias(n), F.col("root").alias(f"root_{n}")) for n in "ab")
-    met = (left.join(right, "key").where("a > b AND root_a != root_b").groupBy("a", "b")
-           .agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_COLLISIONS).select("a", "b"))
-    groups = connected(links.union(_confirm(met, docs, ids, least_percent)))
+    sets = _shingle_sets(docs, ids.join(postings.select("node").distinct(), "node").select("first_id"))
+
+    groups = None
+    for turn in itertools.count():
+        placed = postings.withColumn("root", F.col("node")) if groups is None else postings.join(groups, "node", "left").withColumn(
+            "root", F.coalesce("root", "node"))
+        pairs = _candidates(materialize(placed, "placed_postings"), turn)
+        found = _confirm(pairs, sets, least_percent)
+        if turn > 1 and found.isEmpty():
+            break
+        links = found if groups is None else found.union(groups.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        groups = connected(links)
 
     named = ids.join(groups, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     lowest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
