@@ -26,7 +26,7 @@ from newsgauge.llm.words import chunks, mix, word_hashes
 from newsgauge.session import materialize
 
 HELD_OUT_PARTS = 10
-FILTER_BYTES = 64 << 20
+FILTER_BYTES = 32 << 20
 PROBES = 6
 TOKENS_PER_RANGE = 1 << 21
 #: Bigrams seen once say little and are most of all bigrams; only more frequent ones are stored.
@@ -38,7 +38,20 @@ _SALTS = mix(np.arange(1, len(STEPS) + 1, dtype=np.uint64))
 
 
 def _bigrams(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
+    """Hashes of pairs of tokens; only the upper 48 bits are used, to send fewer bytes."""
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word) & np.uint64(0xFFFFFFFFFFFF0000)
+
+
+def _planes(values: np.ndarray, width: int) -> bytes:
+    """The upper ``width`` bytes of each value, byte by byte in planes, which compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1)[:, -width:].T).tobytes()
+
+
+def _from_planes(data: bytes, width: int, kind: str) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
+    values = np.zeros((planes.shape[1], np.dtype(kind).itemsize), np.uint8)
+    values[:, -width:] = planes.T
+    return values.view(kind).ravel()
 
 
 def _ranges(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -117,7 +130,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
             words, tokens = np.unique(np.insert(hashes, bounds[1:], END), return_inverse=True)
             counts = np.bincount(tokens, weights=np.repeat(~held, sizes), minlength=len(words)).astype("<u4")
             row = {"block": block, "doc_ids": ids, "held_out": held.tolist(), "sizes": sizes.tolist(), "words": words.tobytes(),
-                   "counts": counts.tobytes(), "tokens": tokens.astype("<u4").tobytes()}
+                   "counts": counts.tobytes(), "tokens": _planes(tokens.astype("<u4"), 4)}
             yield pa.RecordBatch.from_pylist([row], schema=_BLOCK_FIELDS)
             block += 1
 
@@ -145,22 +158,22 @@ def _count(blocks: DataFrame, n_ranges: int, segment_bytes: int) -> DataFrame:
                 words, counts = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["counts"], "<u4")
                 sizes = np.array(row["sizes"], np.int64)
                 training = np.repeat(~np.array(row["held_out"], bool), sizes)
-                pairs, many = _sums(_pairs(words, np.frombuffer(row["tokens"], "<u4"), sizes)[1][training],
+                pairs, many = _sums(_pairs(words, _from_planes(row["tokens"], 4, "<u4"), sizes)[1][training],
                                     np.ones(int(training.sum()), np.uint32))
                 cuts = [np.searchsorted(_ranges(x, n_ranges), np.arange(n_ranges + 1)) for x in (words, pairs)]
-                columns = [[x[cut[k]:cut[k + 1]].tobytes() for k in range(n_ranges)]
-                           for x, cut in ((words, cuts[0]), (counts, cuts[0]), (pairs, cuts[1]), (many, cuts[1]))]
+                columns = [[_planes(x[cut[k]:cut[k + 1]], width) for k in range(n_ranges)]
+                           for x, width, cut in ((words, 8, cuts[0]), (counts, 4, cuts[0]), (pairs, 6, cuts[1]), (many, 4, cuts[1]))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(n_ranges), pa.int32()), pa.array([row["block"]] * n_ranges), *(pa.array(c, pa.binary()) for c in columns)],
                     ["range", "block", "words", "counts", "pairs", "pair_counts"])
 
     def merge(table: pa.Table) -> pa.Table:
-        def column(name: str, kind: str) -> list[np.ndarray]:
-            return [np.frombuffer(x.as_buffer(), kind) for x in table[name]]
+        def column(name: str, kind: str, width: int) -> list[np.ndarray]:
+            return [_from_planes(x.as_buffer(), width, kind) for x in table[name]]
 
-        parts = column("words", "<u8")
-        words, counts = _sums(np.concatenate(parts), np.concatenate(column("counts", "<u4")).astype(np.int64))
-        pairs, many = _sums(np.concatenate(column("pairs", "<u8")), np.concatenate(column("pair_counts", "<u4")).astype(np.int64))
+        parts = column("words", "<u8", 8)
+        words, counts = _sums(np.concatenate(parts), np.concatenate(column("counts", "<u4", 4)).astype(np.int64))
+        pairs, many = _sums(np.concatenate(column("pairs", "<u8", 6)), np.concatenate(column("pair_counts", "<u4", 4)).astype(np.int64))
         known, stored = counts > 0, many >= LEAST_BIGRAM_COUNT
         segment = FrequencyFilter.segment(np.concatenate((words[known], pairs[stored])), np.concatenate((counts[known], many[stored])), segment_bytes)
         n, own = len(parts), table["range"][0].as_py()
@@ -209,7 +222,7 @@ def score_documents(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFr
         low, high = np.append(0, STEPS), np.append(STEPS, STEPS[-1]) - 1
         for batch in batches:
             for row in batch.to_pylist():
-                words, tokens = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], "<u4")
+                words, tokens = np.frombuffer(row["words"], np.uint64), _from_planes(row["tokens"], 4, "<u4")
                 counts = np.concatenate([np.frombuffer(r["counts"], "<i8") for r in row["replies"]])
                 sizes = np.array(row["sizes"], np.int64)
                 starts = np.cumsum(sizes) - sizes
