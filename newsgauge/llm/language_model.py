@@ -162,7 +162,7 @@ def _count(blocks: DataFrame, n_ranges: int, segment_bytes: int) -> DataFrame:
                                     np.ones(int(training.sum()), np.uint32))
                 cuts = [np.searchsorted(_ranges(x, n_ranges), np.arange(n_ranges + 1)) for x in (words, pairs)]
                 columns = [[_planes(x[cut[k]:cut[k + 1]], width) for k in range(n_ranges)]
-                           for x, width, cut in ((words, 8, cuts[0]), (counts, 4, cuts[0]), (pairs, 6, cuts[1]), (many, 4, cuts[1]))]
+                           for x, width, cut in ((words, 8, cuts[0]), (counts, 4, cuts[0]), (pairs, 6, cuts[1]), (many.astype("<u4"), 4, cuts[1]))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(n_ranges), pa.int32()), pa.array([row["block"]] * n_ranges), *(pa.array(c, pa.binary()) for c in columns)],
                     ["range", "block", "words", "counts", "pairs", "pair_counts"])
