@@ -64,17 +64,29 @@ def head_main(headline: Column) -> Column:
 def json_value_kind(text: Column) -> Column:
     """Why a message value is not a JSON object: ``null``, ``empty``,
     ``not_json`` or ``not_object``; null when it is an object."""
-    is_object = F.json_object_keys(text).isNotNull()
     return (F.when(text.isNull(), F.lit("null"))
             .when(text == "", F.lit("empty"))
-            .when(is_object, F.lit(None).cast("string"))
-            .when(F.try_parse_json(text).isNull(), F.lit("not_json"))
+            .when(is_json_object(text), F.lit(None).cast("string"))
+            .when(_starts_object(text) | F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNull(), F.lit("not_json"))
             .otherwise(F.lit("not_object")))
 
 
+def _json_items(text: Column, item: T.DataType) -> Column:
+    """The JSON values in a text, read as the items of an array.
+
+    The brackets make the reader go on to the end of the text, so anything
+    after the first value makes the result null or gives it a second item.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(item), {"allowSingleQuotes": "false"})
+
+
+def _starts_object(text: Column) -> Column:
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is a JSON object (any members)."""
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    """True when the whole text is one standard JSON object (any members)."""
+    return F.coalesce(_starts_object(text) & (F.size(_json_items(text, T.StringType())) == 1), F.lit(False))
 
 
 def with_article(df: DataFrame, text_col: str, keep: tuple[str, ...] = (),
@@ -87,7 +99,9 @@ def with_article(df: DataFrame, text_col: str, keep: tuple[str, ...] = (),
     second parser over the text.
     """
     schema = T.StructType([f for f in WIRE_SCHEMA.fields if f.name in fields])
-    wire = df.select(*keep, F.from_json(F.col(text_col), schema).alias("_article"))
+    text = F.col(text_col)
+    items = df.select(*keep, F.when(_starts_object(text), _json_items(text, schema)).alias("_items"))
+    wire = items.select(*keep, F.when(F.size("_items") == 1, F.get("_items", F.lit(0))).alias("_article"))
     cols = []
     for f in fields:
         c = F.col("_article")[f]

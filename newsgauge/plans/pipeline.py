@@ -18,7 +18,7 @@ from ..functions.scoring import DEFAULT_TARGETS, DEFAULT_THRESHOLD
 from ..operators.relevance import RESULT_COLUMNS, relevance_groups
 from ..session import new_run_dir
 from ..sources.archive import select_archive_months
-from ..sources.store import write_batch
+from ..sources.store import read_store, write_batch
 from ..sources.tables import ARCHIVE_RESPONSES, ARTICLE_ARCHIVE, read_table
 from ..sources.topic import write_messages
 from ..streaming.relevance import watermarked_relevance
@@ -42,21 +42,30 @@ TOPIC_SCHEMA = T.StructType([
 ])
 # Positions given to published messages: one topic partition per producer.
 BACKFILL_PARTITION, LIVE_PARTITION = 0, 1
-OFFSET_STRIDE = 1_000_000
+MONTH_STRIDE = 1_000_000
 
 
 def _as_messages(msgs: DataFrame, partition: int) -> DataFrame:
     """Messages with a topic position: the producer's partition and an offset
-    from the response id and document index."""
+    that is unique in it (a digest of the response id and document index, as
+    response ids may use all 63 bits)."""
     return msgs.select(
         F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"),
         F.lit(partition).cast("int").alias("partition"),
-        (F.col("response_id") * OFFSET_STRIDE + F.col("doc_index")).cast("bigint").alias("offset"))
+        F.xxhash64("response_id", "doc_index").bitwiseAND(F.lit((1 << 63) - 1)).alias("offset"))
+
+
+def _publish_once(messages: DataFrame, path: str) -> None:
+    """Write a producer's messages unless an earlier start of this run has finished that."""
+    spark = messages.sparkSession
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        write_messages(messages, path, mode="overwrite")
 
 
 def range_batch_id(first: Month, last: Month) -> int:
     """A store batch id naming a backfill range, so re-running it replaces it."""
-    return (first[0] * 12 + first[1] - 1) * OFFSET_STRIDE + (last[0] * 12 + last[1] - 1)
+    return (first[0] * 12 + first[1] - 1) * MONTH_STRIDE + (last[0] * 12 + last[1] - 1)
 
 
 def relevance_backfill(spark: SparkSession, archive: DataFrame, first: Month, last: Month, store_path: str,
@@ -67,7 +76,7 @@ def relevance_backfill(spark: SparkSession, archive: DataFrame, first: Month, la
     first, last = validate_month_range(first, last)
     scored = relevance_groups(select_archive_months(archive, first, last), targets, threshold)
     write_batch(scored, range_batch_id(first, last), store_path)
-    return spark.read.parquet(store_path).where(F.col("batch_id") == range_batch_id(first, last))
+    return read_store(spark, store_path, scored.schema).where(F.col("batch_id") == range_batch_id(first, last))
 
 
 def relevance_backfill_to_store(spark: SparkSession, tables_dir: str, first: Month = FIRST_MONTH,
@@ -86,23 +95,23 @@ def run_pipeline(spark: SparkSession, responses: DataFrame, run_dir: str, first:
     """Publish the backfill (``archive``) and live polls (``live``) to one
     topic, stream it through the watermarked relevance query into the store
     with a checkpoint, and return the store path.  With neither flag nothing
-    is published and the store stays empty."""
+    is published and the store stays empty.  A run that stopped can be started
+    again with the same ``run_dir``: what it had published stays as it is."""
     first, last = validate_month_range(first, last)
     topic, store, checkpoint = f"{run_dir}/topic", f"{run_dir}/store", f"{run_dir}/checkpoint"
     published = False
     if archive:
-        write_messages(_as_messages(backfill_messages(responses, first, last), BACKFILL_PARTITION), topic)
+        _publish_once(_as_messages(backfill_messages(responses, first, last), BACKFILL_PARTITION), f"{topic}/backfill")
         failed_months(spark, responses, first, last).write.mode("overwrite").parquet(f"{run_dir}/failed_months")
         published = True
     if live:
-        write_messages(_as_messages(live_poll_messages(responses), LIVE_PARTITION), topic)
+        _publish_once(_as_messages(live_poll_messages(responses), LIVE_PARTITION), f"{topic}/live")
         published = True
     if not published:
         spark.createDataFrame([], relevance_store_schema()).write.mode("overwrite").parquet(store)
         return store
-    stream = watermarked_relevance(spark.readStream.schema(TOPIC_SCHEMA).parquet(topic), targets, threshold)
-    for _ in range(2):  # the restart from the checkpoint adds and loses nothing
-        run_to_end(to_store(stream, store, checkpoint))
+    stream = watermarked_relevance(spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(topic), targets, threshold)
+    run_to_end(to_store(stream, store, checkpoint))
     return store
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ..functions.articles import event_time, head_main, utc_date
 from ..functions.scoring import DEFAULT_TARGETS, DEFAULT_THRESHOLD, check_targets, rounded_relevance
 from ..functions.text import ENGLISH_STOP_WORDS, remove_stopwords, tokenize_pattern, tokenize_whitespace
-from ..functions.udf import typed_udf
 from ..operators import relevance as rel
 from ..operators.columns import project_once
 from ..operators.terms import normalized_lists, valid_lists
@@ -381,12 +380,12 @@ def multi_topic_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def custom_udf_scorer(spark: SparkSession, tables_dir: str,
                       targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
-    """A caller-style custom scorer applied through :func:`typed_udf`: the
+    """A caller-style custom scorer applied as an Arrow-batched UDF: the
     share of target words present anywhere in an archived row's lower-cased
     lead paragraph, as a double."""
     words = tuple(check_targets(targets))
 
-    @typed_udf("double")
+    @F.udf(returnType="double", useArrow=True)
     def lead_share(tokens):
         if tokens is None:
             return None

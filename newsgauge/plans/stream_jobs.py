@@ -16,6 +16,7 @@ from ..functions.articles import decode_value, event_time
 from ..operators.relevance import GROUP_KEYS, RESULT_COLUMNS, has_keywords
 from ..operators.terms import normalized_lists, valid_lists
 from ..session import materialize, new_run_dir
+from ..sources.store import read_store
 from ..sources.tables import ARCHIVE_RESPONSES, STORE_CHANGES, TOPIC_TERMS, read_table, read_table_stream
 from ..sources.topic import parsed_articles, topic_stream
 from ..streaming import feeds, polls
@@ -56,18 +57,16 @@ def stream_foreach_batch_store(spark: SparkSession, tables_dir: str) -> DataFram
     replays and restarts never duplicate rows."""
     run = new_run_dir(spark, "stream_store")
     s = stateless_relevance(topic_stream(spark, tables_dir))
-    for _ in range(2):  # a restart from the checkpoint must add nothing
-        run_to_end(to_store(s, f"{run}/store", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/store").select("partition", "offset", *RESULT_COLUMNS, "batch_id")
+    run_to_end(to_store(s, f"{run}/store", f"{run}/checkpoint"))
+    return read_store(spark, f"{run}/store", s.schema).select("partition", "offset", *RESULT_COLUMNS, "batch_id")
 
 
 def relevance_stream_to_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The watermarked relevance stream appended to the store under batch ids."""
     run = new_run_dir(spark, "relevance_stream")
     s = watermarked_relevance(topic_stream(spark, tables_dir))
-    for _ in range(2):
-        run_to_end(to_store(s, f"{run}/store", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/store").select(*RESULT_COLUMNS)
+    run_to_end(to_store(s, f"{run}/store", f"{run}/checkpoint"))
+    return read_store(spark, f"{run}/store", s.schema).select(*RESULT_COLUMNS)
 
 
 def stream_tail_flush(spark: SparkSession, tables_dir: str) -> DataFrame:

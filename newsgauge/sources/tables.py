@@ -20,51 +20,33 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry article text; scans of these are spread over the cores.
-TEXT_TABLES = (TOPIC_MESSAGES, ARTICLE_ARCHIVE, ARCHIVE_RESPONSES, RESULT_STORE, STORE_CHANGES)
+def read_table(spark: SparkSession, tables_dir: str, name: str, partitions: int | None = None) -> DataFrame:
+    """A landed table as a batch DataFrame.
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    A small table in one Parquet row group is read by a single task, which
-    would then parse and tokenize every article alone.  Large inputs already
-    split into many more tasks than cores and are left as they are.
+    ``partitions`` shuffles the rows over that many tasks; use it where a few
+    large row groups would keep most cores idle.
     """
-    counts = _partitions_and_cores(df)
-    if counts and counts[0] < counts[1]:
-        return df.repartition(counts[1])
-    return df
-
-
-def _partitions_and_cores(df: DataFrame) -> tuple[int, int] | None:
-    """The scan's partition count and the cluster's cores, or None on a
-    session without RDD access (a Spark Connect client)."""
-    try:
-        return df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return None
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A landed table as a batch DataFrame (text tables spread over the cores)."""
     df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if name in TEXT_TABLES else df
+    return df.repartition(partitions) if partitions else df
 
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed table as a streaming DataFrame: the folder is followed and
-    only this table's files are picked up.  For text tables whose files give
-    fewer partitions than cores, micro-batches are spread over the cores
-    (with Kafka, the ``minPartitions`` option does the same)."""
-    batch = spark.read.parquet(table_path(tables_dir, name))
-    reader = (spark.readStream.schema(batch.schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """A landed table as a streaming DataFrame: all files of the table, and those added later.
+
+    The file source follows folders.  A table that is a folder is followed
+    itself; one that is a single file is followed through the folder it lies in.
+    """
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(tables_dir.rstrip("/"))
-    counts = _partitions_and_cores(batch) if name in TEXT_TABLES else None
-    if counts and counts[0] < counts[1]:
-        stream = stream.repartition(counts[1])
-    return stream
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
