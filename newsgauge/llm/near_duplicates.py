@@ -5,12 +5,12 @@ posted under values of its signature coordinates, three coordinates to a key,
 so that a passage many documents share does not gather them all in one
 posting.
 
-Postings become links in rounds.  In each, a few members of a posting are its
-centres and are paired with the members that are not yet in their group, never
-all with each other, so a large group of copies costs a few candidates per copy
-and posting.  Centres change from round to round, and the second round also
-pairs all members of small postings.  Rounds go on until one confirms no
-further link.
+First every member of a posting is paired with the posting's centre, which
+joins most of a large group of copies at one candidate per copy and posting.
+Then the members whose groups still differ are compared with each other, in
+blocks of bounded size that are filtered by sketches of the shingle sets.  A
+posting of one block is thereby compared in full; larger ones are dealt into
+new blocks until a round confirms no further link.
 
 Every candidate is confirmed on the full shingle sets, and the groups are the
 connected components of the confirmed links.  Two documents at the threshold
@@ -20,7 +20,7 @@ miss each other in all keys with a chance below 1 in 10 million.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +33,11 @@ from newsgauge.session import materialize
 SHINGLE_WORDS = 5
 KEYS = 30
 COORDINATES_PER_KEY = 3
-#: Centres of each posting in a round.
-CENTRES = 3
-#: Postings of up to this many members are compared in full in the second round.
-SMALL_POSTING = 24
+#: Postings of up to this many members are paired by a join, larger ones in blocks.
+SMALL_POSTING = 8
+#: Members of a posting that one task compares with each other.
+BLOCK = 2048
+SKETCH_BITS = 2048
 _FACTORS = mix(np.arange(1, KEYS * COORDINATES_PER_KEY + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -147,18 +148,58 @@ def connected(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _candidates(postings: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of nodes to compare: members of a posting and its centres, if their groups differ."""
-    order = [F.min(F.struct(F.xxhash64("node", F.lit(CENTRES * turn + i)), "node", "root")).alias(f"c{i}") for i in range(CENTRES)]
-    centres = (postings.groupBy("key").agg(*order, F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-               .select("key", F.explode(F.array(*(f"c{i}" for i in range(CENTRES)))).alias("c"))
-               .select("key", F.col("c.node").alias("other"), F.col("c.root").alias("other_root")))
-    met = postings.join(centres, "key").where("root != other_root").select("node", "other")
+def _sketches(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node``, its number of ``shingles`` and a ``sketch``: one bit for every bucket that a shingle falls in."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, rows = [], []
+            for shingles in batch["shingles"]:
+                found = np.frombuffer(shingles.as_buffer(), np.uint64)
+                bits = np.zeros(SKETCH_BITS, bool)
+                bits[found % np.uint64(SKETCH_BITS)] = True
+                sizes.append(len(found))
+                rows.append(np.packbits(bits).tobytes())
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sizes, pa.int64()), pa.array(rows, pa.binary())],
+                                             ["node", "size", "sketch"])
+
+    return sets.join(nodes, "node", "left_semi").mapInArrow(sketch, "node binary, size long, sketch binary")
+
+
+def _similar_in_block(least_percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Pairs (a, b) of a block's members that are in different groups and whose sketches allow a link.
+
+    Two sets cannot share more shingles than buckets, but for those that fell
+    into a bucket of their own set's, so no link is lost here.
+    """
+    def compare(block: pa.Table) -> pa.Table:
+        bits = np.unpackbits(np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8)).reshape(len(block), -1).astype(np.float32)
+        sizes = block["size"].to_numpy()
+        hidden = sizes - bits.sum(1)
+        most = bits @ bits.T + np.minimum(hidden[:, None], hidden[None, :])
+        _, root = np.unique(np.array(block["root"].to_pylist(), object), return_inverse=True)
+        linked = 100 * most >= least_percent * (sizes[:, None] + sizes[None, :] - most)
+        one, other = np.nonzero(np.triu(linked & (root[:, None] != root[None, :])))
+        return pa.table({"a": block["node"].take(pa.array(one)), "b": block["node"].take(pa.array(other))})
+
+    return compare
+
+
+def _unmet(postings: DataFrame, sets: DataFrame, turn: int, least_percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes to compare: members of a posting whose groups still differ.
+
+    The first turn takes every posting, later ones those of more than one block.
+    """
+    large = postings.where(F.col("members") > (SMALL_POSTING if turn == 1 else BLOCK))
+    blocks = large.withColumn("block", F.pmod(F.xxhash64("node", "key", F.lit(turn)), F.ceil(F.col("members") / BLOCK)))
+    mixed = blocks.groupBy("key", "block").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    blocks = materialize(blocks.join(mixed.select("key", "block"), ["key", "block"]).select("key", "block", "node", "root"), "blocks")
+    met = (blocks.join(_sketches(sets, blocks.select("node").distinct()), "node").groupBy("key", "block")
+           .applyInArrow(_similar_in_block(least_percent), "a binary, b binary"))
     if turn == 1:
         small = postings.where(F.col("members") <= SMALL_POSTING)
-        other = small.select("key", F.col("node").alias("other"), F.col("root").alias("other_root"))
-        met = met.union(small.join(other, "key").where("node > other AND root != other_root").select("node", "other"))
-    return met.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+        other = small.select("key", F.col("node").alias("b"), F.col("root").alias("other_root"))
+        met = met.union(small.withColumnRenamed("node", "a").join(other, "key").where("a > b AND root != other_root").select("a", "b"))
+    return met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, least_percent: int = 75) -> DataFrame:
@@ -175,21 +216,21 @@ def near_duplicate_groups(docs: DataFrame, least_percent: int = 75) -> DataFrame
     with_words = signed.where("node IS NOT NULL")
     nodes = materialize(with_words.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.any_value("keys").alias("keys")), "nodes")
     postings = nodes.select("node", F.explode("keys").alias("key"))
-    shared = postings.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    postings = materialize(postings.join(shared, "key"), "postings")
+    shared = postings.groupBy("key").agg(F.count("*").alias("members"), F.min_by("node", F.xxhash64("node", "key")).alias("centre"))
+    postings = materialize(postings.join(shared.where("members > 1"), "key"), "postings")
     ids = nodes.select("node", "first_id")
     sets = _shingle_sets(docs, ids.join(postings.select("node").distinct(), "node").select("first_id"))
 
-    groups = None
-    for turn in itertools.count():
-        placed = postings.withColumn("root", F.col("node")) if groups is None else postings.join(groups, "node", "left").withColumn(
-            "root", F.coalesce("root", "node"))
-        pairs = _candidates(materialize(placed, "placed_postings"), turn)
-        found = _confirm(pairs, sets, least_percent)
-        if turn > 1 and found.isEmpty():
+    with_centre = postings.where("node != centre").select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
+    groups = connected(_confirm(with_centre.distinct(), sets, least_percent))
+    for turn in itertools.count(1):
+        placed = postings.join(groups, "node", "left").select("key", "node", "members", F.coalesce("root", "node").alias("root"))
+        found = _confirm(_unmet(materialize(placed, "placed_postings"), sets, turn, least_percent), sets, least_percent)
+        if found.isEmpty():
+            break
+        groups = connected(found.union(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+        if postings.where(F.col("members") > BLOCK).isEmpty():
             break
-        links = found if groups is None else found.union(groups.select(F.col("node").alias("a"), F.col("root").alias("b")))
-        groups = connected(links)
 
     named = ids.join(groups, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     lowest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
