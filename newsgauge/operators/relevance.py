@@ -210,17 +210,30 @@ def keyword_collect(articles: DataFrame) -> DataFrame:
                          F.size("_values").cast("bigint").alias("n_entries"))
 
 
+def summed_scores(articles: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """Per article group, the summed ``hits`` and ``n`` of its entries.
+
+    Each row is scored by itself and only its two numbers are summed, so no
+    keyword list grows with the number of copies of an article.
+    """
+    df = with_head_main(articles)
+    rows = with_token_columns(df.where(has_keywords(F.col("keywords"))).select(
+        *GROUP_KEYS, _values(F.col("keywords")).alias("_values")))
+    scored = rows.select(*GROUP_KEYS, static_hits(targets).alias("hits"), F.size("_values").cast("bigint").alias("n"))
+    return scored.groupBy(*GROUP_KEYS).agg(F.sum("hits").alias("hits"), F.sum("n").alias("n"))
+
+
 def relevance_avg(articles: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
     """Per article group, the unrounded mean of its entries' scores."""
     targets = check_targets(targets)
-    g = scored_groups(articles, targets)
+    g = summed_scores(articles, targets)
     return g.select(*GROUP_KEYS, mean_relevance(F.col("hits"), F.col("n"), len(targets)).alias("mean_score"))
 
 
 def score_rounding(articles: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
     """Per article group: summed hits, entries and the exactly rounded score."""
     targets = check_targets(targets)
-    g = scored_groups(articles, targets)
+    g = summed_scores(articles, targets)
     return g.select(*GROUP_KEYS, "hits", "n",
                     rounded_relevance(F.col("hits"), F.col("n"), len(targets)).alias("relativity"))
 
@@ -228,9 +241,13 @@ def score_rounding(articles: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS
 def target_term_groups(articles: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS) -> DataFrame:
     """For each distinct target word, the number of article groups where it
     is a token of at least one entry's text (zero when found nowhere)."""
-    groups = with_token_columns(keyword_groups(articles))
+    df = with_head_main(articles)
+    rows = with_token_columns(df.where(has_keywords(F.col("keywords"))).select(
+        *GROUP_KEYS, _values(F.col("keywords")).alias("_values")))
     presence = term_presence(targets)
-    counts = groups.agg(*[F.count_if(c).alias(f"_t{i}") for i, c in enumerate(presence.values())])
+    found = rows.select(*GROUP_KEYS, *[c.alias(f"_t{i}") for i, c in enumerate(presence.values())])
+    groups = found.groupBy(*GROUP_KEYS).agg(*[F.bool_or(f"_t{i}").alias(f"_t{i}") for i in range(len(presence))])
+    counts = groups.agg(*[F.count_if(F.col(f"_t{i}")).alias(f"_t{i}") for i in range(len(presence))])
     stack = F.explode(F.array(*[
         F.struct(F.lit(t).alias("term"), F.col(f"_t{i}").cast("bigint").alias("groups"))
         for i, t in enumerate(presence)]))
@@ -239,12 +256,11 @@ def target_term_groups(articles: DataFrame, targets: Sequence[str] = DEFAULT_TAR
 
 def narrow_to_lists(groups_with_tokens: DataFrame, lists: DataFrame) -> DataFrame:
     """Keep only the tokens that are a term of some list: one row holding
-    the lists' vocabulary is broadcast, and each article's body and keyword
+    the lists' vocabulary joins every article, whose body and keyword
     token sets are cut down to it, so scoring against many lists scans a
-    few tokens instead of the whole text.  The vocabulary is bounded by the
-    size-checked lists."""
+    few tokens instead of the whole text."""
     vocab = lists.agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("_vocab"))
-    joined = groups_with_tokens.crossJoin(F.broadcast(vocab))
+    joined = groups_with_tokens.crossJoin(vocab)
     body = F.array_intersect("_body_tokens", "_vocab")
     kw = F.transform("_kw_tokens", lambda k: F.array_intersect(k, F.col("_vocab")))
     return joined.withColumn("_body_tokens", body).withColumn("_kw_tokens", kw).drop("_vocab")
@@ -254,7 +270,7 @@ def relevance_for_lists(groups_with_tokens: DataFrame, lists: DataFrame, keep: S
                         empty_rule: bool = True) -> DataFrame:
     """Score prepared article groups against every list in ``lists``
     (``list_id, terms, n_terms, threshold``), keeping pairs at or above the
-    list's threshold.  ``lists`` must already be size-checked for broadcast."""
+    list's threshold."""
     narrowed = narrow_to_lists(groups_with_tokens, lists)
     joined = narrowed.join(lists, how="cross")
     hits = list_hits(F.col("terms"), empty_rule=empty_rule)

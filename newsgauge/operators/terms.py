@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def normalized_lists(topic_terms: DataFrame) -> DataFrame:
     """``list_id, name, terms, n_terms, valid, threshold`` per stored list."""
     cleaned = F.array_distinct(F.filter(F.transform("terms", lambda t: F.lower(t)), lambda t: t.isNotNull()))
@@ -25,10 +24,9 @@ def normalized_lists(topic_terms: DataFrame) -> DataFrame:
         F.coalesce(F.col("threshold"), F.lit(0.0)).cast("double").alias("threshold"))
 
 
-def valid_lists(lists: DataFrame, max_rows: int = 100_000) -> tuple[DataFrame, bool]:
-    """Valid lists (``list_id, terms, n_terms, threshold``), broadcast when
-    their count is within the bound, and whether any holds the empty word
-    (which has its own token rule).  One small aggregate answers both."""
+def valid_lists(lists: DataFrame) -> tuple[DataFrame, bool]:
+    """Valid lists (``list_id, terms, n_terms, threshold``), and whether any
+    holds the empty word (which has its own token rule)."""
     valid = lists.where("valid").select("list_id", "terms", "n_terms", "threshold")
-    n, empty = valid.agg(F.count(F.lit(1)), F.coalesce(F.max(F.array_contains("terms", "")), F.lit(False))).first()
-    return (F.broadcast(valid) if n <= max_rows else valid), bool(empty)
+    [empty] = valid.agg(F.max(F.array_contains("terms", ""))).first()
+    return valid, bool(empty)

@@ -139,24 +139,26 @@ FROM article_archive GROUP BY archive_year, archive_month
 
 
 def land_archive(responses: DataFrame, out_dir: str) -> str:
-    """Land archive responses in one pass as one table partitioned by
-    ``landing`` and archive month: ``article`` rows are the typed documents of
-    good responses, ``failed`` rows record each failed response with its
-    status.  Re-running replaces the (landing, month) partitions written.
-    Returns the table path."""
+    """Land archive responses in one pass as one table partitioned by archive
+    month.  By ``landing``, ``article`` rows are the typed documents of good
+    responses, ``failed`` rows record each failed response with its status,
+    and an ``empty`` row stands for a good response without documents.
+    Re-running replaces every month that the responses name, whatever was
+    landed for it before.  Returns the table path."""
     archive = classify_responses(responses.where(F.col("request_kind") == "archive"))
-    # A failed response yields one row with no document; a good one, one row per document.
-    docs = F.when(F.col("good"), F.col("_docs")).otherwise(F.array(F.lit(None).cast("string")))
-    rows = archive.select("response_id", "status", "good", F.col("year").alias("archive_year"),
+    # A response without documents yields one row with no document, any other one row per document.
+    full = F.coalesce(F.col("good") & (F.size("_docs") > 0), F.lit(False))
+    docs = F.when(full, F.col("_docs")).otherwise(F.array(F.lit(None).cast("string")))
+    landing = F.when(full, "article").when(F.col("good"), "empty").otherwise("failed")
+    rows = archive.select("response_id", "status", landing.alias("landing"), F.col("year").alias("archive_year"),
                           F.col("month").alias("archive_month"), F.posexplode(docs).alias("doc_index", "doc"))
-    typed = typed_docs(rows, keep=("response_id", "doc_index", "status", "good", "archive_year", "archive_month"))
+    typed = typed_docs(rows, keep=("response_id", "doc_index", "status", "landing", "archive_year", "archive_month"))
     landed = typed.select(
         "response_id", F.col("doc_index").cast("int"), "archive_year", "archive_month", *ARTICLE_FIELDS,
-        F.when(~F.col("good"), F.col("status")).alias("status"),
-        F.when(F.col("good"), F.lit("article")).otherwise(F.lit("failed")).alias("landing"))
+        F.when(F.col("landing") == "failed", F.col("status")).alias("status"), "landing")
     table = f"{out_dir}/archive"
     (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("landing", "archive_year", "archive_month").parquet(table))
+     .partitionBy("archive_year", "archive_month").parquet(table))
     return table
 
 

@@ -9,26 +9,17 @@ from ..functions.scoring import DEFAULT_TARGETS
 from ..operators import relevance as rel
 from ..operators import store as ops
 from ..session import new_run_dir
-from ..sources.store import replace_table
+from ..sources.store import write_version
 from ..sources.tables import RESULT_STORE, STORE_CHANGES, read_table
 from ..sources.topic import parsed_articles, topic_messages
 from . import sqltext as q
 
 
-def _copy_store(spark: SparkSession, tables_dir: str, run: str) -> str:
-    """The store the job maintains: a copy of the landed store in the run folder."""
-    path = f"{run}/store"
-    read_table(spark, tables_dir, RESULT_STORE).write.mode("overwrite").parquet(path)
-    return path
-
-
 def store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compact the append-only store to one document per id (newest wins)
-    and write it in place of the old table."""
-    run = new_run_dir(spark, "store_compaction")
-    path = _copy_store(spark, tables_dir, run)
-    compacted = ops.newest_per_id(spark.read.parquet(path))
-    return replace_table(spark, compacted, path, run).select(*ops.STORE_COLUMNS)
+    and write it as a new version of the table."""
+    compacted = ops.newest_per_id(read_table(spark, tables_dir, RESULT_STORE)).select(*ops.STORE_COLUMNS)
+    return write_version(spark, compacted, f"{new_run_dir(spark, 'store_compaction')}/store")
 
 
 STORE_COMPACTION_SQL = """
@@ -74,11 +65,9 @@ def incoming_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_upsert_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge freshly scored topic articles into the store, one document per
-    id with the incoming version winning, and write the merged table."""
-    run = new_run_dir(spark, "store_upsert")
-    path = _copy_store(spark, tables_dir, run)
-    merged = ops.upsert(incoming_scores(spark, tables_dir), spark.read.parquet(path))
-    return replace_table(spark, merged, path, run)
+    id with the incoming version winning, and write the merged table as a new version."""
+    merged = ops.upsert(incoming_scores(spark, tables_dir), read_table(spark, tables_dir, RESULT_STORE))
+    return write_version(spark, merged, f"{new_run_dir(spark, 'store_upsert')}/store")
 
 
 def store_changes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:

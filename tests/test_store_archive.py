@@ -106,6 +106,19 @@ def test_archive_landing_rerun_replaces_months(spark, tables):
     assert got == sorted(tuple(r) for r in failed.select("response_id", "status").collect())
 
 
+def test_archive_landing_replaces_what_a_month_held_before(spark):
+    # Made-up responses: a good month, then one that fails, then one without documents.
+    bodies = ['{"response": {"docs": [{"_id": "a"}, {"_id": "b"}]}}', '{"fault": "quota"}', '{"response": {"docs": []}}',
+              '{"response": {"docs": [{"_id": "c"}]}}']
+    run, seen = new_run_dir(spark, "landing_changes"), []
+    for body in bodies:
+        responses = spark.createDataFrame(
+            [(1, "archive", 2021, 11, 200, body)], "response_id long, request_kind string, year int, month int, status int, body string")
+        table = archive_jobs.land_archive(responses, run)
+        seen.append((archive_jobs.landed_archive(spark, table).count(), archive_jobs.landed_failures(spark, table).count()))
+    assert seen == [(2, 0), (0, 1), (0, 0), (1, 0)]
+
+
 def test_archive_landing_types_documents_like_the_parser(spark, tables):
     landed = archive_jobs.archive_landing(spark, tables)
     docs = archive_jobs.archive_docs_unnest(spark, tables).where(F.col("request_kind") == "archive")
