@@ -128,12 +128,11 @@ def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the least node reachable) for every node of the links (a, b).
 
     Each round points all neighbours of a node to the least of them, first the
-    larger ones and then the smaller ones, until nothing changes; the rounds
-    grow with the logarithm of the longest chain.
+    larger ones and then the smaller ones, until every node points straight to
+    its root; the rounds grow with the logarithm of the longest chain.
     """
     links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
-    state = None
-    while True:
+    while not _all_stars(links):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("low"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
@@ -141,11 +140,16 @@ def connected(links: DataFrame) -> DataFrame:
         small = large.join(least, "a")
         links = materialize(small.select(F.col("b").alias("a"), F.col("low").alias("b")).union(
             small.select("a", F.col("low").alias("b"))).where("a > b").distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == state:
-            roots = links.select(F.col("b").alias("node")).distinct()
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots.select("node", F.col("node").alias("root")))
-        state = now
+    roots = links.select(F.col("b").alias("node")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots.select("node", F.col("node").alias("root")))
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node points to one other at most, and none that is pointed to points on."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("points"), F.lit(0).alias("root")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    ends = ends.groupBy("node").agg(F.sum("points").alias("points"), F.max("root").alias("root"))
+    return ends.agg(F.coalesce(F.max(F.col("points") + F.col("root")), F.lit(0))).first()[0] <= 1
 
 
 def _sketches(sets: DataFrame, nodes: DataFrame) -> DataFrame:
