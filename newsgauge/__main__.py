@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from .plans import archive_jobs, pipeline, relevance_jobs, store_jobs, stream_jobs, topic_jobs
+from .plans import archive_jobs, coverage_jobs, pipeline, relevance_jobs, store_jobs, stream_jobs, topic_jobs
 
-MODULES = (relevance_jobs, topic_jobs, archive_jobs, store_jobs, stream_jobs, pipeline)
+MODULES = (relevance_jobs, topic_jobs, archive_jobs, store_jobs, stream_jobs, coverage_jobs, pipeline)
 
 
 def jobs() -> dict:

@@ -17,11 +17,11 @@ from ..functions.articles import (
     with_article,
 )
 from ..operators import deliveries, profiles
-from ..operators.relevance import with_head_main
+from ..operators.relevance import score_rounding, with_head_main
 from ..session import new_run_dir
 from ..sources.topic import parsed_articles, topic_messages
+from ..streaming.relevance import topic_articles
 from . import sqltext as q
-from .relevance_jobs import topic_relevance_messages
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,9 +217,10 @@ def distinct_articles_per_month_approx(spark: SparkSession, tables_dir: str) ->
 
 
 def relevance_score_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median, 90th and 99th percentiles of topic relevance."""
-    return profiles.quantiles(topic_relevance_messages(spark, tables_dir), "relativity",
-                              (0.5, 0.9, 0.99), accuracy, "relativity")
+    """Approximate median, 90th and 99th percentiles of topic relevance.  Only numbers are
+    summed per article version, so copies of one version build no long keyword list."""
+    scores = score_rounding(topic_articles(topic_messages(spark, tables_dir)))
+    return profiles.quantiles(scores, "relativity", (0.5, 0.9, 0.99), accuracy, "relativity")
 
 
 LANDED = "landing"

@@ -9,9 +9,9 @@ import pytest
 
 from compare import assert_same, duck
 from conftest import data_root
-from newsgauge.plans import archive_jobs, pipeline, relevance_jobs, store_jobs, stream_jobs, topic_jobs
+from newsgauge.plans import archive_jobs, coverage_jobs, pipeline, relevance_jobs, store_jobs, stream_jobs, topic_jobs
 
-R, T, A, S, ST, P = relevance_jobs, topic_jobs, archive_jobs, store_jobs, stream_jobs, pipeline
+R, T, A, S, ST, P, C = relevance_jobs, topic_jobs, archive_jobs, store_jobs, stream_jobs, pipeline, coverage_jobs
 
 CASES = [
     (R.topic_relevance, R.TOPIC_RELEVANCE_SQL, None),
@@ -70,6 +70,9 @@ CASES = [
     (ST.stream_live_poll_recency, ST.STREAM_LIVE_POLL_RECENCY_SQL, None),
     (P.relevance_backfill_to_store, P.RELEVANCE_BACKFILL_TO_STORE_SQL, None),
     (P.news_run_end_to_end, P.NEWS_RUN_END_TO_END_SQL, None),
+    (C.topic_coverage_surges, C.TOPIC_COVERAGE_SURGES_SQL, None),
+    (C.daily_relevance_digest, C.DAILY_RELEVANCE_DIGEST_SQL, None),
+    (C.target_term_suggestions, C.TARGET_TERM_SUGGESTIONS_SQL, None),
 ]
 
 
