@@ -180,6 +180,20 @@ def archive_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_archive(spark, land_archive(_responses(spark, tables_dir), new_run_dir(spark, "archive_landing")))
 
 
+# The topic partition of each producer.
+BACKFILL_PARTITION, LIVE_PARTITION = 0, 1
+
+
+def topic_rows(msgs: DataFrame, partition: int) -> DataFrame:
+    """Messages with a topic position: the producer's partition and an offset
+    that is unique in it (a digest of the response id and document index, as
+    response ids may use all 63 bits)."""
+    return msgs.select(
+        F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"),
+        F.lit(partition).cast("int").alias("partition"),
+        F.xxhash64("response_id", "doc_index").bitwiseAND(F.lit((1 << 63) - 1)).alias("offset"))
+
+
 def backfill_messages(responses: DataFrame, first: Month, last: Month) -> DataFrame:
     """Documents of good archive responses in the month range, as messages."""
     docs = unnest_docs(archive_requests(responses, first, last), keep=("response_id",))

@@ -12,26 +12,31 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.months import Month, validate_month_range
 from ..functions.scoring import DEFAULT_TARGETS, DEFAULT_THRESHOLD
-from ..operators.relevance import RESULT_COLUMNS, relevance_groups
+from ..operators.relevance import RESULT_COLUMNS, relevance_groups, relevance_rows
 from ..session import new_run_dir
 from ..sources.archive import select_archive_months
 from ..sources.store import read_store, write_batch
-from ..sources.tables import ARCHIVE_RESPONSES, ARTICLE_ARCHIVE, read_table
+from ..sources.tables import ARCHIVE_RESPONSES, ARTICLE_ARCHIVE, read_table, read_table_stream
 from ..sources.topic import write_messages
-from ..streaming.relevance import watermarked_relevance
-from ..streaming.sinks import run_to_end, to_store
+from ..streaming.polls import POLL_TRIGGER, start_live_polls
+from ..streaming.relevance import topic_articles, watermarked_relevance
+from ..streaming.sinks import run_to_end, to_files, to_store
 from . import sqltext as q
 from .archive_jobs import (
+    BACKFILL_PARTITION,
     FIRST_MONTH,
     GOOD_DOCS_SQL,
     LAST_MONTH,
+    LIVE_PARTITION,
     LIVE_POLL_PUBLISH_SQL,
     backfill_messages,
     failed_months,
     live_poll_messages,
+    topic_rows,
 )
 
 log = logging.getLogger(__name__)
@@ -40,21 +45,9 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
 ])
-# Positions given to published messages: one topic partition per producer.
-BACKFILL_PARTITION, LIVE_PARTITION = 0, 1
 MONTH_STRIDE = 1_000_000
 
 
-def _as_messages(msgs: DataFrame, partition: int) -> DataFrame:
-    """Messages with a topic position: the producer's partition and an offset
-    that is unique in it (a digest of the response id and document index, as
-    response ids may use all 63 bits)."""
-    return msgs.select(
-        F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"),
-        F.lit(partition).cast("int").alias("partition"),
-        F.xxhash64("response_id", "doc_index").bitwiseAND(F.lit((1 << 63) - 1)).alias("offset"))
-
-
 def _publish_once(messages: DataFrame, path: str) -> None:
     """Write a producer's messages unless an earlier start of this run has finished that."""
     spark = messages.sparkSession
@@ -101,11 +94,11 @@ def run_pipeline(spark: SparkSession, responses: DataFrame, run_dir: str, first:
     topic, store, checkpoint = f"{run_dir}/topic", f"{run_dir}/store", f"{run_dir}/checkpoint"
     published = False
     if archive:
-        _publish_once(_as_messages(backfill_messages(responses, first, last), BACKFILL_PARTITION), f"{topic}/backfill")
+        _publish_once(topic_rows(backfill_messages(responses, first, last), BACKFILL_PARTITION), f"{topic}/backfill")
         failed_months(spark, responses, first, last).write.mode("overwrite").parquet(f"{run_dir}/failed_months")
         published = True
     if live:
-        _publish_once(_as_messages(live_poll_messages(responses), LIVE_PARTITION), f"{topic}/live")
+        _publish_once(topic_rows(live_poll_messages(responses), LIVE_PARTITION), f"{topic}/live")
         published = True
     if not published:
         spark.createDataFrame([], relevance_store_schema()).write.mode("overwrite").parquet(store)
@@ -135,6 +128,57 @@ def news_run_end_to_end(spark: SparkSession, tables_dir: str, first: Month = FIR
     return spark.read.parquet(store).select(*RESULT_COLUMNS)
 
 
+def start_live_news(polls: DataFrame, run_dir: str, targets=DEFAULT_TARGETS, threshold: float = DEFAULT_THRESHOLD,
+                    bounded: bool = False) -> list[StreamingQuery]:
+    """Publish live polls to a topic, score its articles into a store, and deliver what is stored.
+
+    ``polls`` is a stream of poll responses.  Three streams run side by side,
+    the first on the 1,800-second poll cycle: ``topic``, ``store`` and
+    ``delivered`` under ``run_dir`` each receive every article once, also when
+    the run is stopped anywhere and started again with the same folder.  No
+    watermark drops or holds back an article.  ``bounded`` takes the polls
+    available now and returns when all are delivered.
+    """
+    spark = polls.sparkSession
+
+    def follow(folder: str, schema: T.StructType) -> DataFrame:
+        # A stream can only follow a folder that exists.  The file sink's log names the committed files in
+        # it, so a batch that is written again is read once.
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{run_dir}/{folder}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+        return spark.readStream.schema(schema).parquet(f"{run_dir}/{folder}")
+
+    scored = relevance_rows(topic_articles(follow("topic", TOPIC_SCHEMA)), targets, threshold)
+    once = {"availableNow": True}
+    always = once if bounded else {"processingTime": "10 seconds"}
+    starts = [
+        lambda: start_live_polls(polls, f"{run_dir}/topic", f"{run_dir}/checkpoints/topic", trigger=once if bounded else POLL_TRIGGER),
+        lambda: to_files(scored, f"{run_dir}/store", f"{run_dir}/checkpoints/store", trigger=always),
+        lambda: to_files(follow("store", scored.schema), f"{run_dir}/delivered", f"{run_dir}/checkpoints/delivered", trigger=always),
+    ]
+    return [run_to_end(start()) if bounded else start() for start in starts]
+
+
+def live_news_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed polls run through the live feed: what a follower of the store receives.
+
+    Documents stored by earlier runs stay in the result store's own folder;
+    the feed follows only what this run appends.
+    """
+    run = new_run_dir(spark, "live_news")
+    start_live_news(read_table_stream(spark, tables_dir, ARCHIVE_RESPONSES), run, bounded=True)
+    return spark.read.schema(relevance_store_schema()).parquet(f"{run}/delivered").select(*RESULT_COLUMNS)
+
+
+LIVE_NEWS_FEED_SQL = f"""
+WITH published AS (
+    SELECT response_id, CASE WHEN json_type(value::JSON) = 'OBJECT' THEN value::JSON END AS j
+    FROM ({LIVE_POLL_PUBLISH_SQL})
+  ),{q.json_articles("published", "response_id")},
+{q.scored_groups("response_id, pos")}
+SELECT * FROM groups
+"""
+
 RELEVANCE_BACKFILL_TO_STORE_SQL = f"""
 WITH {q.archive_entries("(archive_year * 12 + archive_month) BETWEEN (2021 * 12 + 11) AND (2022 * 12 + 2)")},
 {q.scored_groups("rid, pos")}

@@ -8,10 +8,14 @@ collapses by id.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ..plans.archive_jobs import POLL_INTERVAL_S, poll_candidates, recent_at_poll
+from ..plans.archive_jobs import LIVE_PARTITION, POLL_INTERVAL_S, poll_candidates, recent_at_poll, topic_rows
 
 POLL_TRIGGER = {"processingTime": f"{POLL_INTERVAL_S} seconds"}
 
@@ -22,20 +26,31 @@ def recent_poll_docs(responses: DataFrame, horizon_s: int = POLL_INTERVAL_S) ->
     return docs.select("response_id", "doc_index", "_id", "requested_at", "pub_date")
 
 
-def first_poll_per_article(recent_docs: DataFrame, delay_s: int = POLL_INTERVAL_S) -> DataFrame:
-    """Streaming de-duplication by article id within the watermark, so an
-    article carried by overlapping polls is forwarded once."""
-    return recent_docs.withWatermark("requested_at", f"{2 * delay_s} seconds") \
-        .dropDuplicatesWithinWatermark(["_id"]).where(F.col("_id").isNotNull())
+def first_poll_per_article(recent_docs: DataFrame) -> DataFrame:
+    """Each article id once, from the earliest poll of the batch that brings it first.
+
+    The state is one flag per id and has no time limit, since a document dated
+    in the future passes every poll until then.
+    """
+    order = ["requested_at", "response_id", "doc_index"]
+
+    def first(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        earliest = None
+        for frame in frames:
+            earliest = pd.concat([earliest, frame]).nsmallest(1, order) if earliest is not None else frame.nsmallest(1, order)
+        if not state.exists:
+            state.update((True,))
+            yield earliest
+
+    named = recent_docs.where(F.col("_id").isNotNull()).select("_id", *order, "value")
+    return named.groupBy("_id").applyInPandasWithState(
+        first, named.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
 
 def live_messages(responses: DataFrame, horizon_s: int = POLL_INTERVAL_S) -> DataFrame:
     """Topic messages from a stream of poll responses: each document recent
     at its poll, each article id once, its JSON as the message value."""
-    docs = recent_at_poll(poll_candidates(responses), horizon_s)
-    once = first_poll_per_article(docs, horizon_s)
-    return once.select(F.lit(None).cast("binary").alias("key"), F.encode("value", "UTF-8").alias("value"),
-                       "response_id", "doc_index", "_id", "requested_at")
+    return topic_rows(first_poll_per_article(recent_at_poll(poll_candidates(responses), horizon_s)), LIVE_PARTITION)
 
 
 def start_live_polls(responses: DataFrame, topic_path: str, checkpoint: str, horizon_s: int = POLL_INTERVAL_S,

@@ -70,6 +70,7 @@ CASES = [
     (ST.stream_live_poll_recency, ST.STREAM_LIVE_POLL_RECENCY_SQL, None),
     (P.relevance_backfill_to_store, P.RELEVANCE_BACKFILL_TO_STORE_SQL, None),
     (P.news_run_end_to_end, P.NEWS_RUN_END_TO_END_SQL, None),
+    (P.live_news_feed, P.LIVE_NEWS_FEED_SQL, None),
     (C.topic_coverage_surges, C.TOPIC_COVERAGE_SURGES_SQL, None),
     (C.daily_relevance_digest, C.DAILY_RELEVANCE_DIGEST_SQL, None),
     (C.target_term_suggestions, C.TARGET_TERM_SUGGESTIONS_SQL, None),

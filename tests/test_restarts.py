@@ -48,3 +48,17 @@ def test_a_restarted_run_publishes_nothing_twice(spark, sf0001, tmp_path):
         store = pipeline.run_pipeline(spark, responses, str(tmp_path / "run"), archive=True, live=True)
         counts.append((spark.read.parquet(str(tmp_path / "run/topic/backfill")).count(), spark.read.parquet(store).count()))
     assert counts[0] == counts[1] and counts[0][0] > 0
+
+
+def test_a_live_feed_that_stops_delivers_each_article_once(spark, sf0001, tmp_path):
+    responses = spark.read.parquet(f"{sf0001}/archive_responses.parquet").where("request_kind = 'poll'")
+    early = F.col("requested_at") < F.lit(responses.agg(F.percentile_approx(F.unix_seconds("requested_at"), 0.5)).first()[0]).cast("timestamp")
+    (tmp_path / "polls").mkdir()
+    polls = spark.readStream.schema(responses.schema).parquet(str(tmp_path / "polls"))
+    delivered = []
+    for part in (responses.where(early), responses.where(~early), responses.limit(0)):
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "polls"))
+        pipeline.start_live_news(polls, str(tmp_path / "run"), bounded=True)
+        delivered.append(sorted(r[0] for r in spark.read.parquet(str(tmp_path / "run/delivered")).select("_id").collect()))
+    whole = sorted(r[0] for r in pipeline.live_news_feed(spark, sf0001).select("_id").collect())
+    assert len(delivered[0]) < len(delivered[1]) and delivered[1] == delivered[2] == whole
