@@ -35,12 +35,10 @@ def first_poll_per_article(recent_docs: DataFrame) -> DataFrame:
     order = ["requested_at", "response_id", "doc_index"]
 
     def first(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        earliest = None
-        for frame in frames:
-            earliest = pd.concat([earliest, frame]).nsmallest(1, order) if earliest is not None else frame.nsmallest(1, order)
+        earliest = [frame.nsmallest(1, order) for frame in frames if len(frame)]
         if not state.exists:
             state.update((True,))
-            yield earliest
+            yield pd.concat(earliest).nsmallest(1, order)
 
     named = recent_docs.where(F.col("_id").isNotNull()).select("_id", *order, "value")
     return named.groupBy("_id").applyInPandasWithState(
