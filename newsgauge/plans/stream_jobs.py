@@ -10,15 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from ..functions.articles import decode_value, event_time
-from ..operators.relevance import GROUP_KEYS, RESULT_COLUMNS, has_keywords
+from ..functions.articles import decode_value
+from ..operators.relevance import GROUP_KEYS, RESULT_COLUMNS
 from ..operators.terms import normalized_lists, valid_lists
-from ..session import materialize, new_run_dir
+from ..session import new_run_dir
 from ..sources.store import read_store
 from ..sources.tables import ARCHIVE_RESPONSES, STORE_CHANGES, TOPIC_TERMS, read_table, read_table_stream
-from ..sources.topic import parsed_articles, topic_stream
+from ..sources.topic import topic_stream
 from ..streaming import feeds, polls
 from ..streaming.relevance import multi_list_relevance, stateless_relevance, watermarked_relevance
 from ..streaming.sinks import run_to_end, to_files, to_store
@@ -78,32 +77,6 @@ def stream_tail_flush(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.join(emitted, cond, "left_anti")
 
 
-def stream_late_drop_report(spark: SparkSession, tables_dir: str, trigger_s: int = 60,
-                            delay_s: int = 60) -> DataFrame:
-    """Messages the watermarked stream would drop as late when the log
-    arrives in micro-batches of ``trigger_s`` seconds of broker time: a row is
-    late when its event time is behind the watermark of the batches before
-    it (their greatest event time minus ``delay_s``), as when an idle batch
-    runs between data batches and moves the watermark, which processing-time
-    triggers do.
-
-    The narrow per-message rows are written once and read twice (per-batch
-    maxima, then the late test), so the log is parsed once.
-    """
-    arts = parsed_articles(read_table(spark, tables_dir, "topic_messages"),
-                           keep=("partition", "offset", "broker_ts"), fields=("_id", "keywords", "pub_date"))
-    rows = arts.where(F.col("pub_date").isNotNull() & has_keywords(F.col("keywords"))).select(
-        "partition", "offset", "_id", event_time(F.col("pub_date")).alias("timestamp"),
-        F.floor(F.unix_seconds("broker_ts") / trigger_s).alias("batch"))
-    rows = materialize(rows, "late_drop_report")
-    per_batch = rows.groupBy("batch").agg(F.max("timestamp").alias("_max"))
-    # One row per batch of broker time: bounded by the log's time span, not its size.
-    upto = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("batch", (F.max("_max").over(upto) - F.expr(f"INTERVAL {delay_s} SECONDS")).alias("watermark"))
-    late = rows.join(marks, "batch").where(F.col("timestamp") < F.col("watermark"))
-    return late.select("partition", "offset", "_id", "timestamp", "watermark", "batch")
-
-
 def stream_live_poll_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Poll responses as a stream; each document recent at its poll is
     forwarded, once per poll.  Live runs start the same plan with

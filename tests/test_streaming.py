@@ -86,7 +86,7 @@ def test_multi_list_stream_equals_batch_per_list(spark, tables):
 
 def test_late_rows_use_the_previous_batch_watermark(spark, tmp_path_factory):
     """One file per micro-batch, one-minute delay, grouped by id and event time."""
-    from newsgauge.streaming.relevance import watermarked_relevance
+    from newsgauge.streaming.relevance import late_messages, watermarked_relevance
     run = new_run_dir(spark, "watermark_scenario")
     src = f"{run}/src"
     schema = "partition int, offset bigint, broker_ts timestamp, key binary, value binary, topic string"
@@ -110,6 +110,8 @@ def test_late_rows_use_the_previous_batch_watermark(spark, tmp_path_factory):
     # stays in state; b's two deliveries merge.
     assert set(final) == {"a", "b", "c", "e"}
     assert final["b"] == ("NATO", "NATO")
+    [late] = late_messages(stream, f"{run}/late").collect()
+    assert (late["_id"], late["offset"], late["watermark"]) == ("d", 4, dt.datetime(2022, 3, 1, 10, 4))
 
 
 def test_insert_feed_restart_adds_nothing(spark, tables):
@@ -133,28 +135,6 @@ def test_month_range_is_checked_before_reading(spark):
             job(spark, missing, (2022, 5), (2022, 2))
 
 
-def test_late_drop_report_equals_simulation(spark, tables):
-    from newsgauge.operators.relevance import has_keywords
-    from newsgauge.sources.topic import parsed_articles
-    arts = parsed_articles(spark.read.parquet(f"{tables}/topic_messages.parquet"),
-                           keep=("partition", "offset", "broker_ts"), fields=("keywords", "pub_date"))
-    rows = arts.where(F.col("pub_date").isNotNull() & has_keywords(F.col("keywords"))).select(
-        "partition", "offset", F.date_trunc("second", "pub_date").alias("ts"),
-        F.floor(F.unix_seconds("broker_ts") / 60).alias("batch")).collect()
-    by_batch = {}
-    for r in rows:
-        by_batch.setdefault(r["batch"], []).append(r)
-    late, running = set(), None
-    for b in sorted(by_batch):
-        if running is not None:
-            mark = running - dt.timedelta(seconds=60)
-            late |= {(r["partition"], r["offset"]) for r in by_batch[b] if r["ts"] < mark}
-        top = max(r["ts"] for r in by_batch[b])
-        running = top if running is None else max(running, top)
-    got = {(r["partition"], r["offset"]) for r in stream_jobs.stream_late_drop_report(spark, tables).collect()}
-    assert got == late
-
-
 def test_insert_feed_with_a_bounded_horizon_is_the_same(spark, tables):
     from newsgauge.sources.tables import read_table_stream
     from newsgauge.streaming.feeds import insert_feed
