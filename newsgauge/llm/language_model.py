@@ -1,14 +1,16 @@
 """Bigram language-model scores from a log-frequency Bloom filter.
 
 N-gram counts are rounded down to a logarithmic scale, and an n-gram is put
-into the filter once for every step up to its count.  A worker reads a count
-back by probing step after step until one is missing.  The filter has a fixed
-size, so it can be broadcast whatever the corpus; more n-grams raise the share
-of false hits.
+into the filter once for every step up to its count.  A count is read back by
+probing step after step until one is missing.  The filter is cut by hash range
+into segments.  Each is sized for the n-grams it holds, so the share of false
+hits is the same for every corpus, and is probed by the task that owns its
+range, so no worker needs the whole filter.
 
 Counting works on blocks of documents.  A block sends each distinct n-gram
-once, with its count, to the task that owns the n-gram's hash range.  So a word
-in every document costs one entry a block, and no task sees more of it.
+once, with its count, to the task that owns the n-gram's hash range, and gets
+the corpus counts back.  So a word in every document costs one entry a block,
+and no task sees more of it.
 """
 
 from __future__ import annotations
@@ -26,8 +28,8 @@ from newsgauge.llm.words import chunks, mix, word_hashes
 from newsgauge.session import materialize
 
 HELD_OUT_PARTS = 10
-FILTER_BYTES = 32 << 20
-PROBES = 6
+#: Bits set for each entry.  Half of a segment's bits are set, so an absent entry reads as present once in 2**PROBES.
+PROBES = 10
 TOKENS_PER_RANGE = 1 << 21
 #: Bigrams seen once say little and are most of all bigrams; only more frequent ones are stored.
 LEAST_BIGRAM_COUNT = 2
@@ -68,11 +70,17 @@ def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class FrequencyFilter:
-    """Counts of n-grams on the logarithmic scale, kept as bits in one segment per hash range."""
+    """Counts of n-grams on the logarithmic scale, kept as bits; as large as these n-grams need."""
 
-    def __init__(self, segments: np.ndarray):
-        self.segments = segments  # packed bits, a row for each range
-        self.bits = segments.shape[1] * 8
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray):
+        reached, step = np.searchsorted(STEPS, counts, "right"), 0
+        self.bits = np.zeros(64 + int(reached.sum() * PROBES / np.log(2)), bool)
+        while len(hashes):
+            key, stride = self._probes(hashes, step)
+            for i in range(PROBES):
+                self.bits[(key + np.uint64(i) * stride) % np.uint64(len(self.bits))] = True
+            step += 1
+            hashes, reached = hashes[reached > step], reached[reached > step]
 
     @staticmethod
     def _probes(hashes: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,34 +88,19 @@ class FrequencyFilter:
         key = mix(hashes + _SALTS[step])
         return key, mix(key) | np.uint64(1)
 
-    @classmethod
-    def segment(cls, hashes: np.ndarray, counts: np.ndarray, n_bytes: int) -> bytes:
-        """The segment that holds these counts."""
-        bits = np.zeros(n_bytes * 8, bool)
-        reached, step = np.searchsorted(STEPS, counts, "right"), 0
-        while len(hashes):
-            key, stride = cls._probes(hashes, step)
-            for i in range(PROBES):
-                bits[(key + np.uint64(i) * stride) % np.uint64(len(bits))] = True
-            step += 1
-            hashes, reached = hashes[reached > step], reached[reached > step]
-        return np.packbits(bits).tobytes()
-
-    def _held(self, hashes: np.ndarray, rows: np.ndarray, step: int) -> np.ndarray:
+    def _held(self, hashes: np.ndarray, step: int) -> np.ndarray:
         """Which n-grams, by position, have reached a step."""
         held = np.arange(len(hashes))
         key, stride = self._probes(hashes, step)
-        for i in range(PROBES):  # most absent n-grams are gone after the first probe
-            at = ((key[held] + np.uint64(i) * stride[held]) % np.uint64(self.bits)).astype(np.int64)
-            held = held[self.segments[rows[held], at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1]
+        for i in range(PROBES):  # most absent n-grams are gone after the first probes
+            held = held[self.bits[(key[held] + np.uint64(i) * stride[held]) % np.uint64(len(self.bits))]]
         return held
 
     def steps(self, hashes: np.ndarray) -> np.ndarray:
         """How many steps each n-gram has reached; 0 if it is not there."""
-        reached = np.zeros(len(hashes), np.int64)
-        rows, left = _ranges(hashes, len(self.segments)), np.arange(len(hashes))
+        reached, left = np.zeros(len(hashes), np.uint8), np.arange(len(hashes))
         for step in range(len(STEPS)):
-            left = left[self._held(hashes[left], rows[left], step)]
+            left = left[self._held(hashes[left], step)]
             if not len(left):
                 break
             reached[left] = step + 1
@@ -141,25 +134,24 @@ _BLOCK_FIELDS = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64(
                            ("sizes", pa.list_(pa.int64())), ("words", pa.binary()), ("counts", pa.binary()), ("tokens", pa.binary())])
 
 
-def _pairs(words: np.ndarray, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The token before each token (the end token before a text's first) and the hashes of the pairs."""
+def _pairs(words: np.ndarray, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The hash of each token with the one before it, which is the end token for a text's first."""
     hashes = words[tokens]
     before = np.append(END, hashes[:-1])
     before[np.cumsum(sizes) - sizes] = END
-    return before, _bigrams(before, hashes)
+    return _bigrams(before, hashes)
 
 
-def _count(blocks: DataFrame, n_ranges: int, segment_bytes: int) -> DataFrame:
-    """Exact corpus counts: for each block and range those of its words, in order, and for each
-    range its filter segment and its sums."""
+def _count(blocks: DataFrame, n_ranges: int) -> DataFrame:
+    """Corpus counts: for each block and range the exact ones of its words and the filter's steps of
+    its words and pairs, all in order, and for each range its sums."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 words, counts = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["counts"], "<u4")
                 sizes = np.array(row["sizes"], np.int64)
                 training = np.repeat(~np.array(row["held_out"], bool), sizes)
-                pairs, many = _sums(_pairs(words, _from_planes(row["tokens"], 4, "<u4"), sizes)[1][training],
-                                    np.ones(int(training.sum()), np.uint32))
+                pairs, many = _sums(_pairs(words, _from_planes(row["tokens"], 4, "<u4"), sizes), training.astype(np.uint32))
                 cuts = [np.searchsorted(_ranges(x, n_ranges), np.arange(n_ranges + 1)) for x in (words, pairs)]
                 columns = [[_planes(x[cut[k]:cut[k + 1]], width) for k in range(n_ranges)]
                            for x, width, cut in ((words, 8, cuts[0]), (counts, 4, cuts[0]), (pairs, 6, cuts[1]), (many.astype("<u4"), 4, cuts[1]))]
@@ -171,25 +163,30 @@ def _count(blocks: DataFrame, n_ranges: int, segment_bytes: int) -> DataFrame:
         def column(name: str, kind: str, width: int) -> list[np.ndarray]:
             return [_from_planes(x.as_buffer(), width, kind) for x in table[name]]
 
-        parts = column("words", "<u8", 8)
+        parts, pair_parts = column("words", "<u8", 8), column("pairs", "<u8", 6)
         words, counts = _sums(np.concatenate(parts), np.concatenate(column("counts", "<u4", 4)).astype(np.int64))
-        pairs, many = _sums(np.concatenate(column("pairs", "<u8", 6)), np.concatenate(column("pair_counts", "<u4", 4)).astype(np.int64))
+        pairs, many = _sums(np.concatenate(pair_parts), np.concatenate(column("pair_counts", "<u4", 4)).astype(np.int64))
         known, stored = counts > 0, many >= LEAST_BIGRAM_COUNT
-        segment = FrequencyFilter.segment(np.concatenate((words[known], pairs[stored])), np.concatenate((counts[known], many[stored])), segment_bytes)
+        segment = FrequencyFilter(np.concatenate((words[known], pairs[stored])), np.concatenate((counts[known], many[stored])))
+        word_steps, pair_steps = segment.steps(words), segment.steps(pairs)
+        places = [np.searchsorted(words, p) for p in parts]
         n, own = len(parts), table["range"][0].as_py()
         none = [None] * n
         return pa.table({
             "range": pa.array([own] * (n + 1), pa.int32()), "block": pa.array([*table["block"].to_pylist(), None], pa.int64()),
-            "counts": pa.array([*(counts[np.searchsorted(words, p)].astype("<i8").tobytes() for p in parts), None], pa.binary()),
-            "segment": pa.array([*none, segment], pa.binary()), "tokens": pa.array([*none, int(counts.sum())], pa.int64()),
-            "distinct": pa.array([*none, int(known.sum())], pa.int64()), "repeated": pa.array([*none, int(many[stored].sum())], pa.int64())})
+            "counts": pa.array([*(_planes(counts[at].astype("<i8"), 8) for at in places), None], pa.binary()),
+            "word_steps": pa.array([*(word_steps[at].tobytes() for at in places), None], pa.binary()),
+            "pair_steps": pa.array([*(pair_steps[np.searchsorted(pairs, p)].tobytes() for p in pair_parts), None], pa.binary()),
+            "tokens": pa.array([*none, int(counts.sum())], pa.int64()), "distinct": pa.array([*none, int(known.sum())], pa.int64()),
+            "repeated": pa.array([*none, int(many[many > 1].sum())], pa.int64())})
 
     sent = blocks.mapInArrow(send, "range int, block long, words binary, counts binary, pairs binary, pair_counts binary")
     return materialize(sent.groupBy("range").applyInArrow(
-        merge, "range int, block long, counts binary, segment binary, tokens long, distinct long, repeated long"), "ngram_counts")
+        merge, "range int, block long, counts binary, word_steps binary, pair_steps binary, tokens long, distinct long, repeated long"),
+        "ngram_counts")
 
 
-def score_documents(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
+def score_documents(docs: DataFrame) -> DataFrame:
     """Log10 probabilities of every text under a unigram and a bigram model of the other texts.
 
     ``docs`` needs ``doc_id`` and ``text``.  Documents whose id's crc32 is
@@ -205,34 +202,25 @@ def score_documents(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFr
     blocks = _blocks(docs)
     total = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
     n_ranges = max(8, -(-total // TOKENS_PER_RANGE))
-    counted = _count(blocks, n_ranges, -(-filter_bytes // n_ranges))
-    # The segments together have filter_bytes, however large the corpus.
-    parts = {r["range"]: r for r in counted.where("block IS NULL").drop("counts").toLocalIterator()}
-    if not parts:
-        return counted.selectExpr("block AS doc_id", "true AS held_out", "block AS n_tokens", "block AS n_known",
-                                  "block AS train_tokens", "0D AS base_score", "0D AS score")
-    n, distinct, repeated = (sum(r[k] for r in parts.values()) for k in ("tokens", "distinct", "repeated"))
-    segments = np.stack([np.frombuffer(parts[k]["segment"], np.uint8) for k in range(n_ranges)])
-    parts.clear()
-    shared = docs.sparkSession.sparkContext.broadcast(segments)
+    counted = _count(blocks, n_ranges)
+    n, distinct, repeated = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct", "repeated")]).first()
     room, weight = n + 0.1 * (distinct + 1), repeated / max(n, 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = FrequencyFilter(shared.value)
         low, high = np.append(0, STEPS), np.append(STEPS, STEPS[-1]) - 1
         for batch in batches:
             for row in batch.to_pylist():
                 words, tokens = np.frombuffer(row["words"], np.uint64), _from_planes(row["tokens"], 4, "<u4")
-                counts = np.concatenate([np.frombuffer(r["counts"], "<i8") for r in row["replies"]])
+                counts = np.concatenate([_from_planes(r["counts"], 8, "<i8") for r in row["replies"]])
+                steps, pair_steps = (np.concatenate([np.frombuffer(r[k], np.uint8) for r in row["replies"]]) for k in ("word_steps", "pair_steps"))
                 sizes = np.array(row["sizes"], np.int64)
                 starts = np.cumsum(sizes) - sizes
-                steps = model.steps(words)
                 single = ((low[steps] + 0.1) / room)[tokens]
-                _, pairs = _pairs(words, tokens, sizes)
+                pairs = np.unique(_pairs(words, tokens, sizes), return_inverse=True)[1]
                 seen = high[steps][tokens]
                 before = np.append(0, seen[:-1])
                 before[starts] = high[steps[np.searchsorted(words, END)]]
-                both = np.where(before > 0, weight * np.minimum(1, low[model.steps(pairs)] / np.maximum(before, 1)) + (1 - weight) * single, single)
+                both = np.where(before > 0, weight * np.minimum(1, low[pair_steps][pairs] / np.maximum(before, 1)) + (1 - weight) * single, single)
                 sums = [np.add.reduceat(x, starts) for x in (
                     (counts > 0)[tokens].astype(np.int64), np.log10((counts + 0.1) / room)[tokens], np.log10(both))]
                 yield pa.RecordBatch.from_arrays(
@@ -241,6 +229,6 @@ def score_documents(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFr
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     replies = counted.where("block IS NOT NULL").groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("range", "counts"))).alias("replies"))
+        F.sort_array(F.collect_list(F.struct("range", "counts", "word_steps", "pair_steps"))).alias("replies"))
     return blocks.drop("counts").join(replies, "block").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
