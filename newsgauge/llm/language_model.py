@@ -31,8 +31,6 @@ HELD_OUT_PARTS = 10
 #: Bits set for each entry.  Half of a segment's bits are set, so an absent entry reads as present once in 2**PROBES.
 PROBES = 10
 TOKENS_PER_RANGE = 1 << 21
-#: Bigrams seen once say little and are most of all bigrams; only more frequent ones are stored.
-LEAST_BIGRAM_COUNT = 2
 #: The lower ends of the steps of the frequency scale.
 STEPS = np.unique(np.ceil(1.5 ** np.arange(100)).astype(np.int64))
 END = np.uint64(0x2545F4914F6CDD1D)
@@ -46,7 +44,7 @@ def _bigrams(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 def _planes(values: np.ndarray, width: int) -> bytes:
     """The upper ``width`` bytes of each value, byte by byte in planes, which compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1)[:, -width:].T).tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize)[:, -width:].T).tobytes()
 
 
 def _from_planes(data: bytes, width: int, kind: str) -> np.ndarray:
@@ -166,7 +164,7 @@ def _count(blocks: DataFrame, n_ranges: int) -> DataFrame:
         parts, pair_parts = column("words", "<u8", 8), column("pairs", "<u8", 6)
         words, counts = _sums(np.concatenate(parts), np.concatenate(column("counts", "<u4", 4)).astype(np.int64))
         pairs, many = _sums(np.concatenate(pair_parts), np.concatenate(column("pair_counts", "<u4", 4)).astype(np.int64))
-        known, stored = counts > 0, many >= LEAST_BIGRAM_COUNT
+        known, stored = counts > 0, many > 0
         segment = FrequencyFilter(np.concatenate((words[known], pairs[stored])), np.concatenate((counts[known], many[stored])))
         word_steps, pair_steps = segment.steps(words), segment.steps(pairs)
         places = [np.searchsorted(words, p) for p in parts]
@@ -197,7 +195,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     training), ``train_tokens``, ``base_score`` (unigrams with exact counts)
     and ``score``: a mix of bigram and unigram probabilities from the filter,
     where the bigrams' weight is the share of training text that repeated
-    bigrams cover.  No documents give no rows.
+    bigrams cover (the rest estimates how much of a new text is new bigrams).  No documents give no rows.
     """
     blocks = _blocks(docs)
     total = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x))).first()[0] or 0
