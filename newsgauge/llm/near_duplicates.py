@@ -8,9 +8,11 @@ posting.
 First every member of a posting is paired with the posting's centre, which
 joins most of a large group of copies at one candidate per copy and posting.
 Then the members whose groups still differ are compared with each other, in
-blocks of bounded size that are filtered by sketches of the shingle sets.  A
-posting of one block is thereby compared in full; larger ones are dealt into
-new blocks until a round confirms no further link.
+blocks of bounded size that are filtered by sketches of the shingle sets.
+Members of postings above one block are first posted anew, under their rarest
+shingles: so many of them that two similar sets share one.  What is still
+larger than a block is compared block by block with every other, so that all
+members of a posting meet.
 
 Every candidate is confirmed on the full shingle sets, and the groups are the
 connected components of the confirmed links.  Two documents at the threshold
@@ -19,7 +21,6 @@ miss each other in all keys with a chance below 1 in 10 million.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,6 +39,8 @@ SMALL_POSTING = 8
 #: Members of a posting that one task compares with each other.
 BLOCK = 2048
 SKETCH_BITS = 2048
+#: Buckets in which shingles are counted to tell frequent ones from rare ones.
+COUNT_BUCKETS = 1 << 20
 _FACTORS = mix(np.arange(1, KEYS * COORDINATES_PER_KEY + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -188,21 +191,65 @@ def _similar_in_block(least_percent: int) -> Callable[[pa.Table], pa.Table]:
     return compare
 
 
-def _unmet(postings: DataFrame, sets: DataFrame, turn: int, least_percent: int) -> DataFrame:
-    """Pairs (a, b) of nodes to compare: members of a posting whose groups still differ.
+def _by_rarest_shingles(crowded: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """New postings (key, node, members, root) of the nodes, each under its rarest shingles.
 
-    The first turn takes every posting, later ones those of more than one block.
+    All sets are put in the same order, by the count of a shingle's bucket.
+    The first shingle that two similar sets share in that order is followed by
+    all others they share, so it is near the front of both.
     """
-    large = postings.where(F.col("members") > (SMALL_POSTING if turn == 1 else BLOCK))
-    blocks = large.withColumn("block", F.pmod(F.xxhash64("node", "key", F.lit(turn)), F.ceil(F.col("members") / BLOCK)))
+    own = materialize(sets.join(crowded.select("node"), "node", "left_semi"), "crowded_sets")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNT_BUCKETS, np.int64)
+        for batch in batches:
+            for shingles in batch["shingles"]:
+                np.add.at(total, (np.frombuffer(shingles.as_buffer(), np.uint64) % np.uint64(COUNT_BUCKETS)).astype(np.int64), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+
+    counted = own.select("shingles").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNT_BUCKETS, np.int64)
+    counts[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
+    shared = crowded.sparkSession.sparkContext.broadcast(counts)
+
+    def front(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = []
+            for shingles in batch["shingles"]:
+                found = np.frombuffer(shingles.as_buffer(), np.uint64)
+                order = np.lexsort((found, shared.value[(found % np.uint64(COUNT_BUCKETS)).astype(np.int64)]))
+                least_common = -(-least_percent * len(found) // 100)
+                keys.append(found[order[:len(found) - least_common + 1]].view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(keys, pa.list_(pa.int64()))], ["node", "keys"])
+
+    fronts = own.mapInArrow(front, "node binary, keys array<long>").join(crowded, "node")
+    posted = materialize(fronts.select(F.explode("keys").alias("key"), "node", "root"), "rarest_shingles")
+    mixed = posted.groupBy("key").agg(F.count("*").alias("members"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return posted.join(mixed.select("key", "members"), "key").select("key", "node", "members", "root")
+
+
+def _unmet(postings: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes to compare: all members of a posting whose groups still differ and that can be similar."""
+    crowded_keys = postings.where(F.col("members") > BLOCK).groupBy("key").agg(
+        F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    crowded = materialize(postings.join(crowded_keys.select("key"), "key", "left_semi").select("node", "root").distinct(), "crowded_nodes")
+    postings = postings.where(F.col("members") <= BLOCK)
+    if not crowded.isEmpty():
+        postings = materialize(postings.union(_by_rarest_shingles(crowded, sets, least_percent)), "all_postings")
+
+    # Each member goes to the blocks that its part of the posting forms with every part.
+    parts = F.ceil(F.col("members") / BLOCK)
+    large = postings.where(F.col("members") > SMALL_POSTING).withColumns({"parts": parts, "part": F.pmod(F.xxhash64("node", "key"), parts)})
+    blocks = large.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).withColumn(
+        "block", F.least("part", "other") * F.col("parts") + F.greatest("part", "other"))
     mixed = blocks.groupBy("key", "block").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     blocks = materialize(blocks.join(mixed.select("key", "block"), ["key", "block"]).select("key", "block", "node", "root"), "blocks")
     met = (blocks.join(_sketches(sets, blocks.select("node").distinct()), "node").groupBy("key", "block")
            .applyInArrow(_similar_in_block(least_percent), "a binary, b binary"))
-    if turn == 1:
-        small = postings.where(F.col("members") <= SMALL_POSTING)
-        other = small.select("key", F.col("node").alias("b"), F.col("root").alias("other_root"))
-        met = met.union(small.withColumnRenamed("node", "a").join(other, "key").where("a > b AND root != other_root").select("a", "b"))
+    small = postings.where(F.col("members") <= SMALL_POSTING)
+    other = small.select("key", F.col("node").alias("b"), F.col("root").alias("other_root"))
+    met = met.union(small.withColumnRenamed("node", "a").join(other, "key").where("a > b AND root != other_root").select("a", "b"))
     return met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
@@ -227,14 +274,9 @@ def near_duplicate_groups(docs: DataFrame, least_percent: int = 75) -> DataFrame
 
     with_centre = postings.where("node != centre").select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
     groups = connected(_confirm(with_centre.distinct(), sets, least_percent))
-    for turn in itertools.count(1):
-        placed = postings.join(groups, "node", "left").select("key", "node", "members", F.coalesce("root", "node").alias("root"))
-        found = _confirm(_unmet(materialize(placed, "placed_postings"), sets, turn, least_percent), sets, least_percent)
-        if found.isEmpty():
-            break
-        groups = connected(found.union(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
-        if postings.where(F.col("members") > BLOCK).isEmpty():
-            break
+    placed = postings.join(groups, "node", "left").select("key", "node", "members", F.coalesce("root", "node").alias("root"))
+    found = _confirm(_unmet(materialize(placed, "placed_postings"), sets, least_percent), sets, least_percent)
+    groups = connected(found.union(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     named = ids.join(groups, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
     lowest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
