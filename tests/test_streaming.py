@@ -110,7 +110,12 @@ def test_late_rows_use_the_previous_batch_watermark(spark, tmp_path_factory):
     # stays in state; b's two deliveries merge.
     assert set(final) == {"a", "b", "c", "e"}
     assert final["b"] == ("NATO", "NATO")
-    [late] = late_messages(stream, f"{run}/late").collect()
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    spark.conf.set(kept, "1")  # the watermark is known however few progress reports are kept
+    try:
+        [late] = late_messages(stream, f"{run}/late").collect()
+    finally:
+        spark.conf.unset(kept)
     assert (late["_id"], late["offset"], late["watermark"]) == ("d", 4, dt.datetime(2022, 3, 1, 10, 4))
 
 
