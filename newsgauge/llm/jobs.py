@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsgauge.llm import (decontamination, html_text, language_model, near_duplicates, packing, quality_rules, secrets,
-                           substring_dedup, token_index, url_filter)
+                           substring_dedup, token_alignment, token_index, url_filter, vector_clusters, web_archive)
 from newsgauge.llm.tokens import vocabulary_path
 
 
@@ -62,3 +62,18 @@ def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each page."""
     return html_text.extract_text(_table(spark, tables_dir, "pages"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two vocabularies' tokens align in each document."""
+    return token_alignment.alignment_report(_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page as it reads back from the written web archives."""
+    return web_archive.archive_report(_table(spark, tables_dir, "pages"))
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each embedding and its distance to the centroid."""
+    return vector_clusters.cluster_vectors(_table(spark, tables_dir, "embeddings"))
