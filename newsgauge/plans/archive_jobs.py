@@ -20,11 +20,13 @@ from ..session import new_run_dir
 from ..sources.archive import (
     archive_requests,
     classify_responses,
+    judged_answers,
     response_status,
     select_archive_months,
     typed_docs,
     unnest_docs,
 )
+from ..sources.http_archive import Service, fetch_once
 from ..sources.tables import ARCHIVE_RESPONSES, ARTICLE_ARCHIVE, read_table
 from ..sources.topic import write_messages
 from . import sqltext as q
@@ -207,6 +209,21 @@ def failed_months(spark: SparkSession, responses: DataFrame, first: Month, last:
     return month_frame(spark, first, last).join(good, ["year", "month"], "left_anti")
 
 
+def fetch_months(requests: DataFrame, first: Month, last: Month, service: Service, run_dir: str,
+                 key: str | None = None) -> DataFrame:
+    """Fetch the requests for a month range from the archive service and return every answer, judged.
+
+    Answers are landed once under ``run_dir``, so a second start asks only for
+    what is missing; ``failed_months`` beside them lists the months without a
+    good answer.
+    """
+    first, last = validate_month_range(first, last)
+    answers = fetch_once(requests, first, last, service, f"{run_dir}/responses", key)
+    failed_months(requests.sparkSession, answers, first, last).write.mode("overwrite").parquet(f"{run_dir}/failed_months")
+    log.info("months without a good answer are listed in %s/failed_months", run_dir)
+    return judged_answers(answers)
+
+
 def archive_backfill_publish(spark: SparkSession, tables_dir: str, first: Month = FIRST_MONTH,
                              last: Month = LAST_MONTH, topic_dir: str | None = None,
                              fmt: str = "parquet", options: dict | None = None) -> DataFrame:

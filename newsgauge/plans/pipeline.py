@@ -18,13 +18,14 @@ from ..functions.months import Month, validate_month_range
 from ..functions.scoring import DEFAULT_TARGETS, DEFAULT_THRESHOLD
 from ..operators.relevance import RESULT_COLUMNS, relevance_groups, relevance_rows
 from ..session import new_run_dir
-from ..sources.archive import select_archive_months
-from ..sources.store import read_store, write_batch
-from ..sources.tables import ARCHIVE_RESPONSES, ARTICLE_ARCHIVE, read_table, read_table_stream
-from ..sources.topic import write_messages
+from ..sources.archive import select_archive_months, unnest_docs
+from ..sources.http_archive import Service, landed_answers
+from ..sources.store import DOCUMENT_SCHEMA, commits, follow_batches, read_store, replace_table, write_batch
+from ..sources.tables import ARCHIVE_RESPONSES, ARTICLE_ARCHIVE, RESULT_STORE, read_table, read_table_stream
+from ..sources.topic import parsed_articles, write_messages
 from ..streaming.polls import POLL_TRIGGER, start_live_polls
-from ..streaming.relevance import topic_articles, watermarked_relevance
-from ..streaming.sinks import run_to_end, to_files, to_store
+from ..streaming.relevance import READ_FIELDS, topic_articles, watermarked_relevance
+from ..streaming.sinks import run_to_end, to_store
 from . import sqltext as q
 from .archive_jobs import (
     BACKFILL_PARTITION,
@@ -35,6 +36,7 @@ from .archive_jobs import (
     LIVE_POLL_PUBLISH_SQL,
     backfill_messages,
     failed_months,
+    fetch_months,
     live_poll_messages,
     topic_rows,
 )
@@ -101,21 +103,34 @@ def run_pipeline(spark: SparkSession, responses: DataFrame, run_dir: str, first:
         _publish_once(topic_rows(live_poll_messages(responses), LIVE_PARTITION), f"{topic}/live")
         published = True
     if not published:
-        spark.createDataFrame([], relevance_store_schema()).write.mode("overwrite").parquet(store)
         return store
     stream = watermarked_relevance(spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(topic), targets, threshold)
     run_to_end(to_store(stream, store, checkpoint))
     return store
 
 
-def relevance_store_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("_id", T.StringType()), T.StructField("abstract", T.StringType()),
-        T.StructField("lead_paragraph", T.StringType()), T.StructField("head_main", T.StringType()),
-        T.StructField("pub_date", T.TimestampType()), T.StructField("timestamp", T.TimestampType()),
-        T.StructField("keywords", T.ArrayType(T.StringType())), T.StructField("relativity", T.DoubleType()),
-        T.StructField("stored_at", T.TimestampType()), T.StructField("batch_id", T.LongType()),
-    ])
+def http_backfill(requests: DataFrame, first: Month, last: Month, service: Service, run_dir: str, key: str | None = None,
+                  targets=DEFAULT_TARGETS, threshold: float = DEFAULT_THRESHOLD) -> str:
+    """Fetch a month range from the archive service, publish its articles, score them and store the result.
+
+    ``requests`` (``year, month, request_no``) are those of the range; see
+    :func:`newsgauge.sources.http_archive.month_requests`.  Every answer is
+    landed once in ``responses``; ``topic`` and ``store`` and ``failed_months``
+    under ``run_dir`` come from there.  A run that stopped anywhere can be started
+    again with the same folder, and so can one that ended: the store holds the
+    same rows.  Returns the store's path.
+    """
+    first, last = validate_month_range(first, last)
+    spark, topic, store = requests.sparkSession, f"{run_dir}/topic", f"{run_dir}/store"
+    fetch_months(requests, first, last, service, run_dir, key)
+    answers = landed_answers(spark, f"{run_dir}/responses")
+    place = ("year", "month", "request_no", "doc_index")
+    docs = unnest_docs(answers, keep=place[:3])
+    _publish_once(docs.select(*place, F.encode("doc", "UTF-8").alias("value")), topic)
+    messages = spark.read.schema("year int, month int, request_no int, doc_index int, value binary").parquet(topic)
+    scored = relevance_groups(parsed_articles(messages, keep=place, fields=READ_FIELDS), targets, threshold, order=place)
+    write_batch(scored, range_batch_id(first, last), store)
+    return store
 
 
 def news_run_end_to_end(spark: SparkSession, tables_dir: str, first: Month = FIRST_MONTH,
@@ -125,36 +140,41 @@ def news_run_end_to_end(spark: SparkSession, tables_dir: str, first: Month = FIR
     first, last = validate_month_range(first, last)
     run = new_run_dir(spark, "news_run")
     store = run_pipeline(spark, read_table(spark, tables_dir, ARCHIVE_RESPONSES), run, first, last, archive, live)
-    return spark.read.parquet(store).select(*RESULT_COLUMNS)
+    return read_store(spark, store, DOCUMENT_SCHEMA).select(*RESULT_COLUMNS)
 
 
 def start_live_news(polls: DataFrame, run_dir: str, targets=DEFAULT_TARGETS, threshold: float = DEFAULT_THRESHOLD,
-                    bounded: bool = False) -> list[StreamingQuery]:
+                    bounded: bool = False, stored_before: DataFrame | None = None) -> list[StreamingQuery]:
     """Publish live polls to a topic, score its articles into a store, and deliver what is stored.
 
     ``polls`` is a stream of poll responses.  Three streams run side by side,
     the first on the 1,800-second poll cycle: ``topic``, ``store`` and
-    ``delivered`` under ``run_dir`` each receive every article once, also when
-    the run is stopped anywhere and started again with the same folder.  No
-    watermark drops or holds back an article.  ``bounded`` takes the polls
-    available now and returns when all are delivered.
+    ``delivered`` (a store as well) under ``run_dir`` each receive every article
+    once, also when the run is stopped anywhere and started again with the same
+    folder.  No watermark drops or holds back an article.  ``bounded`` takes the
+    polls available now and returns when all are delivered.  A new store starts
+    with the rows of ``stored_before``, which are not delivered.
     """
-    spark = polls.sparkSession
-
-    def follow(folder: str, schema: T.StructType) -> DataFrame:
-        # A stream can only follow a folder that exists.  The file sink's log names the committed files in
-        # it, so a batch that is written again is read once.
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{run_dir}/{folder}")
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
-        return spark.readStream.schema(schema).parquet(f"{run_dir}/{folder}")
-
-    scored = relevance_rows(topic_articles(follow("topic", TOPIC_SCHEMA)), targets, threshold)
+    spark, store = polls.sparkSession, f"{run_dir}/store"
+    if stored_before is not None and not commits(spark, store):
+        replace_table(stored_before, store, [])
+
+    # A stream can only follow a folder that exists.  The file sink's log names the committed files in
+    # the topic, so a batch that is written again is read once.
+    topic = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{run_dir}/topic")
+    topic.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(topic)
+    messages = spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{run_dir}/topic")
+    scored = relevance_rows(topic_articles(messages), targets, threshold)
     once = {"availableNow": True}
     always = once if bounded else {"processingTime": "10 seconds"}
+
+    def deliver(batch: str, batch_id: int) -> None:
+        write_batch(spark.read.schema(scored.schema).parquet(batch), batch_id, f"{run_dir}/delivered")
+
     starts = [
         lambda: start_live_polls(polls, f"{run_dir}/topic", f"{run_dir}/checkpoints/topic", trigger=once if bounded else POLL_TRIGGER),
-        lambda: to_files(scored, f"{run_dir}/store", f"{run_dir}/checkpoints/store", trigger=always),
-        lambda: to_files(follow("store", scored.schema), f"{run_dir}/delivered", f"{run_dir}/checkpoints/delivered", trigger=always),
+        lambda: to_store(scored, store, f"{run_dir}/checkpoints/store", trigger=always),
+        lambda: follow_batches(spark, store, deliver, f"{run_dir}/checkpoints/delivered", trigger=always),
     ]
     return [run_to_end(start()) if bounded else start() for start in starts]
 
@@ -162,12 +182,12 @@ def start_live_news(polls: DataFrame, run_dir: str, targets=DEFAULT_TARGETS, thr
 def live_news_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed polls run through the live feed: what a follower of the store receives.
 
-    Documents stored by earlier runs stay in the result store's own folder;
-    the feed follows only what this run appends.
+    The store starts with the documents of earlier runs; the follower gets only what this run appends.
     """
     run = new_run_dir(spark, "live_news")
-    start_live_news(read_table_stream(spark, tables_dir, ARCHIVE_RESPONSES), run, bounded=True)
-    return spark.read.schema(relevance_store_schema()).parquet(f"{run}/delivered").select(*RESULT_COLUMNS)
+    start_live_news(read_table_stream(spark, tables_dir, ARCHIVE_RESPONSES), run, bounded=True,
+                    stored_before=read_table(spark, tables_dir, RESULT_STORE))
+    return read_store(spark, f"{run}/delivered", DOCUMENT_SCHEMA).select(*RESULT_COLUMNS)
 
 
 LIVE_NEWS_FEED_SQL = f"""

@@ -9,17 +9,34 @@ from ..functions.scoring import DEFAULT_TARGETS
 from ..operators import relevance as rel
 from ..operators import store as ops
 from ..session import new_run_dir
-from ..sources.store import write_version
+from ..sources.store import DOCUMENT_SCHEMA, commits, read_store, replace_table
 from ..sources.tables import RESULT_STORE, STORE_CHANGES, read_table
 from ..sources.topic import parsed_articles, topic_messages
 from . import sqltext as q
 
 
+def compact_store(spark: SparkSession, store_path: str) -> None:
+    """Replace a store's rows by the newest one per id.
+
+    Readers see the old rows until the new version is complete.  Batches that
+    are committed meanwhile are kept beside it.
+    """
+    log = commits(spark, store_path)
+    replace_table(ops.newest_per_id(read_store(spark, store_path, DOCUMENT_SCHEMA, log)), store_path, log)
+
+
+def _as_store(rows: DataFrame, job: str) -> DataFrame:
+    """Commit ``rows`` as the version of a store of their own and read it."""
+    store = f"{new_run_dir(rows.sparkSession, job)}/store"
+    replace_table(rows, store, [])
+    return read_store(rows.sparkSession, store, rows.schema)
+
+
 def store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compact the append-only store to one document per id (newest wins)
-    and write it as a new version of the table."""
+    """Compact the landed append-only store to one document per id (newest wins)
+    and commit the result as a table version."""
     compacted = ops.newest_per_id(read_table(spark, tables_dir, RESULT_STORE)).select(*ops.STORE_COLUMNS)
-    return write_version(spark, compacted, f"{new_run_dir(spark, 'store_compaction')}/store")
+    return _as_store(compacted, "store_compaction")
 
 
 STORE_COMPACTION_SQL = """
@@ -67,7 +84,7 @@ def store_upsert_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge freshly scored topic articles into the store, one document per
     id with the incoming version winning, and write the merged table as a new version."""
     merged = ops.upsert(incoming_scores(spark, tables_dir), read_table(spark, tables_dir, RESULT_STORE))
-    return write_version(spark, merged, f"{new_run_dir(spark, 'store_upsert')}/store")
+    return _as_store(merged, "store_upsert")
 
 
 def store_changes_apply(spark: SparkSession, tables_dir: str) -> DataFrame:

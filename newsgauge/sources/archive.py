@@ -32,6 +32,14 @@ def response_status(responses: DataFrame) -> DataFrame:
                     F.when(F.col("good"), F.size("_docs")).cast("int").alias("n_docs"))
 
 
+def judged_answers(answers: DataFrame) -> DataFrame:
+    """Per request to the archive: its path, the answer as it came, whether it is good and its number of docs."""
+    c = classify_responses(answers)
+    good = F.coalesce("good", F.lit(False))
+    return c.select("year", "month", "request_no", "path", "status", "body", good.alias("good"),
+                    F.when(good, F.size("_docs")).cast("int").alias("n_docs"))
+
+
 def unnest_docs(responses: DataFrame, keep: tuple[str, ...] = ("response_id", "request_kind")) -> DataFrame:
     """One row per document of each good response: ``doc_index`` (0-based),
     ``_id`` and ``doc`` (the document's JSON text)."""

@@ -1,9 +1,9 @@
 """Following the result store's change events as a stream.
 
 Change events carry a resume token; an event delivered again after a resume
-has the same token.  The feed keeps inserts only and drops repeated tokens
-with streaming de-duplication state, so each insert is delivered once across
-restarts (the checkpoint keeps the seen tokens).
+has the same token.  The feed keeps inserts only and drops repeated tokens, so
+each insert is delivered once across restarts (the checkpoint keeps the tokens
+seen lately).
 """
 
 from __future__ import annotations
@@ -14,22 +14,18 @@ from pyspark.sql import functions as F
 DOC_FIELDS = ("_id", "abstract", "lead_paragraph", "head_main", "pub_date", "timestamp", "keywords", "relativity")
 
 
-def insert_feed(changes: DataFrame, dedupe_horizon: str | None = None) -> DataFrame:
+def insert_feed(changes: DataFrame, redelivery: str = "7 days") -> DataFrame:
     """Insert events, once per token, with the inserted document's fields.
 
-    By default every token seen is kept in state, which is exact but grows
-    with the feed.  With ``dedupe_horizon`` (say ``"1 hour"``) tokens are
-    kept only within a watermark on ``clusterTime``: a re-delivery after a
-    resume carries its original clusterTime, so it is still caught, and state
-    stays bounded; an event older than the watermark when it first arrives
-    is dropped, so the horizon must exceed how far events arrive out of order.
+    ``redelivery`` is how long after its first delivery an event can come
+    again: the time for which the store keeps its change log, since nothing
+    older can be resumed from.  A token is forgotten after that.  The watermark
+    runs on arrival, not on ``clusterTime``, so no event is late however far out
+    of order it comes, and the state holds the tokens of one such period.
     """
-    inserts = changes.where(F.col("operationType") == "insert")
-    if dedupe_horizon:
-        inserts = inserts.withWatermark("clusterTime", dedupe_horizon).dropDuplicatesWithinWatermark(["token"])
-    else:
-        inserts = inserts.dropDuplicates(["token"])
-    return inserts.select("token", "clusterTime", *[F.col("fullDocument")[f].alias(f) for f in DOC_FIELDS])
+    inserts = changes.where(F.col("operationType") == "insert").select(
+        "token", "clusterTime", *[F.col("fullDocument")[f].alias(f) for f in DOC_FIELDS], F.current_timestamp().alias("arrived_at"))
+    return inserts.withWatermark("arrived_at", redelivery).dropDuplicatesWithinWatermark(["token"]).drop("arrived_at")
 
 
 def relevance_alerts(feed: DataFrame, threshold: float = 0.4) -> DataFrame:

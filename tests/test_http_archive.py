@@ -1,20 +1,27 @@
-"""The HTTP archive data source with a stub fetcher (no server)."""
+"""Fetching the archive with made-up services in place of the real one (no server)."""
 
 from __future__ import annotations
 
 import json
+import time
+from collections import Counter
 
+import pytest
+
+from newsgauge.functions.months import month_frame
 from newsgauge.plans.archive_jobs import backfill_messages
+from newsgauge.plans.pipeline import http_backfill
 from newsgauge.sources.archive import response_status
-from newsgauge.sources.http_archive import archive_source
+from newsgauge.sources.http_archive import ArchiveRequest, answer, archive_source, fetch_archive, fetch_once, month_requests
+from newsgauge.sources.store import DOCUMENT_SCHEMA, read_store
 
 
 def make_stub():
     """A stub fetcher, built in a function so it ships to the workers by value."""
-    def stub_fetch(url, timeout):
+    def stub_fetch(request, timeout):
         # Made-up archive responses: December is rate-limited, the rest hold one doc.
-        month = url.split("/")[-1].split(".")[0]
-        if url.split("/")[-2:] == ["2021", "12.json?api-key=k"]:
+        month = request.month
+        if request.path == "/2021/12.json" and request.key == "k":
             return 429, '{"fault": {"faultstring": "Too many requests"}}'
         doc = {"_id": f"urn:test:{month}", "abstract": "war", "keywords": [{"value": "NATO"}],
                "pub_date": "2022-01-05T10:00:00+0000"}
@@ -56,7 +63,7 @@ def test_live_poll_stream_polls_the_horizon_months(spark):
     spark.dataSource.register(archive_source(make_stub()))
     run = new_run_dir(spark, "poll_stream_test")
     stream = (spark.readStream.format("news_archive").option("url", "https://archive.example/svc")
-              .option("api.secret", "k").option("horizon", "1800").load())
+              .option("api.secret", "k").option("horizon", "1800").option("log", f"{run}/polls").load())
     q = (stream.writeStream.format("parquet").option("path", f"{run}/out")
          .option("checkpointLocation", f"{run}/ck").trigger(availableNow=True).start())
     run_to_end(q)
@@ -69,7 +76,7 @@ def test_live_poll_stream_polls_the_horizon_months(spark):
 
 def make_fresh_stub():
     """A stub whose one document is published now, so it passes recency."""
-    def stub_fetch(url, timeout):
+    def stub_fetch(request, timeout):
         import datetime as dt
         now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S+0000")
         # Made-up live document.
@@ -85,7 +92,80 @@ def test_live_polls_publish_each_article_once(spark):
     spark.dataSource.register(archive_source(make_fresh_stub()))
     run = new_run_dir(spark, "live_publish_test")
     stream = (spark.readStream.format("news_archive").option("url", "https://archive.example/svc")
-              .option("horizon", "1800").load())
+              .option("horizon", "1800").option("log", f"{run}/polls").load())
     run_to_end(start_live_polls(stream, f"{run}/topic", f"{run}/ck", trigger={"availableNow": True}))
     msgs = spark.read.parquet(f"{run}/topic").collect()
     assert [json.loads(m["value"].decode())["_id"] for m in msgs] == ["urn:test:live"]
+
+
+def make_faulty(log, fail_in=None):
+    """A service that fails in a different way each month and notes every request in the folder ``log``."""
+    def service(request, timeout):
+        import http.client
+        import uuid
+        from pathlib import Path
+
+        # Made-up answers and faults.
+        assert request.key == "k"
+        Path(log, f"{request.year}-{request.month}-{uuid.uuid4().hex}").touch()
+        if fail_in == (request.year, request.month):
+            import os
+            os._exit(1)  # the executor's Python process is lost
+        if request.month == 1:
+            raise http.client.IncompleteRead(b"cut")
+        if request.month == 2:
+            time.sleep(60)
+        if request.month == 3:
+            return 502, "<html>bad gateway</html>"
+        if request.month == 4:
+            raise RuntimeError("https://archive.example/2022/4.json?api-key=k")
+        doc = {"_id": f"urn:test:{request.month}", "abstract": "war", "keywords": [{"value": "NATO"}, {"value": None}], "pub_date": None}
+        return 200, json.dumps({"response": {"docs": [doc] * request.number}})
+    return service
+
+
+def test_every_failure_is_a_row(spark, tmp_path):
+    requests = month_requests(month_frame(spark, (2022, 1), (2022, 5)))
+    began = time.monotonic()
+    found = {r["month"]: r for r in fetch_archive(requests, make_faulty(str(tmp_path)), "k", timeout=3).collect()}
+    assert time.monotonic() - began < 40
+    assert {m: r["status"] for m, r in found.items()} == {1: None, 2: None, 3: 502, 4: None, 5: 200}
+    assert all("api-key" not in str(r) for r in found.values()) and found[5]["path"] == "/2022/5.json"
+
+
+def test_the_deadline_covers_the_whole_request():
+    began = time.monotonic()
+    assert answer(lambda request, timeout: time.sleep(5), ArchiveRequest(2022, 1), 0.2) == (None, None)
+    assert time.monotonic() - began < 2
+    assert "made-up" not in repr(ArchiveRequest(2022, 1, key="made-up"))
+
+
+def test_a_backfill_that_stops_asks_only_for_what_is_missing(spark, tmp_path):
+    (tmp_path / "asked").mkdir()
+    first, last, run = (2021, 5), (2022, 7), str(tmp_path / "run")
+    requests = month_requests(month_frame(spark, first, last)).where("month <> 2")  # February never answers
+    asked = lambda: sorted(p.name.rsplit("-", 1)[0] for p in (tmp_path / "asked").iterdir())
+    quick = make_faulty(str(tmp_path / "asked"))
+    with pytest.raises(Exception):
+        # Twelve months land at a time, and the second part is lost with a worker.
+        fetch_once(requests, first, last, make_faulty(str(tmp_path / "asked"), fail_in=(2022, 7)), f"{run}/responses", "k")
+    stores = []
+    for _ in range(2):
+        store = http_backfill(requests, first, last, quick, run, "k")
+        stores.append(sorted((r["_id"], tuple(r["keywords"]), r["relativity"]) for r in read_store(spark, store, DOCUMENT_SCHEMA).collect()))
+    assert stores[0] == stores[1] and {i for i, _, _ in stores[0]} == {f"urn:test:{m}" for m in range(5, 13)}
+    failed = {(r["year"], r["month"]) for r in spark.read.parquet(f"{run}/failed_months").collect()}
+    assert failed == {(2022, m) for m in (1, 2, 3, 4)}
+    assert {name: n for name, n in Counter(asked()).items() if n > 1}.keys() <= {"2022-5", "2022-6", "2022-7"}
+
+
+def test_a_recovered_poll_returns_the_same_responses(spark, tmp_path):
+    source = archive_source(lambda request, timeout: (200, str(time.time_ns())))
+    reader = source({"url": "u", "log": str(tmp_path / "polls"), "horizon": "1800"}).streamReader(None)
+    start, end = reader.initialOffset(), reader.latestOffset()
+    read = lambda: [row for part in reader.partitions(start, end) for row in reader.read(part)]
+    first = read()
+    assert first and read() == first
+    assert reader.partitions(end, end) == []
+    with pytest.raises(ValueError, match="log"):
+        source({"url": "u"}).streamReader(None)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.articles import json_value_kind, with_article
 from newsgauge.plans import pipeline, stream_jobs
-from newsgauge.sources.store import read_store, write_batch
+from newsgauge.sources.store import DOCUMENT_SCHEMA, commits, read_store, write_batch
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +46,7 @@ def test_a_restarted_run_publishes_nothing_twice(spark, sf0001, tmp_path):
     counts = []
     for _ in range(2):
         store = pipeline.run_pipeline(spark, responses, str(tmp_path / "run"), archive=True, live=True)
-        counts.append((spark.read.parquet(str(tmp_path / "run/topic/backfill")).count(), spark.read.parquet(store).count()))
+        counts.append((spark.read.parquet(str(tmp_path / "run/topic/backfill")).count(), read_store(spark, store, DOCUMENT_SCHEMA).count()))
     assert counts[0] == counts[1] and counts[0][0] > 0
 
 
@@ -55,10 +55,47 @@ def test_a_live_feed_that_stops_delivers_each_article_once(spark, sf0001, tmp_pa
     early = F.col("requested_at") < F.lit(responses.agg(F.percentile_approx(F.unix_seconds("requested_at"), 0.5)).first()[0]).cast("timestamp")
     (tmp_path / "polls").mkdir()
     polls = spark.readStream.schema(responses.schema).parquet(str(tmp_path / "polls"))
+    old = spark.read.parquet(f"{sf0001}/result_store.parquet")
     delivered = []
     for part in (responses.where(early), responses.where(~early), responses.limit(0)):
         part.coalesce(1).write.mode("append").parquet(str(tmp_path / "polls"))
-        pipeline.start_live_news(polls, str(tmp_path / "run"), bounded=True)
-        delivered.append(sorted(r[0] for r in spark.read.parquet(str(tmp_path / "run/delivered")).select("_id").collect()))
+        pipeline.start_live_news(polls, str(tmp_path / "run"), bounded=True, stored_before=old)
+        delivered.append(sorted(r[0] for r in read_store(spark, str(tmp_path / "run/delivered"), DOCUMENT_SCHEMA).select("_id").collect()))
     whole = sorted(r[0] for r in pipeline.live_news_feed(spark, sf0001).select("_id").collect())
     assert len(delivered[0]) < len(delivered[1]) and delivered[1] == delivered[2] == whole
+    assert read_store(spark, str(tmp_path / "run/store"), DOCUMENT_SCHEMA).count() == old.count() + len(whole)
+
+
+def test_readers_see_whole_batches_only(spark, tmp_path):
+    store = str(tmp_path / "store")
+    rows = spark.range(100).select(F.col("id").cast("string").alias("_id"), F.lit(0.5).alias("relativity"))
+    seen = lambda: sorted((r["batch_id"], r["n"]) for r in read_store(spark, store, rows.schema).groupBy("batch_id").agg(F.count("*").alias("n")).collect())
+    write_batch(rows, 1, store)
+    # A write that fails half-way has left files behind, but no commit.
+    rows.limit(40).write.parquet(f"{store}/data/half")
+    with pytest.raises(Exception):
+        write_batch(rows.withColumn("relativity", F.when(F.col("_id") == "99", F.raise_error(F.lit("stopped"))).otherwise(1.0)), 1, store)
+    assert seen() == [(1, 100)]
+    reading = read_store(spark, store, rows.schema)
+    write_batch(rows.limit(3), 1, store)
+    write_batch(rows.limit(5), 2, store)
+    assert reading.count() == 100 and seen() == [(1, 3), (2, 5)]
+
+
+def test_compaction_switches_readers_and_keeps_later_batches(spark, tmp_path):
+    from newsgauge.plans.store_jobs import compact_store
+    store = str(tmp_path / "store")
+    document = lambda ident, score: spark.createDataFrame([(ident, None, None, None, None, None, [], score)], DOCUMENT_SCHEMA)
+    contents = lambda: sorted((r["_id"], r["relativity"], r["batch_id"]) for r in read_store(spark, store, DOCUMENT_SCHEMA).collect())
+    write_batch(document("a", 0.1), 0, store)
+    write_batch(document("a", 0.2).union(document("b", 0.3)), 1, store)
+    before = read_store(spark, store, DOCUMENT_SCHEMA)
+    compact_store(spark, store)
+    assert contents() == [("a", 0.2, 1), ("b", 0.3, 1)] and before.count() == 3
+    write_batch(document("a", 0.4), 2, store)
+    assert contents() == [("a", 0.2, 1), ("a", 0.4, 2), ("b", 0.3, 1)]
+    # A batch that is replayed after the compaction replaces its rows in the compacted table.
+    write_batch(document("b", 0.5), 1, store)
+    assert contents() == [("a", 0.4, 2), ("b", 0.5, 1)]
+    compact_store(spark, store)
+    assert contents() == [("a", 0.4, 2), ("b", 0.5, 1)] and len(commits(spark, store)) == 6

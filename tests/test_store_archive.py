@@ -141,13 +141,14 @@ def test_topic_landing_splits_every_message_once(spark, tables):
 
 def test_backfill_to_store_is_repeatable_and_batch_exact(spark, tables):
     from newsgauge.sources.archive import select_archive_months
+    from newsgauge.sources.store import DOCUMENT_SCHEMA, read_store
     from newsgauge.sources.tables import read_table
     from newsgauge.operators.relevance import relevance_groups, RESULT_COLUMNS
     run = new_run_dir(spark, "backfill_test")
     arc = read_table(spark, tables, "article_archive")
     pipeline.relevance_backfill(spark, arc, (2021, 11), (2022, 2), f"{run}/store")
     pipeline.relevance_backfill(spark, arc, (2021, 11), (2022, 2), f"{run}/store")
-    stored = spark.read.parquet(f"{run}/store").select(*RESULT_COLUMNS)
+    stored = read_store(spark, f"{run}/store", DOCUMENT_SCHEMA).select(*RESULT_COLUMNS)
     want = relevance_groups(select_archive_months(arc, (2021, 11), (2022, 2)))
     assert spark_rows(stored) == spark_rows(want)
 

@@ -47,12 +47,12 @@ def test_stateless_stream_equals_array_form_of_the_log(spark, tables):
 
 
 def test_foreach_batch_replay_replaces_its_rows(spark, tables):
-    from newsgauge.sources.store import write_batch
+    from newsgauge.sources.store import read_store, write_batch
     run = new_run_dir(spark, "replay_test")
     rows = stream_jobs.stream_stateless_relevance(spark, tables).drop("partition", "offset")
     write_batch(rows, 7, f"{run}/store")
     write_batch(rows, 7, f"{run}/store")
-    assert spark.read.parquet(f"{run}/store").count() == rows.count()
+    assert read_store(spark, f"{run}/store", rows.schema).count() == rows.count()
 
 
 def test_topic_read_delivers_every_message_once(spark, tables):
@@ -140,10 +140,31 @@ def test_month_range_is_checked_before_reading(spark):
             job(spark, missing, (2022, 5), (2022, 2))
 
 
-def test_insert_feed_with_a_bounded_horizon_is_the_same(spark, tables):
-    from newsgauge.sources.tables import read_table_stream
+def test_insert_feed_forgets_tokens_that_cannot_come_again(spark, tmp_path):
     from newsgauge.streaming.feeds import insert_feed
-    run = new_run_dir(spark, "feed_horizon")
-    feed = insert_feed(read_table_stream(spark, tables, "store_changes"), dedupe_horizon="3650 days")
-    run_to_end(to_files(feed, f"{run}/out", f"{run}/ck"))
-    assert spark_rows(spark.read.parquet(f"{run}/out")) == spark_rows(stream_jobs.store_insert_feed(spark, tables))
+    schema = spark.read.parquet(os.path.join(data_root(), "sf0.01", "store_changes.parquet")).schema
+    source, old = str(tmp_path / "changes"), dt.datetime(2001, 1, 1)
+
+    def arrive(*tokens):
+        # Made-up insert events; all but the first come far out of order.
+        rows = [(t, "insert", dt.datetime(2022, 1, 1) if t == "a" else old, None, None, None, None) for t in tokens]
+        names = ["token", "operationType", "clusterTime", "ns", "documentKey", "fullDocument", "updateDescription"]
+        frame = spark.createDataFrame(rows, ", ".join(f"{n} {schema[n].dataType.simpleString()}" for n in names))
+        frame.select(*schema.names).coalesce(1).write.mode("append").parquet(source)
+
+    def run():
+        feed = insert_feed(spark.readStream.schema(schema).parquet(source), redelivery="1 second")
+        query = run_to_end(to_files(feed, str(tmp_path / "out"), str(tmp_path / "ck")))
+        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    arrive("a", "b", "b")
+    run()
+    arrive("a", "b", "c")
+    run()
+    assert sorted(r["token"] for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["a", "b", "c"]
+    import time
+    time.sleep(2)
+    arrive("d")
+    run()
+    arrive("e")
+    assert run() <= 2
