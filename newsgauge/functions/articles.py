@@ -77,7 +77,8 @@ def _json_items(text: Column, item: T.DataType) -> Column:
     The brackets make the reader go on to the end of the text, so anything
     after the first value makes the result null or gives it a second item.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(item), {"allowSingleQuotes": "false"})
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(item), 
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def _starts_object(text: Column) -> Column:

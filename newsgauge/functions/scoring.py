@@ -21,12 +21,13 @@ Catalyst cannot inline a per-row tokenization into a per-keyword loop.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import ENGLISH_STOP_WORDS, tokenize_whitespace
+from .text import ENGLISH_STOP_WORDS, tokenize_pattern, tokenize_whitespace
 
 # The default topic: the target words of the war-in-Ukraine feed.
 DEFAULT_TARGETS = ("russia", "putin", "nato", "war", "ukraine")
@@ -131,6 +132,34 @@ def static_hits(targets: Sequence[str], values: str = "_values") -> Column:
     return total
 
 
+# One character or character class, perhaps repeated: such a pattern matches a space wherever it stands, or nowhere.
+_ONE_CLASS = re.compile(r"(\\[sSwWdD]|\[[^\]\[&\\]*(\\[sSwWdDtnrf.+*-][^\]\[&\\]*)*\]|[^\\.^$|?*+()\[\]{}])\+?")
+
+
+def splits_at_spaces(pattern: str) -> bool:
+    """Whether every space of a text is sure to lie in a match of the pattern; False also where that is not plain."""
+    return bool(_ONE_CLASS.fullmatch(pattern) and re.fullmatch(pattern, " ", re.ASCII))
+
+
+def with_pattern_hits(rows: DataFrame, targets: Sequence[str], pattern: str) -> DataFrame:
+    """Add the summed ``hits`` over all entries of the rows' ``_values``, with texts split by a pattern.
+
+    A pattern that always splits at the spaces between a text's parts lets the
+    body be tokenized once per row; with any other, each entry's text is split whole.
+    """
+    body = [F.col(c) for c in ("abstract", "lead_paragraph", "head_main")]
+    if splits_at_spaces(pattern):
+        in_body = F.array_distinct(tokenize_pattern(F.concat_ws(" ", *body), pattern))
+        in_values = F.transform("_values", lambda v: tokenize_pattern(v, pattern))
+    else:
+        in_body = F.array().cast("array<string>")
+        in_values = F.transform("_values", lambda v: tokenize_pattern(F.concat_ws(" ", *body, v), pattern))
+    # The pattern leaves no empty tokens, so the empty word is never found.
+    own = [t for t in targets if t]
+    tokens = rows.withColumns({"_body_tokens": in_body, "_kw_tokens": in_values})
+    return tokens.withColumn("hits", static_hits(own) if own else F.lit(0).cast("bigint"))
+
+
 def list_hits(terms: Column, values: str = "_values", empty_rule: bool = True) -> Column:
     """Summed hits for a per-row target list column (``terms``); reads the
     columns of :func:`with_token_columns`, computed before the list join."""

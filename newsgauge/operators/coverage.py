@@ -19,7 +19,7 @@ from ..functions.scoring import (
 )
 from ..functions.text import remove_stopwords, tokenize_whitespace
 from ..session import materialize
-from .relevance import GROUP_KEYS, has_keywords, narrow_to_lists, summed_scores, with_head_main
+from .relevance import GROUP_KEYS, has_keywords, summed_scores, with_head_main, with_likely_lists
 
 USUAL_DAYS = 28
 
@@ -37,7 +37,7 @@ def daily_surges(articles: DataFrame, lists: DataFrame, empty_rule: bool = True)
     tokens = with_token_columns(rows.select(
         "_id", "pub_date", "abstract", "lead_paragraph", "head_main", version.alias("version"),
         F.transform("keywords", lambda k: k["value"]).alias("_values")))
-    scored = narrow_to_lists(tokens, lists).join(lists, how="cross").select(
+    scored = with_likely_lists(tokens, lists, zero_scores=False).select(
         "list_id", "n_terms", "threshold", "_id", "pub_date", "version",
         list_hits(F.col("terms"), empty_rule=empty_rule).alias("hits"), F.size("_values").cast("bigint").alias("n"))
     groups = scored.groupBy("list_id", "n_terms", "threshold", "_id", "pub_date", "version").agg(

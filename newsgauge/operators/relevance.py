@@ -11,13 +11,15 @@ headline`` or ``head_main``, ``keywords, pub_date`` ...), batch or streaming.
 * per-entry operators: :func:`keyword_entries`, :func:`keyword_text`,
   :func:`keyword_scores`.
 
-Scoring happens after grouping, so a version delivered many times is
-tokenized once; the grouping keeps map-side partial aggregation.
+Rows are scored before they are grouped, so a group only adds up numbers.  It is
+keyed by a digest of its text and keeps each distinct keyword list once, with the
+places of its deliveries: a version that was delivered a million times stays
+small until its keywords are written out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,64 +60,56 @@ def has_keywords(keywords: Column) -> Column:
     return F.coalesce(F.size(keywords) > 0, F.lit(False))
 
 
-def _merged(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None,
-            last: Sequence[str] | None = None) -> DataFrame:
-    """Group rows on ``keys`` and concatenate their keyword values.
-
-    With ``order`` (such as partition, offset) the merged lists follow it;
-    without it each row's list stays whole, in position order.  With
-    ``last``, the greatest struct of those columns is kept as ``_last``.
-    """
-    aggs = []
-    if order:
-        part = F.struct(*[F.col(c) for c in order], F.col("_values").alias("_values"))
-        aggs.append(F.collect_list(part).alias("_parts"))
-        values = F.flatten(F.transform(F.array_sort(F.col("_parts")), lambda p: p["_values"]))
-    else:
-        aggs.append(F.collect_list("_values").alias("_parts"))
-        values = F.flatten(F.col("_parts"))
-    carry = []
-    if last:
-        aggs.append(F.max(F.struct(*last)).alias("_last"))
-        carry = ["_last"]
-    grouped = df.groupBy(*keys).agg(*aggs)
-    return grouped.select(*keys, *carry, values.alias("_values"))
-
-
-def keyword_groups(articles: DataFrame, order: Sequence[str] | None = None,
-                   extra_keys: Sequence[str] = (), last: Sequence[str] | None = None) -> DataFrame:
+def keyword_groups(articles: DataFrame) -> DataFrame:
     """One row per article group with its concatenated keyword values
     (``_values``, null values included).  Rows without keywords are dropped."""
-    df = with_head_main(articles)
-    needed = list(dict.fromkeys([*(order or ()), *(last or ())]))
-    rows = df.where(has_keywords(F.col("keywords"))).select(
-        *GROUP_KEYS, *extra_keys, *needed, _values(F.col("keywords")).alias("_values"))
-    return _merged(rows, [*GROUP_KEYS, *extra_keys], order, last)
+    rows = with_head_main(articles).where(has_keywords(F.col("keywords"))).select(
+        *GROUP_KEYS, _values(F.col("keywords")).alias("_values"))
+    return rows.groupBy(*GROUP_KEYS).agg(F.flatten(F.collect_list("_values")).alias("_values"))
 
 
-def scored_groups(articles: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS,
-                  order: Sequence[str] | None = None, extra_keys: Sequence[str] = (),
-                  last: Sequence[str] | None = None) -> DataFrame:
-    """Article groups with ``_values``, ``hits`` and ``n`` (entries, nulls included)."""
-    targets = check_targets(targets)
-    groups = with_token_columns(keyword_groups(articles, order, extra_keys, last))
-    carry = ["_last"] if last else []
-    return groups.select(*GROUP_KEYS, *extra_keys, *carry, "_values",
-                         static_hits(targets).alias("hits"),
-                         F.size("_values").cast("bigint").alias("n"))
-
-
-def _result(df: DataFrame, n_targets: int, threshold: float | None, timestamp: Column | None = None,
-            carry: Sequence[str] = ()) -> DataFrame:
-    rel = rounded_relevance(F.col("hits"), F.col("n"), n_targets)
-    out = project_once(
-        df, *[F.col(k) for k in GROUP_KEYS],
-        (timestamp if timestamp is not None else event_time(F.col("pub_date"))).alias("timestamp"),
-        F.filter("_values", lambda v: v.isNotNull()).alias("keywords"),
-        rel.alias("relativity"), *[F.col(c) for c in carry])
-    if threshold is not None:
-        out = out.where(F.col("relativity") >= F.lit(float(threshold)))
-    return out
+def scored_rows(articles: DataFrame, hits: Callable[[DataFrame], DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+    """Rows with keywords: their non-null ``keywords``, ``hits`` and ``n`` (entries, nulls included).
+
+    ``hits`` adds the column of that name to rows with the keyword values in ``_values``.
+    """
+    rows = with_head_main(articles).where(has_keywords(F.col("keywords"))).select(
+        *dict.fromkeys((*keep, *GROUP_KEYS)), _values(F.col("keywords")).alias("_values"))
+    return hits(rows).select(*dict.fromkeys((*keep, *GROUP_KEYS)), F.filter("_values", lambda v: v.isNotNull()).alias("keywords"),
+                             "hits", F.size("_values").cast("bigint").alias("n"))
+
+
+def target_hits(targets: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """The hits of a fixed target list, for :func:`scored_rows`."""
+    return lambda rows: with_token_columns(rows).withColumn("hits", static_hits(targets))
+
+
+def merged_versions(rows: DataFrame, order: Sequence[str] = (), extra_keys: Sequence[str] = (),
+                    last: Sequence[str] = ()) -> DataFrame:
+    """Merge :func:`scored_rows` that are equal in the group keys: ``hits`` and ``n`` add up, ``keywords`` follow each other.
+
+    ``order`` names the columns that order the merged lists; without it their
+    order is open.  With ``last``, the greatest struct of those columns is kept
+    as ``_last``.
+    """
+    text = F.struct("abstract", "lead_paragraph", "head_main")
+    rows = rows.withColumn("_version", F.sha2(F.to_json(text), 256)).withColumn("_list", F.xxhash64("keywords"))
+    carry = [F.max(F.struct(*last)).alias("_last")] if last else []
+    groups = rows.groupBy("_id", "pub_date", *extra_keys, "_version").agg(
+        F.first(text).alias("_text"), F.sum("hits").alias("hits"), F.sum("n").alias("n"),
+        F.collect_set(F.struct("_list", "keywords")).alias("_lists"),
+        F.collect_list(F.struct(*order, "_list")).alias("_places"), *carry)
+    written = F.flatten(F.transform(F.array_sort("_places"), lambda place: F.filter(
+        "_lists", lambda own: own["_list"] == place["_list"])[0]["keywords"]))
+    return groups.select(*[F.col("_text")[k].alias(k) if k in ("abstract", "lead_paragraph", "head_main") else F.col(k) for k in GROUP_KEYS],
+                         *extra_keys, written.alias("keywords"), "hits", "n", *(["_last"] if last else []))
+
+
+def rated_versions(versions: DataFrame, n_targets: int, threshold: float | None, carry: Sequence[str] = ()) -> DataFrame:
+    """:func:`merged_versions` as result rows, those at or above the threshold."""
+    out = versions.select(*GROUP_KEYS, event_time(F.col("pub_date")).alias("timestamp"), "keywords",
+                          rounded_relevance(F.col("hits"), F.col("n"), n_targets).alias("relativity"), *carry)
+    return out if threshold is None else threshold_filter(out, threshold)
 
 
 def relevance_groups(articles: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS,
@@ -126,8 +120,8 @@ def relevance_groups(articles: DataFrame, targets: Sequence[str] = DEFAULT_TARGE
     the threshold.  ``order`` names columns that order merged keyword lists;
     ``last`` keeps each group's greatest such struct as ``_last``."""
     targets = check_targets(targets)
-    carry = ["_last"] if last else []
-    return _result(scored_groups(articles, targets, order, last=last), len(targets), threshold, carry=carry)
+    rows = scored_rows(articles, target_hits(targets), keep=(*(order or ()), *(last or ())))
+    return rated_versions(merged_versions(rows, order or (), last=last or ()), len(targets), threshold, ["_last"] if last else [])
 
 
 def relevance_rows(articles: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS,
@@ -205,9 +199,8 @@ def keyword_scores(articles: DataFrame, targets: Sequence[str] = DEFAULT_TARGETS
 def keyword_collect(articles: DataFrame) -> DataFrame:
     """Per article group: the non-null keyword values (repeats kept) and the
     number of entries including null values."""
-    groups = keyword_groups(articles)
-    return groups.select(*GROUP_KEYS, F.filter("_values", lambda v: v.isNotNull()).alias("keywords"),
-                         F.size("_values").cast("bigint").alias("n_entries"))
+    rows = scored_rows(articles, lambda df: df.withColumn("hits", F.lit(0)))
+    return merged_versions(rows).select(*GROUP_KEYS, "keywords", F.col("n").alias("n_entries"))
 
 
 def summed_scores(articles: DataFrame, targets: Sequence[str]) -> DataFrame:
@@ -254,25 +247,33 @@ def target_term_groups(articles: DataFrame, targets: Sequence[str] = DEFAULT_TAR
     return counts.select(stack.alias("_r")).select("_r.term", "_r.groups")
 
 
-def narrow_to_lists(groups_with_tokens: DataFrame, lists: DataFrame) -> DataFrame:
-    """Keep only the tokens that are a term of some list: one row holding
-    the lists' vocabulary joins every article, whose body and keyword
-    token sets are cut down to it, so scoring against many lists scans a
-    few tokens instead of the whole text."""
-    vocab = lists.agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("_vocab"))
-    joined = groups_with_tokens.crossJoin(vocab)
-    body = F.array_intersect("_body_tokens", "_vocab")
-    kw = F.transform("_kw_tokens", lambda k: F.array_intersect(k, F.col("_vocab")))
-    return joined.withColumn("_body_tokens", body).withColumn("_kw_tokens", kw).drop("_vocab")
+def with_likely_lists(rows_with_tokens: DataFrame, lists: DataFrame, zero_scores: bool = True) -> DataFrame:
+    """Join each row with the target lists that it may reach, by ``list_id``.
+
+    An index from term to lists, one small value for the whole query, tells
+    which lists have a word in common with a row.  With ``zero_scores`` every
+    row also meets the lists whose threshold is 0 or less, since it reaches them
+    without any word.  The rows' token sets are cut down to the terms of the lists.
+    """
+    holders = lists.select("list_id", F.explode("terms").alias("term")).groupBy("term").agg(F.collect_list("list_id").alias("ids"))
+    index = holders.agg(F.map_from_entries(F.collect_list(F.struct("term", "ids")))).scalar()
+    # The empty word has a rule of its own and can be found in any text.
+    always = F.array_contains("terms", "") | (F.col("threshold") <= 0 if zero_scores else F.lit(False))
+    rows = rows_with_tokens.withColumns({"_index": index, "_always": lists.where(always).agg(F.collect_list("list_id")).scalar()})
+    rows = rows.withColumn("_terms", F.map_keys("_index")).withColumns({
+        "_body_tokens": F.array_intersect("_body_tokens", "_terms"),
+        "_kw_tokens": F.transform("_kw_tokens", lambda k: F.array_intersect(k, F.col("_terms")))})
+    found = F.array_union("_body_tokens", F.flatten(F.filter("_kw_tokens", lambda k: k.isNotNull())))
+    likely = F.array_union("_always", F.flatten(F.transform(found, lambda term: F.col("_index")[term])))
+    return rows.withColumn("list_id", F.explode(likely)).drop("_index", "_always", "_terms").join(lists, "list_id")
 
 
 def relevance_for_lists(groups_with_tokens: DataFrame, lists: DataFrame, keep: Sequence[str],
                         empty_rule: bool = True) -> DataFrame:
-    """Score prepared article groups against every list in ``lists``
+    """Score prepared article rows or groups against every list in ``lists``
     (``list_id, terms, n_terms, threshold``), keeping pairs at or above the
     list's threshold."""
-    narrowed = narrow_to_lists(groups_with_tokens, lists)
-    joined = narrowed.join(lists, how="cross")
+    joined = with_likely_lists(groups_with_tokens, lists)
     hits = list_hits(F.col("terms"), empty_rule=empty_rule)
     rel = rounded_relevance(hits, F.size("_values"), F.col("n_terms"))
     out = project_once(joined, F.col("list_id"), *[F.col(k) for k in keep], rel.alias("relativity"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.articles import event_time, head_main, utc_date
-from ..functions.scoring import DEFAULT_TARGETS, DEFAULT_THRESHOLD, check_targets, rounded_relevance
+from ..functions.scoring import DEFAULT_TARGETS, DEFAULT_THRESHOLD, check_targets, with_pattern_hits
 from ..functions.text import ENGLISH_STOP_WORDS, remove_stopwords, tokenize_pattern, tokenize_whitespace
 from ..operators import relevance as rel
 from ..operators.columns import project_once
@@ -288,21 +288,10 @@ def regex_topic_relevance(spark: SparkSession, tables_dir: str, pattern: str = r
                           targets: Sequence[str] = DEFAULT_TARGETS,
                           threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The flagship score with the opt-in pattern tokenizer, so punctuation
-    no longer hides target words (each entry's joined text split whole)."""
+    no longer hides target words."""
     targets = check_targets(targets)
-    groups = rel.keyword_groups(_archive(spark, tables_dir))
-    matchable = [t for t in targets if t is not None and t != "" and t.lower() not in ENGLISH_STOP_WORDS]
-    toks = F.transform("_values", lambda v: F.array_distinct(tokenize_pattern(
-        F.concat_ws(" ", F.col("abstract"), F.col("lead_paragraph"), F.col("head_main"), v), pattern)))
-    tlist = F.array(*[F.lit(t) for t in targets]).cast("array<string>")
-    match = F.array(*[F.lit(t) for t in matchable]).cast("array<string>")
-    hits = F.aggregate(toks, F.lit(0).cast("bigint"), lambda acc, ts: acc + F.size(
-        F.filter(tlist, lambda t: F.array_contains(match, t) & F.array_contains(ts, t))).cast("bigint"))
-    scored = groups.select(*rel.GROUP_KEYS, "_values", hits.alias("hits"), F.size("_values").alias("n"))
-    out = project_once(scored, *[F.col(k) for k in rel.GROUP_KEYS], event_time(F.col("pub_date")).alias("timestamp"),
-                       F.filter("_values", lambda v: v.isNotNull()).alias("keywords"),
-                       rounded_relevance(F.col("hits"), F.col("n"), len(targets)).alias("relativity"))
-    return out.where(F.col("relativity") >= F.lit(float(threshold)))
+    rows = rel.scored_rows(_archive(spark, tables_dir), lambda df: with_pattern_hits(df, targets, pattern))
+    return rel.rated_versions(rel.merged_versions(rows), len(targets), threshold)
 
 
 def regex_topic_relevance_words(spark: SparkSession, tables_dir: str) -> DataFrame:

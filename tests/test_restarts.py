@@ -26,13 +26,18 @@ def test_streams_read_every_file_of_a_table(spark, sf0001, folder_tables):
 
 @pytest.mark.parametrize("text, kind", [
     ("{'_id': 'x'}", "not_json"), ('{"_id": "a"} x', "not_json"), ('{"_id": "a"}{"_id": "b"}', "not_json"),
-    ('{"_id": "a"}, {"_id": "b"}', "not_json"), ("[1]", "not_object"), (' {"_id": "a"}\n', None)])
+    ('{"_id": "a"}, {"_id": "b"}', "not_json"), ('{"_id": "a", "x": NaN}', "not_json"), ("[1]", "not_object"), (' {"_id": "a"}\n', None)])
 def test_only_one_whole_json_object_is_an_article(spark, text, kind):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(json_value_kind(F.col("t"))).first()[0] == kind
     assert with_article(df, "t", fields=("_id",)).first()["_id"] == (None if kind else "a")
 
 
+def test_a_number_in_a_text_field_is_read_as_its_text(spark):
+    df = spark.createDataFrame([('{"_id": "a", "abstract": 3, "keywords": 4}',)], "t string")
+    assert tuple(with_article(df, "t", fields=("_id", "abstract", "keywords")).first()) == ("a", "3", None)
+
+
 def test_an_empty_batch_replaces_the_rows_it_had(spark, tmp_path):
     rows = spark.createDataFrame([("a", 0.5)], "_id string, relativity double")
     write_batch(rows, 7, str(tmp_path / "store"))

@@ -170,3 +170,46 @@ def test_pattern_scoring_with_whitespace_equals_flagship(spark):
         b = relevance_jobs.topic_relevance(spark, tables)
         cols = ["_id", "abstract", "lead_paragraph", "head_main", "pub_date", "timestamp", "relativity"]
         assert spark_rows(a, cols) == spark_rows(b, cols)
+
+
+def test_patterns_that_split_at_every_space():
+    from newsgauge.functions.scoring import splits_at_spaces
+    assert all(map(splits_at_spaces, [r"\s+", r"\s", r"\W+", " ", " +", r"[\s,]+", "[^a-z]+"]))
+    assert not any(map(splits_at_spaces, [r"\d+", ",", r"\s*,\s*", r"\s{2}", "  ", r" (?=x)", "", "[a-z&&[^b]]+", r"\S+"]))
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows=st.lists(st.tuples(_opt, _opt, _opt, st.lists(_opt, min_size=1, max_size=3)), min_size=1, max_size=4),
+       pattern=st.sampled_from([r"\s+", r"\W+", r"\s*,\s*|\W", "a"]))
+def test_pattern_hits_equal_whole_text_scoring(spark, rows, pattern):
+    import re
+
+    from newsgauge.functions.scoring import with_pattern_hits
+    targets = ["war", "a", "nato", "the", "", "war"]
+    df = spark.createDataFrame([article(str(i), *r) for i, r in enumerate(rows)], SCHEMA)
+    got = {r["_id"]: r["hits"] for r in rel.scored_rows(df, lambda d: with_pattern_hits(d, targets, pattern)).collect()}
+    whole = lambda parts: set(re.split(pattern, " ".join(p for p in parts if p is not None).lower(), flags=re.ASCII)) - {""}
+    assert got == {str(i): sum(t in whole((a, lead, head, k)) for k in kws for t in targets if t not in ("the", "a"))
+                   for i, (a, lead, head, kws) in enumerate(rows)}
+
+
+def test_a_version_delivered_many_times_stays_small(spark, tmp_path):
+    from newsgauge.streaming.relevance import watermarked_relevance
+    from newsgauge.streaming.sinks import run_to_end, to_files
+    # A made-up article with 60 keywords, delivered 20,000 times, and once with another list in between.
+    body = lambda words: '{"_id": "hot", "abstract": "war", "pub_date": "2022-03-01T10:00:00Z", "keywords": [%s]}' % ", ".join(
+        '{"value": "%s"}' % w for w in words)
+    words = [f"a keyword of some length {i}" for i in range(60)]
+    value = F.when(F.col("id") == 7000, body(["other"])).otherwise(body(words))
+    log = spark.range(20_000).select(F.lit(0).alias("partition"), F.col("id").alias("offset"), F.encode(value, "UTF-8").alias("value"))
+    log.write.parquet(str(tmp_path / "log"))
+    stream = watermarked_relevance(spark.readStream.schema(log.schema).parquet(str(tmp_path / "log")))
+    query = run_to_end(to_files(stream, str(tmp_path / "out"), str(tmp_path / "ck")))
+    state = max(p["stateOperators"][0]["memoryUsedBytes"] for p in query.recentProgress if p["stateOperators"])
+    assert 0 < state < 4_000_000  # the keyword lists alone take 30 MB and more
+    articles = log.select(F.lit("hot").alias("_id"), F.lit(None).cast("string").alias("abstract"), F.lit("war").alias("lead_paragraph"),
+                          F.lit(None).cast("string").alias("head_main"), F.lit(None).cast("timestamp").alias("pub_date"), "offset",
+                          F.transform(F.when(F.col("offset") == 7000, F.array(F.lit("other"))).otherwise(F.array(*map(F.lit, words))),
+                                      lambda w: F.struct(w.alias("value"))).alias("keywords"))
+    [row] = rel.relevance_groups(articles, order=("offset",)).collect()
+    assert row["keywords"] == words * 7000 + ["other"] + words * 12999 and row["relativity"] == 0.2
