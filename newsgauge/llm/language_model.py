@@ -34,9 +34,17 @@ TOKENS_PER_RANGE = 1 << 21
 #: The lower ends of the steps of the frequency scale.
 STEPS = np.unique(np.ceil(1.5 ** np.arange(100)).astype(np.int64))
 END = np.uint64(0x2545F4914F6CDD1D)
+_BLOCK_BYTES = 4 << 20
 _SALTS = mix(np.arange(1, len(STEPS) + 1, dtype=np.uint64))
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of the batches, of which only one at a time becomes Python objects."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield from batch.slice(i, 1).to_pylist()
+
+
 def _bigrams(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Hashes of pairs of tokens; only the upper 48 bits are used, to send fewer bytes."""
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + word) & np.uint64(0xFFFFFFFFFFFF0000)
@@ -113,7 +121,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
     """Documents in blocks: their distinct tokens with training counts, and each text as places in those."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", _BLOCK_BYTES):
             ids = batch["doc_id"].to_pylist()
             held = np.array([zlib.crc32(b"" if i is None else str(i).encode()) % HELD_OUT_PARTS == 0 for i in ids], bool)
             hashes, bounds = word_hashes(batch["text"], lower=True)
@@ -144,18 +152,20 @@ def _count(blocks: DataFrame, n_ranges: int) -> DataFrame:
     """Corpus counts: for each block and range the exact ones of its words and the filter's steps of
     its words and pairs, all in order, and for each range its sums."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, counts = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["counts"], "<u4")
-                sizes = np.array(row["sizes"], np.int64)
-                training = np.repeat(~np.array(row["held_out"], bool), sizes)
-                pairs, many = _sums(_pairs(words, _from_planes(row["tokens"], 4, "<u4"), sizes), training.astype(np.uint32))
-                cuts = [np.searchsorted(_ranges(x, n_ranges), np.arange(n_ranges + 1)) for x in (words, pairs)]
-                columns = [[_planes(x[cut[k]:cut[k + 1]], width) for k in range(n_ranges)]
-                           for x, width, cut in ((words, 8, cuts[0]), (counts, 4, cuts[0]), (pairs, 6, cuts[1]), (many.astype("<u4"), 4, cuts[1]))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(n_ranges), pa.int32()), pa.array([row["block"]] * n_ranges), *(pa.array(c, pa.binary()) for c in columns)],
-                    ["range", "block", "words", "counts", "pairs", "pair_counts"])
+        for row in _rows(batches):
+            words, counts = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["counts"], "<u4")
+            sizes = np.array(row["sizes"], np.int64)
+            training = np.repeat(~np.array(row["held_out"], bool), sizes)
+            pairs, many = _sums(_pairs(words, _from_planes(row["tokens"], 4, "<u4"), sizes), training.astype(np.uint32))
+            of_word, of_pair = _ranges(words, n_ranges), _ranges(pairs, n_ranges)
+            # Only ranges that the block has something for, so the rows sent never outnumber its n-grams.
+            filled = np.union1d(of_word, of_pair)
+            cuts = [(np.searchsorted(of, filled), np.searchsorted(of, filled, "right")) for of in (of_word, of_pair)]
+            columns = [[_planes(x[i:j], width) for i, j in zip(*cut, strict=True)]
+                       for x, width, cut in ((words, 8, cuts[0]), (counts, 4, cuts[0]), (pairs, 6, cuts[1]), (many.astype("<u4"), 4, cuts[1]))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(filled, pa.int32()), pa.array(np.full(len(filled), row["block"])), *(pa.array(c, pa.binary()) for c in columns)],
+                ["range", "block", "words", "counts", "pairs", "pair_counts"])
 
     def merge(table: pa.Table) -> pa.Table:
         def column(name: str, kind: str, width: int) -> list[np.ndarray]:
@@ -206,25 +216,24 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low, high = np.append(0, STEPS), np.append(STEPS, STEPS[-1]) - 1
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, tokens = np.frombuffer(row["words"], np.uint64), _from_planes(row["tokens"], 4, "<u4")
-                counts = np.concatenate([_from_planes(r["counts"], 8, "<i8") for r in row["replies"]])
-                steps, pair_steps = (np.concatenate([np.frombuffer(r[k], np.uint8) for r in row["replies"]]) for k in ("word_steps", "pair_steps"))
-                sizes = np.array(row["sizes"], np.int64)
-                starts = np.cumsum(sizes) - sizes
-                single = ((low[steps] + 0.1) / room)[tokens]
-                pairs = np.unique(_pairs(words, tokens, sizes), return_inverse=True)[1]
-                seen = high[steps][tokens]
-                before = np.append(0, seen[:-1])
-                before[starts] = high[steps[np.searchsorted(words, END)]]
-                both = np.where(before > 0, weight * np.minimum(1, low[pair_steps][pairs] / np.maximum(before, 1)) + (1 - weight) * single, single)
-                sums = [np.add.reduceat(x, starts) for x in (
-                    (counts > 0)[tokens].astype(np.int64), np.log10((counts + 0.1) / room)[tokens], np.log10(both))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["doc_ids"], pa.int64()), pa.array(row["held_out"]), pa.array(sizes), pa.array(sums[0]),
-                     pa.array(np.full(len(sizes), n, np.int64)), pa.array(sums[1]), pa.array(sums[2])],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for row in _rows(batches):
+            words, tokens = np.frombuffer(row["words"], np.uint64), _from_planes(row["tokens"], 4, "<u4")
+            counts = np.concatenate([_from_planes(r["counts"], 8, "<i8") for r in row["replies"]])
+            steps, pair_steps = (np.concatenate([np.frombuffer(r[k], np.uint8) for r in row["replies"]]) for k in ("word_steps", "pair_steps"))
+            sizes = np.array(row["sizes"], np.int64)
+            starts = np.cumsum(sizes) - sizes
+            single = ((low[steps] + 0.1) / room)[tokens]
+            pairs = np.unique(_pairs(words, tokens, sizes), return_inverse=True)[1]
+            seen = high[steps][tokens]
+            before = np.append(0, seen[:-1])
+            before[starts] = high[steps[np.searchsorted(words, END)]]
+            both = np.where(before > 0, weight * np.minimum(1, low[pair_steps][pairs] / np.maximum(before, 1)) + (1 - weight) * single, single)
+            sums = [np.add.reduceat(x, starts) for x in (
+                (counts > 0)[tokens].astype(np.int64), np.log10((counts + 0.1) / room)[tokens], np.log10(both))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["doc_ids"], pa.int64()), pa.array(row["held_out"]), pa.array(sizes), pa.array(sums[0]),
+                 pa.array(np.full(len(sizes), n, np.int64)), pa.array(sums[1]), pa.array(sums[2])],
+                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     replies = counted.where("block IS NOT NULL").groupBy("block").agg(
         F.sort_array(F.collect_list(F.struct("range", "counts", "word_steps", "pair_steps"))).alias("replies"))

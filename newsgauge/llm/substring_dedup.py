@@ -129,9 +129,12 @@ def _first_seen(docs: DataFrame, window: int) -> DataFrame:
             values = found[sent], ids[text[sent]], passage[sent].astype("<u4")
             columns = [[v[cuts[k]:cuts[k + 1]].tobytes() for k in range(n_ranges)] for v in values]
             own = [links.astype("<i8").tobytes(), *[None] * (n_ranges - 1)]
-            yield pa.RecordBatch.from_arrays(
+            filled = cuts[1:] > cuts[:-1]
+            filled[0] |= len(links) > 0
+            rows = pa.RecordBatch.from_arrays(
                 [pa.array(range(n_ranges), pa.int32()), *(pa.array(c, pa.binary()) for c in (*columns, own))],
                 ["range", "windows", "ids", "passages", "links"])
+            yield rows.filter(pa.array(filled))
 
     def merge(table: pa.Table) -> pa.Table:
         windows, ids, passages = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
