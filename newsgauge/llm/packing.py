@@ -15,13 +15,13 @@ import zlib
 from collections import defaultdict, deque
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsgauge.llm.tokens import ID_BYTES, word_ids
+from newsgauge.llm.tokens import ID_BYTES, text_ids
+from newsgauge.llm.words import chunks
 from newsgauge.session import materialize
 
 PIECE_SCHEMA = ("doc_id long, piece int, start long, length long, ids_crc32 long, "
@@ -104,16 +104,16 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_i
     little-endian ids, ``sequence_id`` and ``offset``, without gaps in a
     sequence.  No documents give no rows.
     """
-    end = np.array([end_id], "<u4").tobytes()
     step = capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = word_ids(vocabulary).text, TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
-        for batch in batches:
+        for batch in chunks(batches, "text"):
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = encode(text.as_py()) + end
+            found, bounds = text_ids(batch["text"], vocabulary, end_id)
+            for doc_id, first, last in zip(batch["doc_id"].to_pylist(), bounds[:-1], bounds[1:], strict=True):
+                ids = found[first:last].tobytes()
                 for piece, at in enumerate(range(0, len(ids), step)):
                     own = ids[at:at + step]
                     length = len(own) // ID_BYTES

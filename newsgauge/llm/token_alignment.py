@@ -32,6 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsgauge.llm.tokens import ranges
 from newsgauge.llm.words import chunks
 from newsgauge.session import materialize
 
@@ -42,7 +43,7 @@ _WHITE = r"\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\
 # A space at either end of a text or beside other white space does not part words.
 _LOOSE_SPACE = f"^ | $|[{_WHITE}] | [{_WHITE}]"
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-_BLOCK_BYTES = 12 << 20
+_BLOCK_BYTES = 8 << 20
 _LARGE_GROUP = 4096
 _MARK = "▁"  # stands for a space in word pieces
 
@@ -134,12 +135,6 @@ def common_ends(a: Tokens, b: Tokens) -> tuple[np.ndarray, np.ndarray]:
     return (found, place[found]) if short is a else (place[found], found)
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers ``start`` to ``start + size - 1`` of every pair, one after the other."""
-    before = np.cumsum(sizes) - sizes
-    return np.arange(sizes.sum()) + np.repeat(starts - before, sizes)
-
-
 class AlignedWords:
     """The groups and links of distinct words.
 

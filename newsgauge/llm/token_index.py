@@ -10,7 +10,7 @@ less, and a reader can look up, count or locate a token in the planes alone.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsgauge.llm.tokens import ID_BYTES, word_ids
+from newsgauge.llm.tokens import ID_BYTES, text_ids
+from newsgauge.llm.words import chunks
 from newsgauge.session import materialize
 
+#: Bytes of a bit-plane between two of its counts of ones.
+BLOCK_BYTES = 64
 SHARD_SCHEMA = ("writer int, before long, n_tokens long, doc_ids binary, doc_sizes binary, "
                 "zeros array<long>, planes array<binary>")
 
@@ -35,12 +38,11 @@ class WaveletMatrix:
 
     def __init__(self, length: int, zeros: list[int], planes: list[bytes]):
         self.length, self.zeros, self.planes = length, zeros, planes
-        self._bits: dict[int, np.ndarray] = {}
-        self._ones: dict[int, np.ndarray] = {}
+        self._ranks: dict[int, np.ndarray] = {}
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        zeros, planes, order = [], [], ids
+        zeros, planes, order = [], [], ids.astype(np.min_scalar_type(int(ids.max(initial=0))))
         for level in reversed(range(max(1, int(ids.max()).bit_length()) if len(ids) else 1)):
             bit = (order >> level & 1).astype(bool)
             planes.append(np.packbits(bit).tobytes())
@@ -48,22 +50,39 @@ class WaveletMatrix:
             zeros.append(int(len(bit) - np.count_nonzero(bit)))
         return cls(len(ids), zeros, planes)
 
-    def _plane(self, k: int) -> np.ndarray:
-        if k not in self._bits:
-            self._bits[k] = np.unpackbits(np.frombuffer(self.planes[k], np.uint8), count=self.length).astype(bool)
-        return self._bits[k]
+    def _bits(self, k: int, first: int = 0, last: int | None = None) -> np.ndarray:
+        """The bits of plane k in its bytes ``first`` to ``last``."""
+        packed = np.frombuffer(self.planes[k], np.uint8)[first:last]
+        return np.unpackbits(packed, count=min(8 * len(packed), self.length - 8 * first)).astype(bool)
+
+    def _block_ranks(self, k: int) -> np.ndarray:
+        """Ones in plane k before each of its blocks, counted without unpacking the plane."""
+        if k not in self._ranks:
+            ones = np.bitwise_count(np.frombuffer(self.planes[k], np.uint8))
+            self._ranks[k] = np.append(0, np.cumsum(np.add.reduceat(ones, np.arange(0, len(ones), BLOCK_BYTES), dtype=np.int64)))
+        return self._ranks[k]
 
     def _rank1(self, k: int, end: int) -> int:
-        """Ones before position ``end`` of plane k."""
-        if k not in self._ones:
-            self._ones[k] = np.concatenate(([0], np.cumsum(self._plane(k))))
-        return int(self._ones[k][end])
+        """Ones before position ``end`` of plane k; only the block that holds it is read."""
+        block = end // (8 * BLOCK_BYTES)
+        first = block * BLOCK_BYTES
+        inside = self._bits(k, first, first + BLOCK_BYTES)[:end - 8 * first] if end > 8 * first else ()
+        return int(self._block_ranks(k)[block]) + int(np.count_nonzero(inside))
+
+    def _select(self, k: int, bit: bool, n: int) -> int:
+        """The position of the n-th such bit of plane k, counted from 0."""
+        before = self._block_ranks(k)
+        if not bit:
+            before = np.minimum(np.arange(len(before)) * 8 * BLOCK_BYTES, self.length) - before
+        block = int(np.searchsorted(before, n, "right")) - 1
+        bits = self._bits(k, block * BLOCK_BYTES, (block + 1) * BLOCK_BYTES)
+        return 8 * BLOCK_BYTES * block + int(np.flatnonzero(bits == bit)[n - before[block]])
 
     def ids(self) -> np.ndarray:
         """The whole sequence."""
         ids = np.zeros(self.length, np.uint32)
         for k in reversed(range(len(self.planes))):
-            bit, below = self._plane(k), ids
+            bit, below = self._bits(k), ids
             ids = np.empty_like(below)
             ids[~bit] = below[:self.zeros[k]]
             ids[bit] = below[self.zeros[k]:] | np.uint32(1 << (len(self.planes) - 1 - k))
@@ -73,7 +92,7 @@ class WaveletMatrix:
         """The id at one position."""
         value = 0
         for k, zeros in enumerate(self.zeros):
-            one, ones = bool(self._plane(k)[at]), self._rank1(k, at)
+            one, ones = bool(self._bits(k, at // 8, at // 8 + 1)[at % 8]), self._rank1(k, at)
             value = value << 1 | one
             at = zeros + ones if one else at - ones
         return value
@@ -104,40 +123,43 @@ class WaveletMatrix:
         at = first + k
         for level in reversed(range(len(self.planes))):
             one = token >> (len(self.planes) - 1 - level) & 1
-            at = int(np.flatnonzero(self._plane(level) == bool(one))[at - one * self.zeros[level]])
+            at = self._select(level, bool(one), at - one * self.zeros[level])
         return at
 
 
-def write_token_index(docs: DataFrame, vocabulary: str, end_id: int = 1, shard_tokens: int = 1 << 20) -> DataFrame:
+def write_token_index(docs: DataFrame, vocabulary: str, end_id: int = 1, shard_tokens: int = 1 << 20,
+                      folder: str | None = None) -> DataFrame:
     """Write every document's ids, each closed by ``end_id``, and return the shards.
 
+    The index stays in ``folder``, which must not exist yet; any later
+    application can read it as Parquet, restore a row with :func:`matrix_of` and
+    count or find tokens.  Without a folder it lasts as long as the application.
+
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null
     text has the end id alone; rows with a null id are left out, and rows that
     share an id each keep their ids.  A document is never split over shards.
     ``before`` counts the ids ahead of the shard in its writer's part;
     ``writer`` numbers the parts in ``doc_id`` order.
     """
-    end = np.array([end_id], "<u4").tobytes()
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, writer, before = word_ids(vocabulary).text, TaskContext.get().partitionId(), 0
+        writer, before = TaskContext.get().partitionId(), 0
         doc_ids: list[int] = []
-        texts: list[bytes] = []
+        texts: list[np.ndarray] = []
 
         def shard() -> pa.RecordBatch:
-            matrix = WaveletMatrix.build(np.frombuffer(b"".join(texts), "<u4"))
+            matrix = WaveletMatrix.build(np.concatenate(texts))
             row = {"writer": writer, "before": before, "n_tokens": matrix.length,
-                   "doc_ids": np.array(doc_ids, "<i8").tobytes(),
-                   "doc_sizes": np.array([len(t) // ID_BYTES for t in texts], "<i8").tobytes(),
+                   "doc_ids": np.array(doc_ids, "<i8").tobytes(), "doc_sizes": np.array([len(t) for t in texts], "<i8").tobytes(),
                    "zeros": matrix.zeros, "planes": matrix.planes}
             return pa.RecordBatch.from_pylist([row], schema=_SHARDS)
 
         held = 0
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+        for batch in chunks(batches, "text"):
+            ids, bounds = text_ids(batch["text"], vocabulary, end_id)
+            for doc_id, first, last in zip(batch["doc_id"].to_pylist(), bounds[:-1], bounds[1:], strict=True):
                 doc_ids.append(doc_id)
-                texts.append(encode(text.as_py()) + end)
-                held += len(texts[-1]) // ID_BYTES
+                texts.append(ids[first:last])
+                held += last - first
                 if held >= shard_tokens:
                     yield shard()
                     before, held = before + held, 0
@@ -148,7 +170,16 @@ def write_token_index(docs: DataFrame, vocabulary: str, end_id: int = 1, shard_t
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return materialize(ordered.mapInArrow(write, SHARD_SCHEMA), "token_index")
+    shards = ordered.mapInArrow(write, SHARD_SCHEMA)
+    if folder is None:
+        return materialize(shards, "token_index")
+    shards.write.parquet(folder)
+    return docs.sparkSession.read.schema(shards.schema).parquet(folder)
+
+
+def matrix_of(shard: Mapping) -> WaveletMatrix:
+    """The wavelet matrix of one row of the index."""
+    return WaveletMatrix(shard["n_tokens"], shard["zeros"], shard["planes"])
 
 
 _SHARDS = pa.schema([("writer", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()),
@@ -166,7 +197,7 @@ def read_token_index(shards: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids = WaveletMatrix(row["n_tokens"], row["zeros"], row["planes"]).ids().astype("<u4").tobytes()
+                ids = matrix_of(row).ids().astype("<u4").tobytes()
                 sizes = np.frombuffer(row["doc_sizes"], "<i8")
                 starts = np.cumsum(sizes) - sizes
                 crc = [zlib.crc32(ids[a * ID_BYTES:(a + n) * ID_BYTES]) for a, n in zip(starts, sizes, strict=True)]

@@ -11,14 +11,17 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 ID_BYTES = 4
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _KEPT_WORDS = 400_000
 # Latin letters and then punctuation: both parts are tokenized on their own, whatever the case.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|%&*$#()]*)")
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?|%&*$#()]*)").fullmatch
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -34,36 +37,55 @@ class WordIds(dict):
 
         super().__init__({"": b""})
         self._tokenizer = Tokenizer.from_file(path)
-        self._byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._letters = functools.lru_cache(maxsize=_KEPT_WORDS)(self._merge)
-        self._marks = functools.lru_cache(maxsize=_KEPT_WORDS)(self._encode)
-
-    def _encode(self, part: str) -> bytes:
-        return np.array(self._tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _merge(self, letters: str) -> bytes:
-        """The ids of lower-case letters, which need no splitting, straight from the merges."""
-        [(symbols, _)] = self._byte_level.pre_tokenize_str(letters)
-        return np.array([token.id for token in self._tokenizer.model.tokenize(symbols)], "<u4").tobytes()
+        self._merge = self._tokenizer.model.tokenize
+        byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # How the merges spell letters beyond ASCII: one symbol per byte.
+        self._spelled = {ord(c): byte_level.pre_tokenize_str(c)[0][0] for c in "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"}
 
     def __missing__(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if plain:
-            ids = self._letters(plain[1].lower()) + (self._marks(plain[2]) if plain[2] else b"")
+        plain = _PLAIN_WORD(word)
+        if plain is None:
+            ids = array("I", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         else:
-            ids = self._encode(word)
+            letters, marks = plain.groups()
+            lower = letters.lower()
+            if lower == word:
+                # Lower-case letters need no splitting and go straight to the merges.
+                ids = array("I", [token.id for token in self._merge(word if word.isascii() else word.translate(self._spelled))]).tobytes()
+            elif letters:
+                ids = self[lower] + self[marks]
+            else:
+                ids = array("I", self._tokenizer.encode(marks, add_special_tokens=False).ids).tobytes()
         if len(self) >= _KEPT_WORDS:
             self.clear()
             self[""] = b""
         self[word] = ids
         return ids
 
-    def text(self, text: str | None) -> bytes:
-        """The ids of a whole text; none for a null or blank one."""
-        return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
-
 
 @functools.cache
 def word_ids(path: str) -> WordIds:
     """This worker's ids for one vocabulary file."""
     return WordIds(path)
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``start`` to ``start + size - 1`` of every pair, one after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.arange(sizes.sum()) + np.repeat(starts - before, sizes)
+
+
+def text_ids(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of whole texts in a row, each closed by ``end_id``, and where each text's begin.
+
+    A null text has the end id alone.  Each distinct word is looked up once.
+    """
+    words = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
+    numbered, known = words.flatten().dictionary_encode(), word_ids(path)
+    found = list(map(known.__getitem__, numbered.dictionary.to_numpy(zero_copy_only=False).tolist()))
+    found.append(np.array([end_id], "<u4").tobytes())
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // ID_BYTES
+    ends = np.cumsum(np.asarray(pc.list_value_length(words), np.int64))
+    order = np.insert(np.asarray(numbered.indices, np.int64), ends, len(found) - 1)
+    ids = np.frombuffer(b"".join(found), "<u4")[ranges((np.cumsum(sizes) - sizes)[order], sizes[order])]
+    return ids, np.concatenate(([0], np.cumsum(sizes[order])[ends + np.arange(len(ends))])).astype(np.int64)
