@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsgauge.llm.words import free_name
 from newsgauge.session import materialize
 
 SHINGLE_WORDS = 5
@@ -71,5 +72,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.75) -> Da
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.75) -> DataFrame:
     """The documents that contain no test item, with all their columns.  Rows without an id stay."""
-    leaks = find_leaks(docs, benchmark, least).select(F.col("doc_id").alias("leak_id"))
-    return docs.join(leaks, docs["doc_id"] == F.col("leak_id"), "left_anti")
+    own = free_name(docs, "leak_id")
+    leaks = find_leaks(docs, benchmark, least).select(F.col("doc_id").alias(own))
+    return docs.join(leaks, docs["doc_id"] == F.col(own), "left_anti")

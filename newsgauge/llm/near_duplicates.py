@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.llm.words import chunks, mix, window_hashes, window_starts, word_hashes
+from newsgauge.llm.words import chunks, free_name, mix, window_hashes, window_starts, word_hashes
 from newsgauge.session import materialize
 
 SHINGLE_WORDS = 5
@@ -41,6 +41,8 @@ BLOCK = 2048
 SKETCH_BITS = 2048
 #: Buckets in which shingles are counted to tell frequent ones from rare ones.
 COUNT_BUCKETS = 1 << 20
+#: Text hashed at once; its shingles take some thirty times as much memory.
+_CHUNK_BYTES = 1 << 20
 _FACTORS = mix(np.arange(1, KEYS * COORDINATES_PER_KEY + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -78,7 +80,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``node`` (a digest of the shingle set) and its posting ``keys``;
     a text without words has neither node nor keys."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", _CHUNK_BYTES):
             found, owners, begins = _shingles(batch["text"])
             n = batch.num_rows
             sizes, nodes, keys = np.zeros(n, np.int64), [None] * n, [None] * n
@@ -100,7 +102,7 @@ def signatures(docs: DataFrame) -> DataFrame:
 def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``node`` and its full set of ``shingles`` for the documents named in ``first_id``."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", _CHUNK_BYTES):
             found, _, begins = _shingles(batch["text"])
             parts = np.split(found, begins[1:]) if len(found) else []
             yield pa.RecordBatch.from_arrays([pa.array(_digests(found, begins), pa.binary()),
@@ -288,5 +290,6 @@ def near_duplicate_groups(docs: DataFrame, least_percent: int = 75) -> DataFrame
 
 def keep_first_copies(docs: DataFrame, least_percent: int = 75) -> DataFrame:
     """One document of each near-duplicate group, with all its columns.  Repeated rows of it become one."""
-    kept = near_duplicate_groups(docs, least_percent).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    own = free_name(docs, "kept_id")
+    kept = near_duplicate_groups(docs, least_percent).where("kept").select(F.col("doc_id").alias(own))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col(own)), "left_semi").dropDuplicates(["doc_id", "text"])

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SEPARATORS = " \t\n\v\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -105,3 +106,11 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 6 <
             last = max(first + 1, int(np.searchsorted(sizes, before + most_bytes, "right")))
             yield batch.slice(first, last - first)
             first, before = last, int(sizes[last - 1])
+
+
+def free_name(table: DataFrame, name: str) -> str:
+    """The name, or a longer one if the table has a column of that name in any case."""
+    taken = {c.lower() for c in table.columns}
+    while name in taken:
+        name += "_"
+    return name
