@@ -2,7 +2,8 @@
 
 Every document gets a few junk scores.  A cutoff on a score is used only where
 labelled documents prove, by an exact binomial test, that it rejects at most a
-stated share of good documents of its stratum (the language).  Cutoffs are
+stated share of good documents of its stratum (the language).  Each score gets
+an equal part of that share, so all cutoffs together stay within it.  Cutoffs are
 tested from the mildest on and the first failure ends a series, so a series
 needs no correction for its length; the error level is divided by the number
 of series (Bonferroni).  Strata with too few labels keep all their documents.
@@ -11,10 +12,12 @@ of series (Bonferroni).  Strata with too few labels keep all their documents.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsgauge.llm.words import free_name
 from newsgauge.session import materialize
 
 SEPARATORS = " \t\n\v\f\r"
@@ -24,6 +27,16 @@ SCORES = ("symbol_share", "shout_share", "repeat_share", "line_repeat_share")
 CUTOFFS = (4.0, 2.0, 1.5, 1.0, 0.8, 0.6, 0.5, 0.4, 0.3, 0.2, 0.15, 0.1, 0.05)
 #: A good document lost weighs as much as this many junk documents caught.
 GOOD_WEIGHT = 10
+#: Texts of more words are compared by whole hashes.
+LONG_TEXT = 1 << 15
+
+
+def _neighbours(ordered: str, same: Callable[[Column, Column], Column], place: Callable[[Column], Column]) -> list[Column]:
+    """The places of the first and of the second of any two neighbours in a sorted array that are the same."""
+    later = F.slice(ordered, 2, F.greatest(F.size(ordered) - 1, F.lit(0)))
+    places = lambda side: F.array_compact(F.zip_with(
+        F.slice(ordered, 1, F.size(later)), later, lambda x, y: F.when(same(x, y), place((x, y)[side]))))
+    return [places(0), places(1)]
 
 
 def document_features(docs: DataFrame) -> DataFrame:
@@ -40,8 +53,6 @@ def document_features(docs: DataFrame) -> DataFrame:
         lines.alias("lines"), F.length(F.translate(text, SEPARATORS, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.length(text) - F.length(F.translate(text, "!", ""))).alias("n_shouts"))
-    # A window of three words becomes one number: its hash above, its place in the low bits.
-    # Sorting the plain numbers makes equal windows neighbours.
     joined = lambda a, b: F.zip_with(a, b, lambda x, y: F.xxhash64(x, y))
     hashed = counted.select(
         "doc_id", "stratum", "word_chars", "n_symbols", "n_shouts", F.size("words").cast("long").alias("n_words"),
@@ -49,14 +60,18 @@ def document_features(docs: DataFrame) -> DataFrame:
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     n = F.greatest(F.col("n_words") - 2, F.lit(0)).cast("int")
     triples = joined(joined(F.slice("hashes", 1, n), F.slice("hashes", 2, n)), F.slice("hashes", 3, n))
+    # A window of three words becomes one number: its hash above, its place in the low bits.  Sorting plain
+    # numbers is fast and makes equal windows neighbours.  Long texts would lose too many bits of the hash.
     room = F.expr("shiftleft(1L, length(bin(n_words)))")
+    is_long, none = F.col("n_words") > LONG_TEXT, F.array()
     sized = hashed.withColumns({"windows": triples, "room": room})
-    placed = sized.withColumn("windows", F.sort_array(F.transform("windows", lambda h, i: h.bitwiseAND(
-        F.lit((1 << 63) - 1).bitwiseAND(-F.col("room"))).bitwiseOR(i.cast("long")))))
-    later = F.slice("windows", 2, F.greatest(F.size("windows") - 1, F.lit(0)))
-    places = lambda side: F.array_compact(F.zip_with(F.slice("windows", 1, F.size(later)), later, lambda x, y: F.when(
-        x.bitwiseXOR(y) < F.col("room"), (x, y)[side].bitwiseAND(F.col("room") - 1))))
-    repeated = placed.withColumn("windows", F.sort_array(F.array_distinct(F.concat(places(0), places(1)))))
+    number = lambda h, i: h.bitwiseAND(F.lit((1 << 63) - 1).bitwiseAND(-F.col("room"))).bitwiseOR(i.cast("long"))
+    placed = sized.withColumns({
+        "windows": F.when(~is_long, F.sort_array(F.transform("windows", number))).otherwise(none),
+        "pairs": F.when(is_long, F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.cast("long").alias("i"))))).otherwise(none)})
+    repeated = placed.withColumn("windows", F.sort_array(F.array_distinct(F.concat(
+        *_neighbours("windows", lambda x, y: x.bitwiseXOR(y) < F.col("room"), lambda x: x.bitwiseAND(F.col("room") - 1)),
+        *_neighbours("pairs", lambda x, y: x["h"] == y["h"], lambda x: x["i"])))))
     start = F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("n"))
     n_repeat = F.coalesce(F.aggregate("windows", start, lambda a, i: F.struct(
         i.alias("last"), (a["n"] + F.least(F.lit(3).cast("long"), i - a["last"])).alias("n")), lambda a: a["n"]), F.lit(0))
@@ -99,8 +114,8 @@ def certified_cutoffs(features: DataFrame, labels: DataFrame, false_share: float
     """The cutoff of each stratum and score: ``stratum``, ``score``, ``cutoff``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 junk; other values are
-    ignored).  With probability 1 - ``error`` at least, no chosen cutoff
-    rejects more than ``false_share`` of the good documents of its stratum.
+    ignored).  With probability 1 - ``error`` at least, the chosen cutoffs
+    together reject at most ``false_share`` of the good documents of every stratum.
     Of the proven cutoffs, the one with the best balance of junk caught and
     good documents lost is chosen, and none where nothing is caught.
     """
@@ -111,9 +126,10 @@ def certified_cutoffs(features: DataFrame, labels: DataFrame, false_share: float
     entries = F.array(*[F.struct(F.lit(s).alias("score"), F.lit(i).alias("step"), F.lit(c).alias("cutoff"),
                                  F.col(f"{s}_{i}_0").alias("caught"), F.col(f"{s}_{i}_1").alias("lost"))
                         for s in SCORES for i, c in enumerate(CUTOFFS)])
-    tests = sums.select("stratum", "good", F.count("*").over(Window.partitionBy()).alias("strata"),
-                        F.explode(entries).alias("t")).select("stratum", "good", "strata", "t.*")
-    proven = binomial_tail(F.col("lost"), F.col("good"), false_share) <= error / (F.col("strata") * len(SCORES))
+    # One row per stratum here, and one per cutoff after the explode.
+    sums = sums.withColumn("strata", F.count("*").over(Window.partitionBy()))
+    tests = sums.select("stratum", "good", "strata", F.explode(entries).alias("t")).select("stratum", "good", "strata", "t.*")
+    proven = binomial_tail(F.col("lost"), F.col("good"), false_share / len(SCORES)) <= error / (F.col("strata") * len(SCORES))
     series = Window.partitionBy("stratum", "score").orderBy("step")
     gain = F.col("caught") - GOOD_WEIGHT * F.col("lost")
     return (tests.withColumn("proven", F.min(proven).over(series)).where(F.col("proven") & (gain > 0))
@@ -137,5 +153,6 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame, false_share: float = 0.
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns.  Rows that share an id stay if one of them passes."""
-    kept = quality_verdicts(docs, labels).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
+    own = free_name(docs, "kept_id")
+    kept = quality_verdicts(docs, labels).where("kept").select(F.col("doc_id").alias(own))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col(own)), "left_semi")
