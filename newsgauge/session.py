@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+ARROW_ROWS_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+ROWS_PER_BATCH = 2000
 SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -76,15 +78,20 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
 
     The shuffle files behind the written rows are released as soon as the
     write ends, and the written folder is removed when the application exits.
+    Python stages get batches of at most ROWS_PER_BATCH rows meanwhile, as rows
+    that hold whole texts add up on both sides of the transfer.
     """
     spark = df.sparkSession
     run_dir = new_run_dir(spark, job)
-    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    before = {name: spark.conf.get(name) for name in (SHUFFLE_CLEANUP_CONF, ARROW_ROWS_CONF)}
     spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    rows = int(before[ARROW_ROWS_CONF])  # 0 and less stand for any number
+    spark.conf.set(ARROW_ROWS_CONF, str(min(rows, ROWS_PER_BATCH) if rows > 0 else ROWS_PER_BATCH))
     try:
         df.write.parquet(f"{run_dir}/data")
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     _remove_on_exit(spark, run_dir)
     return spark.read.schema(df.schema).parquet(f"{run_dir}/data")
 
