@@ -43,7 +43,7 @@ _WHITE = r"\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\
 # A space at either end of a text or beside other white space does not part words.
 _LOOSE_SPACE = f"^ | $|[{_WHITE}] | [{_WHITE}]"
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 3 << 20
 _LARGE_GROUP = 4096
 _MARK = "▁"  # stands for a space in word pieces
 
@@ -243,15 +243,25 @@ def aligned_groups(docs: DataFrame, folder: str | None = None) -> DataFrame:
 _DOCS = pa.list_(pa.struct([("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()),
                             ("n_links", pa.int64()), ("groups_sha256", pa.string()), ("n_words", pa.int64())]))
 _BLOCK = pa.schema([("block", pa.int64()), ("docs", _DOCS), ("words", pa.binary()), ("links", pa.binary()),
-                    ("times", pa.binary()), ("link_bounds", pa.binary()), ("pairs", pa.list_(pa.int64())),
+                    ("times", pa.binary()), ("link_counts", pa.binary()), ("pairs", pa.list_(pa.int64())),
                     ("pair_docs", pa.list_(pa.int64()))])
 BLOCK_SCHEMA = ("block long, docs array<struct<doc_id: long, n_a: long, n_b: long, n_groups: long, n_links: long, "
-                "groups_sha256: string, n_words: long>>, words binary, links binary, times binary, link_bounds binary, "
+                "groups_sha256: string, n_words: long>>, words binary, links binary, times binary, link_counts binary, "
                 "pairs array<long>, pair_docs array<long>")
 REPORT_SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
                  "groups_sha256 string")
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers below 2**32, byte by byte in planes: the upper ones are mostly zero and compress to nothing."""
+    return np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+
+
 def _block_row(block: int, doc_ids: list, distinct: pa.Array, words: np.ndarray, bounds: np.ndarray,
                both: Vocabularies) -> pa.RecordBatch:
     """A block of texts with all but the collection's counts worked out."""
@@ -275,8 +285,7 @@ def _block_row(block: int, doc_ids: list, distinct: pa.Array, words: np.ndarray,
         [pa.array(doc_ids, pa.int64()), *map(pa.array, counts), pa.array(digests, pa.string()), pa.array(sizes.astype(np.int64))],
         fields=list(_DOCS.value_type))
     row = [pa.array([block]), pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs).cast(_DOCS),
-           *(pa.array([values.astype("<i4").tobytes()], pa.binary())
-             for values in (words, links, aligned.link_times, aligned.link_bounds)),
+           *(pa.array([_packed(values)], pa.binary()) for values in (words, links, aligned.link_times, np.diff(aligned.link_bounds))),
            pa.array([pairs], pa.list_(pa.int64())), pa.array([pair_docs], pa.list_(pa.int64()))]
     return pa.RecordBatch.from_arrays(row, schema=_BLOCK)
 
@@ -284,14 +293,15 @@ def _block_row(block: int, doc_ids: list, distinct: pa.Array, words: np.ndarray,
 def _with_totals(block: pa.Table, totals: pa.Table) -> pa.Table:
     """A block's texts with the sums over their links of the collection's counts."""
     [row] = block.to_pylist()
-    words, links, times, bounds = (np.frombuffer(row[name], "<i4").astype(np.int64) for name in ("words", "links", "times", "link_bounds"))
+    words, links, times, counts = (_unpacked(row[name]) for name in ("words", "links", "times", "link_counts"))
+    bounds = np.concatenate(([0], np.cumsum(counts)))
     pairs = np.asarray(totals["pair"])
     order = np.argsort(pairs)
     sums = []
     cuts = np.concatenate(([0], np.cumsum([d["n_words"] for d in row["docs"]]))).astype(np.int64)
     for name in ("best", "n_docs"):
         value = np.asarray(totals[name], np.int64)[order]
-        of_word = _sums(value[links] * times, bounds) if len(links) else np.zeros(len(bounds), np.int64)
+        of_word = _sums(value[links] * times, bounds) if len(links) else np.zeros(len(counts), np.int64)
         sums.append(_sums(of_word[words], cuts))
     columns = {name: [d[name] for d in row["docs"]] for name in ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")}
     best, count_sum = sums
@@ -329,5 +339,5 @@ def alignment_report(docs: DataFrame, folder: str | None = None) -> DataFrame:
     totals = counts.withColumn("token", F.shiftright("pair", 32)).join(most, "token").select(
         "pair", "n_docs", (F.col("n_docs") == F.col("most")).cast("int").alias("best"))
     replies = asked.select(F.col("block").alias("asker"), "pair").join(totals, "pair")
-    held = blocks.select("block", "docs", "words", "links", "times", "link_bounds")
+    held = blocks.select("block", "docs", "words", "links", "times", "link_counts")
     return held.groupBy("block").cogroup(replies.groupBy("asker")).applyInArrow(_with_totals, REPORT_SCHEMA)
