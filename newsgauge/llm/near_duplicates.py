@@ -8,20 +8,23 @@ posting.
 First every member of a posting is paired with the posting's centre, which
 joins most of a large group of copies at one candidate per copy and posting.
 Then the members whose groups still differ are compared with each other, in
-blocks of bounded size that are filtered by sketches of the shingle sets.
+blocks of bounded size.  For each pair the collisions of the two signatures are
+counted, and only pairs with enough of them go on (``least_matches``).
 Members of postings above one block are first posted anew, under their rarest
 shingles: so many of them that two similar sets share one.  What is still
 larger than a block is compared block by block with every other, so that all
 members of a posting meet.
 
-Every candidate is confirmed on the full shingle sets, and the groups are the
-connected components of the confirmed links.  Two documents at the threshold
-miss each other in all keys with a chance below 1 in 10 million.
+Every pair that is left is confirmed on the full shingle sets, and the groups
+are the connected components of the confirmed links.  Two documents at the
+threshold miss each other in all keys with a chance below 1 in 10 million, and
+have too few collisions with one below 1 in a billion.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +41,12 @@ COORDINATES_PER_KEY = 3
 SMALL_POSTING = 8
 #: Members of a posting that one task compares with each other.
 BLOCK = 2048
-SKETCH_BITS = 2048
 #: Buckets in which shingles are counted to tell frequent ones from rare ones.
 COUNT_BUCKETS = 1 << 20
 #: Text hashed at once; its shingles take some thirty times as much memory.
 _CHUNK_BYTES = 1 << 20
-_FACTORS = mix(np.arange(1, KEYS * COORDINATES_PER_KEY + 1, dtype=np.uint64)) | np.uint64(1)
+COORDINATES = KEYS * COORDINATES_PER_KEY
+_FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,27 +79,39 @@ def _digests(found: np.ndarray, begins: np.ndarray) -> list[bytes]:
     return [row.tobytes() for row in np.ascontiguousarray(both)]
 
 
+def least_matches(least_percent: int) -> int:
+    """The collisions that two signatures must have: sets that share ``least_percent`` of their
+    union have fewer with a chance below 1 in a billion."""
+    share, missed = least_percent / 100, 0.0
+    for n in range(COORDINATES):
+        missed += comb(COORDINATES, n) * share**n * (1 - share) ** (COORDINATES - n)
+        if missed > 1e-9:
+            return n
+    return COORDINATES
+
+
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (a digest of the shingle set) and its posting ``keys``;
-    a text without words has neither node nor keys."""
+    """``doc_id``, ``n_shingles``, ``node`` (a digest of the shingle set), its ``signature`` (16 bits
+    of each coordinate) and its posting ``keys``; a text without words has only the first two."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "text", _CHUNK_BYTES):
             found, owners, begins = _shingles(batch["text"])
             n = batch.num_rows
-            sizes, nodes, keys = np.zeros(n, np.int64), [None] * n, [None] * n
+            sizes, nodes, signed, keys = np.zeros(n, np.int64), [None] * n, [None] * n, [None] * n
             if len(found):
                 sizes[owners] = np.diff(np.append(begins, len(found)))
-                lows = [np.minimum.reduceat((found ^ (found >> np.uint64(31))) * f, begins) for f in _FACTORS]
-                own = [mix(sum((mix(lows[k * COORDINATES_PER_KEY + j]) * np.uint64(2 * j + 3) for j in range(COORDINATES_PER_KEY)),
+                lows = [mix(np.minimum.reduceat((found ^ (found >> np.uint64(31))) * f, begins)) for f in _FACTORS]
+                own = [mix(sum((lows[k * COORDINATES_PER_KEY + j] * np.uint64(2 * j + 3) for j in range(COORDINATES_PER_KEY)),
                                np.full(len(owners), k, np.uint64))) for k in range(KEYS)]
-                for i, node, row in zip(owners, _digests(found, begins), np.stack(own, 1).view(np.int64), strict=True):
-                    nodes[i], keys[i] = node, row
+                values = np.stack([low.astype(np.uint16) for low in lows], 1)
+                for i, node, value, row in zip(owners, _digests(found, begins), values, np.stack(own, 1).view(np.int64), strict=True):
+                    nodes[i], signed[i], keys[i] = node, value.tobytes(), row
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes), pa.array(nodes, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "node", "keys"])
+                [batch["doc_id"], pa.array(sizes), pa.array(nodes, pa.binary()), pa.array(signed, pa.binary()),
+                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "node", "signature", "keys"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, node binary, keys array<long>")
+        sign, "doc_id long, n_shingles long, node binary, signature binary, keys array<long>")
 
 
 def _shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -157,37 +172,31 @@ def _all_stars(links: DataFrame) -> bool:
     return ends.agg(F.coalesce(F.max(F.col("points") + F.col("root")), F.lit(0))).first()[0] <= 1
 
 
-def _sketches(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node``, its number of ``shingles`` and a ``sketch``: one bit for every bucket that a shingle falls in."""
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, rows = [], []
-            for shingles in batch["shingles"]:
-                found = np.frombuffer(shingles.as_buffer(), np.uint64)
-                bits = np.zeros(SKETCH_BITS, bool)
-                bits[found % np.uint64(SKETCH_BITS)] = True
-                sizes.append(len(found))
-                rows.append(np.packbits(bits).tobytes())
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sizes, pa.int64()), pa.array(rows, pa.binary())],
-                                             ["node", "size", "sketch"])
+def _values(signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row of coordinate values for each signature."""
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(len(signatures), COORDINATES)
 
-    return sets.join(nodes, "node", "left_semi").mapInArrow(sketch, "node binary, size long, sketch binary")
 
+def _colliding(pairs: DataFrame, signed: DataFrame, least: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose signatures have ``least`` collisions or more."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matches = (_values(batch["left"]) == _values(batch["right"])).sum(1)
+            yield batch.select(["a", "b"]).filter(pa.array(matches >= least))
 
-def _similar_in_block(least_percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Pairs (a, b) of a block's members that are in different groups and whose sketches allow a link.
+    both = (pairs.join(signed.select(F.col("node").alias("a"), F.col("signature").alias("left")), "a")
+            .join(signed.select(F.col("node").alias("b"), F.col("signature").alias("right")), "b"))
+    return both.select("a", "b", "left", "right").mapInArrow(count, "a binary, b binary")
 
-    Two sets cannot share more shingles than buckets, but for those that fell
-    into a bucket of their own set's, so no link is lost here.
-    """
+
+def _colliding_in_block(least: int) -> Callable[[pa.Table], pa.Table]:
+    """Pairs (a, b) of a block's members that are in different groups and have ``least`` collisions or more."""
     def compare(block: pa.Table) -> pa.Table:
-        bits = np.unpackbits(np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8)).reshape(len(block), -1).astype(np.float32)
-        sizes = block["size"].to_numpy()
-        hidden = sizes - bits.sum(1)
-        most = bits @ bits.T + np.minimum(hidden[:, None], hidden[None, :])
+        matches = np.zeros((len(block), len(block)), np.uint8)
+        for values in np.ascontiguousarray(_values(block["signature"]).T):
+            matches += values[:, None] == values[None, :]
         _, root = np.unique(np.array(block["root"].to_pylist(), object), return_inverse=True)
-        linked = 100 * most >= least_percent * (sizes[:, None] + sizes[None, :] - most)
-        one, other = np.nonzero(np.triu(linked & (root[:, None] != root[None, :])))
+        one, other = np.nonzero(np.triu((matches >= least) & (root[:, None] != root[None, :])))
         return pa.table({"a": block["node"].take(pa.array(one)), "b": block["node"].take(pa.array(other))})
 
     return compare
@@ -231,8 +240,8 @@ def _by_rarest_shingles(crowded: DataFrame, sets: DataFrame, least_percent: int)
     return posted.join(mixed.select("key", "members"), "key").select("key", "node", "members", "root")
 
 
-def _unmet(postings: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
-    """Pairs (a, b) of nodes to compare: all members of a posting whose groups still differ and that can be similar."""
+def _unmet(postings: DataFrame, sets: DataFrame, signed: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes to confirm: members of a posting whose groups still differ and whose signatures collide enough."""
     crowded_keys = postings.where(F.col("members") > BLOCK).groupBy("key").agg(
         F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     crowded = materialize(postings.join(crowded_keys.select("key"), "key", "left_semi").select("node", "root").distinct(), "crowded_nodes")
@@ -247,11 +256,12 @@ def _unmet(postings: DataFrame, sets: DataFrame, least_percent: int) -> DataFram
         "block", F.least("part", "other") * F.col("parts") + F.greatest("part", "other"))
     mixed = blocks.groupBy("key", "block").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     blocks = materialize(blocks.join(mixed.select("key", "block"), ["key", "block"]).select("key", "block", "node", "root"), "blocks")
-    met = (blocks.join(_sketches(sets, blocks.select("node").distinct()), "node").groupBy("key", "block")
-           .applyInArrow(_similar_in_block(least_percent), "a binary, b binary"))
+    met = (blocks.join(signed, "node").groupBy("key", "block")
+           .applyInArrow(_colliding_in_block(least_matches(least_percent)), "a binary, b binary"))
     small = postings.where(F.col("members") <= SMALL_POSTING)
     other = small.select("key", F.col("node").alias("b"), F.col("root").alias("other_root"))
-    met = met.union(small.withColumnRenamed("node", "a").join(other, "key").where("a > b AND root != other_root").select("a", "b"))
+    pairs = small.withColumnRenamed("node", "a").join(other, "key").where("a > b AND root != other_root").select("a", "b").distinct()
+    met = met.union(_colliding(pairs, signed, least_matches(least_percent)))
     return met.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
@@ -267,17 +277,18 @@ def near_duplicate_groups(docs: DataFrame, least_percent: int = 75) -> DataFrame
     """
     signed = materialize(signatures(docs), "signatures")
     with_words = signed.where("node IS NOT NULL")
-    nodes = materialize(with_words.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.any_value("keys").alias("keys")), "nodes")
+    nodes = materialize(with_words.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.any_value("signature").alias("signature"), F.any_value("keys").alias("keys")), "nodes")
     postings = nodes.select("node", F.explode("keys").alias("key"))
     shared = postings.groupBy("key").agg(F.count("*").alias("members"), F.min_by("node", F.xxhash64("node", "key")).alias("centre"))
     postings = materialize(postings.join(shared.where("members > 1"), "key"), "postings")
-    ids = nodes.select("node", "first_id")
+    ids, own = nodes.select("node", "first_id"), nodes.select("node", "signature")
     sets = _shingle_sets(docs, ids.join(postings.select("node").distinct(), "node").select("first_id"))
 
     with_centre = postings.where("node != centre").select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
-    groups = connected(_confirm(with_centre.distinct(), sets, least_percent))
+    colliding = _colliding(with_centre.distinct(), own, least_matches(least_percent))
+    groups = connected(_confirm(colliding, sets, least_percent))
     placed = postings.join(groups, "node", "left").select("key", "node", "members", F.coalesce("root", "node").alias("root"))
-    found = _confirm(_unmet(materialize(placed, "placed_postings"), sets, least_percent), sets, least_percent)
+    found = _confirm(_unmet(materialize(placed, "placed_postings"), sets, own, least_percent), sets, least_percent)
     groups = connected(found.union(groups.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     named = ids.join(groups, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root"))
