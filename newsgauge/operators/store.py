@@ -107,11 +107,13 @@ def apply_changes(changes: DataFrame) -> DataFrame:
     rms = upd.select("_id", "clusterTime", "token", F.explode("_rm").alias("field")) \
         .withColumn("_text", F.lit(None).cast("string")).withColumn("_removed", F.lit(True))
     edits = sets.unionByName(rms).where(F.col("field").isin(list(FIELD_TYPES)))
-    after = edits.join(live.select("_id", "_rt", "_rk"), "_id") \
-        .where(F.struct("clusterTime", "token") > F.struct("_rt", "_rk"))
-    last_edit = after.groupBy("_id", "field").agg(
+    # Only the last edit of a field can count, and does if it follows the reset; a hot document's
+    # edits shrink to one per field before they meet it.
+    last_edit = edits.groupBy("_id", "field").agg(
         F.max(F.struct("clusterTime", "token", "_removed", "_text")).alias("_x"))
-    per_doc = last_edit.groupBy("_id").agg(F.map_from_entries(F.collect_list(
+    after = last_edit.join(live.select("_id", "_rt", "_rk"), "_id") \
+        .where(F.struct("_x.clusterTime", "_x.token") > F.struct("_rt", "_rk"))
+    per_doc = after.groupBy("_id").agg(F.map_from_entries(F.collect_list(
         F.struct("field", F.struct(F.col("_x._removed").alias("removed"), F.col("_x._text").alias("text"))))).alias("_edits"))
 
     doc = live.join(per_doc, "_id", "left")
