@@ -26,29 +26,44 @@ def recent_poll_docs(responses: DataFrame, horizon_s: int = POLL_INTERVAL_S) ->
     return docs.select("response_id", "doc_index", "_id", "requested_at", "pub_date")
 
 
-def first_poll_per_article(recent_docs: DataFrame) -> DataFrame:
+def first_poll_per_article(recent_docs: DataFrame, horizon_s: int = POLL_INTERVAL_S, redelivery: str = "7 days") -> DataFrame:
     """Each article id once, from the earliest poll of the batch that brings it first.
 
-    The state is one flag per id and has no time limit, since a document dated
-    in the future passes every poll until then.
+    The state is one number per id: when the article is too old to pass another
+    poll (a document dated in the future passes every poll until then).
+    ``redelivery`` is how much later than that a poll's response can still come;
+    the id is forgotten afterwards.  The watermark runs on arrival, and no row is
+    dropped by it.
     """
     order = ["requested_at", "response_id", "doc_index"]
+    arrived = recent_docs.where(F.col("_id").isNotNull()).withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", redelivery)
+    passes_until = F.greatest(F.unix_millis("arrived_at"), F.unix_millis("pub_date") + 1000 * horizon_s)
+    named = arrived.select("_id", *order, "value", "arrived_at", passes_until.alias("passes_until"))
 
     def first(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        earliest = [frame.nsmallest(1, order) for frame in frames if len(frame)]
-        if not state.exists:
-            state.update((True,))
-            yield pd.concat(earliest).nsmallest(1, order)
+        if state.hasTimedOut:
+            state.remove()
+            return
+        known = state.exists
+        until = [state.get[0]] if known else []
+        earliest = []
+        for frame in frames:
+            if len(frame):
+                until.append(int(frame["passes_until"].max()))
+                earliest.append(frame.nsmallest(1, order))
+        state.update((max(until),))
+        state.setTimeoutTimestamp(max(until))
+        if not known:
+            yield pd.concat(earliest).nsmallest(1, order).drop(columns=["arrived_at", "passes_until"])
 
-    named = recent_docs.where(F.col("_id").isNotNull()).select("_id", *order, "value")
     return named.groupBy("_id").applyInPandasWithState(
-        first, named.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+        first, named.drop("arrived_at", "passes_until").schema, "passes_until long", "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def live_messages(responses: DataFrame, horizon_s: int = POLL_INTERVAL_S) -> DataFrame:
     """Topic messages from a stream of poll responses: each document recent
     at its poll, each article id once, its JSON as the message value."""
-    return topic_rows(first_poll_per_article(recent_at_poll(poll_candidates(responses), horizon_s)), LIVE_PARTITION)
+    return topic_rows(first_poll_per_article(recent_at_poll(poll_candidates(responses), horizon_s), horizon_s), LIVE_PARTITION)
 
 
 def start_live_polls(responses: DataFrame, topic_path: str, checkpoint: str, horizon_s: int = POLL_INTERVAL_S,

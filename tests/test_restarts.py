@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsgauge.functions.articles import json_value_kind, with_article
 from newsgauge.plans import pipeline, stream_jobs
 from newsgauge.sources.store import DOCUMENT_SCHEMA, commits, read_store, write_batch
+from newsgauge.streaming.polls import first_poll_per_article
 
 
 @pytest.fixture(scope="module")
@@ -71,6 +72,22 @@ def test_a_live_feed_that_stops_delivers_each_article_once(spark, sf0001, tmp_pa
     assert read_store(spark, str(tmp_path / "run/store"), DOCUMENT_SCHEMA).count() == old.count() + len(whole)
 
 
+@pytest.mark.parametrize("redelivery, times", [("7 days", 1), ("0 seconds", 2)])
+def test_polled_articles_are_forgotten_when_no_poll_can_bring_them(spark, tmp_path, redelivery, times):
+    polled = "_id string, requested_at timestamp, response_id long, doc_index int, pub_date timestamp, value string"
+    (tmp_path / "docs").mkdir()
+    docs = spark.readStream.schema(polled).parquet(str(tmp_path / "docs"))
+    # Made-up articles: an old one comes in the first and the last run, one is dated far in the future.
+    for run, (ident, year) in enumerate([("old", 2021), ("future", 9000), ("future", 9000), ("old", 2021)]):
+        row = spark.sql(f"SELECT '{ident}' _id, TIMESTAMP '2021-12-01' requested_at, {run}L response_id, 0 doc_index, TIMESTAMP '{year}-12-01' pub_date, 'x' value")
+        row.union(row.withColumn("response_id", F.lit(9).cast("long"))).coalesce(1).write.mode("append").parquet(str(tmp_path / "docs"))
+        first = first_poll_per_article(docs, redelivery=redelivery)
+        query = first.writeStream.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True).start(str(tmp_path / "out"), "parquet")
+        query.awaitTermination()
+    found = spark.read.schema(polled).parquet(str(tmp_path / "out")).select("_id", "response_id").collect()
+    assert sorted(map(tuple, found)) == [("future", 1), ("old", 0), ("old", 3)][:times + 1]
+
+
 def test_readers_see_whole_batches_only(spark, tmp_path):
     store = str(tmp_path / "store")
     rows = spark.range(100).select(F.col("id").cast("string").alias("_id"), F.lit(0.5).alias("relativity"))
