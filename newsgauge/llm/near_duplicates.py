@@ -9,7 +9,8 @@ First every member of a posting is paired with the posting's centre, which
 joins most of a large group of copies at one candidate per copy and posting.
 Then the members whose groups still differ are compared with each other, in
 blocks of bounded size.  For each pair the collisions of the two signatures are
-counted, and only pairs with enough of them go on (``least_matches``).
+counted, and only pairs with enough of them go on (``least_matches``); within a
+block, sketches of the shingle sets rule out most of those that are not similar.
 Members of postings above one block are first posted anew, under their rarest
 shingles: so many of them that two similar sets share one.  What is still
 larger than a block is compared block by block with every other, so that all
@@ -45,6 +46,7 @@ BLOCK = 2048
 COUNT_BUCKETS = 1 << 20
 #: Text hashed at once; its shingles take some thirty times as much memory.
 _CHUNK_BYTES = 1 << 20
+SKETCH_BITS = 2048
 COORDINATES = KEYS * COORDINATES_PER_KEY
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -189,14 +191,43 @@ def _colliding(pairs: DataFrame, signed: DataFrame, least: int) -> DataFrame:
     return both.select("a", "b", "left", "right").mapInArrow(count, "a binary, b binary")
 
 
-def _colliding_in_block(least: int) -> Callable[[pa.Table], pa.Table]:
-    """Pairs (a, b) of a block's members that are in different groups and have ``least`` collisions or more."""
+def _sketches(sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node``, its number of ``shingles`` and a ``sketch``: one bit for every bucket that a shingle falls in."""
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, rows = [], []
+            for shingles in batch["shingles"]:
+                found = np.frombuffer(shingles.as_buffer(), np.uint64)
+                bits = np.zeros(SKETCH_BITS, bool)
+                bits[found % np.uint64(SKETCH_BITS)] = True
+                sizes.append(len(found))
+                rows.append(np.packbits(bits).tobytes())
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sizes, pa.int64()), pa.array(rows, pa.binary())],
+                                             ["node", "size", "sketch"])
+
+    return sets.join(nodes, "node", "left_semi").mapInArrow(sketch, "node binary, size long, sketch binary")
+
+
+def _similar_in_block(least_percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Pairs (a, b) of a block's members that are in different groups, whose signatures collide often
+    enough and whose sketches allow a link.
+
+    Two sets cannot share more shingles than buckets, but for those that fell
+    into a bucket of their own set's, so the sketches lose no link.
+    """
+    least = least_matches(least_percent)
+
     def compare(block: pa.Table) -> pa.Table:
         matches = np.zeros((len(block), len(block)), np.uint8)
         for values in np.ascontiguousarray(_values(block["signature"]).T):
             matches += values[:, None] == values[None, :]
+        bits = np.unpackbits(np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8)).reshape(len(block), -1).astype(np.float32)
+        sizes = block["size"].to_numpy()
+        hidden = sizes - bits.sum(1)
+        most = bits @ bits.T + np.minimum(hidden[:, None], hidden[None, :])
         _, root = np.unique(np.array(block["root"].to_pylist(), object), return_inverse=True)
-        one, other = np.nonzero(np.triu((matches >= least) & (root[:, None] != root[None, :])))
+        linked = (matches >= least) & (100 * most >= least_percent * (sizes[:, None] + sizes[None, :] - most))
+        one, other = np.nonzero(np.triu(linked & (root[:, None] != root[None, :])))
         return pa.table({"a": block["node"].take(pa.array(one)), "b": block["node"].take(pa.array(other))})
 
     return compare
@@ -256,8 +287,8 @@ def _unmet(postings: DataFrame, sets: DataFrame, signed: DataFrame, least_percen
         "block", F.least("part", "other") * F.col("parts") + F.greatest("part", "other"))
     mixed = blocks.groupBy("key", "block").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     blocks = materialize(blocks.join(mixed.select("key", "block"), ["key", "block"]).select("key", "block", "node", "root"), "blocks")
-    met = (blocks.join(signed, "node").groupBy("key", "block")
-           .applyInArrow(_colliding_in_block(least_matches(least_percent)), "a binary, b binary"))
+    known = _sketches(sets, blocks.select("node").distinct()).join(signed, "node")
+    met = blocks.join(known, "node").groupBy("key", "block").applyInArrow(_similar_in_block(least_percent), "a binary, b binary")
     small = postings.where(F.col("members") <= SMALL_POSTING)
     other = small.select("key", F.col("node").alias("b"), F.col("root").alias("other_root"))
     pairs = small.withColumnRenamed("node", "a").join(other, "key").where("a > b AND root != other_root").select("a", "b").distinct()
