@@ -214,28 +214,27 @@ def score_documents(docs: DataFrame) -> DataFrame:
     n, distinct, repeated = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "distinct", "repeated")]).first()
     room, weight = n + 0.1 * (distinct + 1), repeated / max(n, 1)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         low, high = np.append(0, STEPS), np.append(STEPS, STEPS[-1]) - 1
-        for row in _rows(batches):
-            words, tokens = np.frombuffer(row["words"], np.uint64), _from_planes(row["tokens"], 4, "<u4")
-            counts = np.concatenate([_from_planes(r["counts"], 8, "<i8") for r in row["replies"]])
-            steps, pair_steps = (np.concatenate([np.frombuffer(r[k], np.uint8) for r in row["replies"]]) for k in ("word_steps", "pair_steps"))
-            sizes = np.array(row["sizes"], np.int64)
-            starts = np.cumsum(sizes) - sizes
-            single = ((low[steps] + 0.1) / room)[tokens]
-            pairs = np.unique(_pairs(words, tokens, sizes), return_inverse=True)[1]
-            seen = high[steps][tokens]
-            before = np.append(0, seen[:-1])
-            before[starts] = high[steps[np.searchsorted(words, END)]]
-            both = np.where(before > 0, weight * np.minimum(1, low[pair_steps][pairs] / np.maximum(before, 1)) + (1 - weight) * single, single)
-            sums = [np.add.reduceat(x, starts) for x in (
-                (counts > 0)[tokens].astype(np.int64), np.log10((counts + 0.1) / room)[tokens], np.log10(both))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row["doc_ids"], pa.int64()), pa.array(row["held_out"]), pa.array(sizes), pa.array(sums[0]),
-                 pa.array(np.full(len(sizes), n, np.int64)), pa.array(sums[1]), pa.array(sums[2])],
-                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        [row], replies = block.to_pylist(), replies.sort_by("range")
+        words, tokens = np.frombuffer(row["words"], np.uint64), _from_planes(row["tokens"], 4, "<u4")
+        counts = np.concatenate([_from_planes(x.as_buffer(), 8, "<i8") for x in replies["counts"]])
+        steps, pair_steps = (np.concatenate([np.frombuffer(x.as_buffer(), np.uint8) for x in replies[k]]) for k in ("word_steps", "pair_steps"))
+        sizes = np.array(row["sizes"], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        single = ((low[steps] + 0.1) / room)[tokens]
+        pairs = np.unique(_pairs(words, tokens, sizes), return_inverse=True)[1]
+        seen = high[steps][tokens]
+        before = np.append(0, seen[:-1])
+        before[starts] = high[steps[np.searchsorted(words, END)]]
+        both = np.where(before > 0, weight * np.minimum(1, low[pair_steps][pairs] / np.maximum(before, 1)) + (1 - weight) * single, single)
+        sums = [np.add.reduceat(x, starts) for x in (
+            (counts > 0)[tokens].astype(np.int64), np.log10((counts + 0.1) / room)[tokens], np.log10(both))]
+        return pa.table({
+            "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": sizes,
+            "n_known": sums[0], "train_tokens": np.full(len(sizes), n, np.int64), "base_score": sums[1], "score": sums[2]})
 
-    replies = counted.where("block IS NOT NULL").groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("range", "counts", "word_steps", "pair_steps"))).alias("replies"))
-    return blocks.drop("counts").join(replies, "block").mapInArrow(
+    # Block by block: rows of megabytes would add up in a batch, the more the larger the input.
+    replies = counted.where("block IS NOT NULL").select("block", "range", "counts", "word_steps", "pair_steps")
+    return blocks.drop("counts").groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
