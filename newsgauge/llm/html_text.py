@@ -1,12 +1,13 @@
 """Main text of web pages, with boilerplate found by a suffix array per host.
 
-Markup settles most of a page: scripts, menus, adverts and the like go, and
-what stands in an article element stays.  For the text that markup leaves open,
-the pages of a host are compared: their word streams are concatenated, suffixes
-are sorted by prefix doubling up to the length of a run, and runs that several
-distinct pages share are boilerplate.  Only unique runs of open text are kept.
-A host with many pages is handled in shards; its runs are counted by their
-hashes over all shards, so a run is boilerplate there on the same terms.
+Markup settles part of a page: scripts, menus, adverts and the like go, and
+what stands in an article element stays.  The rest is open, on pages with an
+article too, and the pages of a host decide it: their word streams are
+concatenated, suffixes are sorted by prefix doubling up to the length of a run,
+and runs that several distinct pages share are boilerplate.  Only unique runs of
+open text are kept.  The suffixes of a host with many pages are sorted in shards,
+and equal runs of the sorted shards are counted together, so a run is
+boilerplate there on the same terms.
 """
 
 from __future__ import annotations
@@ -28,8 +29,6 @@ from newsgauge.session import materialize
 RUN_WORDS = 8
 RUN_PAGES = 3
 BYTES_PER_SHARD = 16 << 20
-#: Pages whose runs are hashed at once.
-PAGES_AT_ONCE = 500
 
 _TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -68,9 +67,9 @@ def _is_dropped(tag: str, attributes: str, in_main: bool) -> bool:
 def page_blocks(page: str) -> list[tuple[str, bool]]:
     """The text blocks of a page in order, and whether each stands in an article.
 
-    A page has no blocks outside its articles, unless there is more text there:
-    then its articles are teasers, and no block counts as one.  Tags left open
-    end with the page.
+    Blocks outside the articles that are too short to hold a run are left out,
+    unless there is more text outside: then the articles are teasers, and no
+    block counts as one.  Tags left open end with the page.
     """
     blocks: list[tuple[str, bool]] = []
     parts: list[str] = []
@@ -110,70 +109,85 @@ def page_blocks(page: str) -> list[tuple[str, bool]]:
             if tag in _MAIN:
                 mains = max(0, mains + (-1 if closing else 1))
     close()
-    inside = [b for b in blocks if b[1]]
-    if 2 * sum(len(text) for text, _ in inside) >= sum(len(text) for text, _ in blocks):
-        return inside
+    if 2 * sum(len(text) for text, inside in blocks if inside) >= sum(len(text) for text, _ in blocks):
+        return [(text, inside) for text, inside in blocks if inside or text.count(" ") >= RUN_WORDS - 1]
     return [(text, False) for text, _ in blocks]
 
 
-def shared_words(blocks: pa.Array, pages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which words of the blocks lie in a run that RUN_PAGES distinct pages share, and each block's word bounds.
+def sorted_runs(hashes: np.ndarray, starts: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The suffix array of a word stream at the given starts, as far as runs reach.
 
-    ``pages`` numbers the page of each block.
+    Returns the order of the starts, the number of the run at each place of that
+    order, and how many distinct pages have each run; ``owner`` is the page of each start.
     """
-    hashes, bounds = word_hashes(blocks)
-    starts, block = window_starts(bounds, RUN_WORDS)
-    if not len(starts):
-        return np.zeros(len(hashes), bool), bounds
     # rank[i] orders the suffixes at word i by their first `width` words; equal starts have equal ranks.
     rank, width = np.unique(hashes, return_inverse=True)[1], 1
     while width < RUN_WORDS:
-        ahead = np.append(rank[width:], np.zeros(width, rank.dtype))
+        ahead = np.append(rank[width:], np.zeros(min(width, len(rank)), rank.dtype))
         rank, width = np.unique(rank * np.int64(len(rank) + 1) + ahead, return_inverse=True)[1], 2 * width
-    rank, owner = rank[starts], pages[block]
+    rank = rank[starts]
     order = np.lexsort((owner, rank))
-    first = np.append(True, rank[order][1:] != rank[order][:-1])
-    group = np.cumsum(first) - 1
-    distinct = np.bincount(group, weights=first | np.append(True, owner[order][1:] != owner[order][:-1]))
-    return _covered(starts[order[distinct[group] >= RUN_PAGES]], len(hashes)), bounds
+    first = np.diff(rank[order], prepend=-1) != 0
+    run = np.cumsum(first) - 1
+    return order, run, np.bincount(run, weights=first | (np.diff(owner[order], prepend=-1) != 0)).astype(np.int64)
 
 
-def _covered(runs: np.ndarray, n: int) -> np.ndarray:
-    """Which of n words lie in a run that begins at one of the given words."""
-    shared = np.zeros(n + 1, np.int64)
-    np.add.at(shared, runs, 1)
-    np.add.at(shared, runs + RUN_WORDS, -1)
-    return np.cumsum(shared)[:-1] > 0
+def shared_words(blocks: pa.Array, pages: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words of the blocks lie in a shared run, and each block's word bounds.
 
-
-def _run_hashes(blocks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of every run in the blocks, its first word and its block, and each block's word bounds."""
+    A run is shared if RUN_PAGES distinct pages have it here, or if its key is
+    among the ``known`` ones.  ``pages`` numbers the page of each block.
+    """
+    if not len(blocks):
+        return np.zeros(0, bool), np.zeros(1, np.int64)
     hashes, bounds = word_hashes(blocks)
     starts, block = window_starts(bounds, RUN_WORDS)
-    return window_hashes(hashes, RUN_WORDS)[starts].view(np.int64), starts, block, bounds
+    order, run, n_pages = sorted_runs(hashes, starts, pages[block])
+    shared = starts[order[n_pages[run] >= RUN_PAGES]]
+    if len(known):
+        shared = np.union1d(shared, starts[np.isin(_run_keys(hashes, starts), known)])
+    covered = np.zeros(len(hashes) + 1, np.int64)
+    np.add.at(covered, shared, 1)
+    np.add.at(covered, shared + RUN_WORDS, -1)
+    return np.cumsum(covered)[:-1] > 0, bounds
+
+
+def _run_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A number for each run by which it is found in other shards."""
+    return window_hashes(hashes, RUN_WORDS)[starts].view(np.int64)
+
+
+def _pages_of(blocks: pa.Array) -> np.ndarray:
+    """The row of each block in a column of block lists."""
+    return np.repeat(np.arange(len(blocks)), np.asarray(pc.list_value_length(blocks)))
 
 
-def _shared_runs(placed: DataFrame) -> DataFrame:
-    """The runs (host, shard, run) in open text of hosts with several shards that RUN_PAGES distinct pages of the host share."""
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shared_runs(parsed: DataFrame) -> DataFrame:
+    """The runs (host, shard, run) in open text that RUN_PAGES distinct pages of the host share, whatever their shards."""
+    def count(table: pa.Table) -> pa.Table:
+        blocks = table["blocks"].combine_chunks()
+        hashes, bounds = word_hashes(blocks.flatten())
+        starts, block = window_starts(bounds, RUN_WORDS)
+        order, run, n_pages = sorted_runs(hashes, starts, _pages_of(blocks)[block])
+        keys = _run_keys(hashes, starts[order[np.searchsorted(run, np.arange(len(n_pages)))]])
+        return pa.table({"host": pa.repeat(table["host"][0], len(keys)), "run": keys, "n": n_pages})
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, PAGES_AT_ONCE):
-                part = batch.slice(first, PAGES_AT_ONCE)
-                found, _, block, _ = _run_hashes(part["blocks"].flatten())
-                page = np.repeat(np.arange(len(part)), np.asarray(pc.list_value_length(part["blocks"])))[block]
-                once = pa.table({"place": part["place"].take(pa.array(page)), "run": found, "page": page}).group_by(["place", "run", "page"]).aggregate([])
-                yield from once.group_by(["place", "run"]).aggregate([("page", "count")]).rename_columns(["place", "run", "n"]).to_batches()
-
-    large = placed.where("shards > 1")
-    open_text = large.where("NOT marked")
-    texts = (large.join(open_text.select("host").distinct(), "host", "left_semi")
-             .groupBy("host", F.xxhash64(F.array_join("blocks", "\n\n")).alias("same")).agg(F.any_value("blocks").alias("blocks")))
-    kind = "run long, n long"
-    counted = (texts.select(F.col("host").alias("place"), "blocks")
-               .mapInArrow(runs, f"place string, {kind}").groupBy("place", "run").agg(F.sum("n").alias("pages")).where(F.col("pages") >= RUN_PAGES))
-    held = (open_text.select(F.concat_ws(" ", "shard", "host").alias("place"), "blocks").mapInArrow(runs, f"place string, {kind}")
-            .select(F.substring_index("place", " ", 1).cast("long").alias("shard"), F.expr("substring(place, instr(place, ' ') + 1)").alias("host"), "run").distinct())
-    return held.join(counted.select(F.col("place").alias("host"), "run"), ["host", "run"]).select("host", "shard", "run")
+            is_open = batch["open"].flatten()
+            if pc.any(is_open).as_py():
+                hashes, bounds = word_hashes(batch["blocks"].flatten().filter(is_open))
+                starts, block = window_starts(bounds, RUN_WORDS)
+                page = pa.array(_pages_of(batch["blocks"])[np.asarray(is_open)][block])
+                found = pa.table({"host": batch["host"].take(page), "shard": batch["shard"].take(page), "run": _run_keys(hashes, starts)})
+                yield from found.group_by(["host", "shard", "run"]).aggregate([]).to_batches()
+
+    same = F.xxhash64(F.array_join("blocks", "\n\n"))
+    texts = parsed.where("size(blocks) > 0").groupBy("host", "shards", same.alias("same")).agg(F.any_value("blocks").alias("blocks"))
+    counted = (texts.select("host", F.expr("pmod(same, shards)").alias("shard"), "blocks").groupBy("host", "shard")
+               .applyInArrow(count, "host string, run long, n long").groupBy("host", "run").agg(F.sum("n").alias("pages")).where(F.col("pages") >= RUN_PAGES))
+    held = parsed.select("host", "shard", "blocks", "open").mapInArrow(find, "host string, shard long, run long").distinct()
+    return held.join(counted, ["host", "run"], "left_semi").select("host", "shard", "run")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -184,62 +198,41 @@ def extract_text(pages: DataFrame) -> DataFrame:
     an empty line.  A null or empty page has an empty text.  Pages with equal
     text count as one page when runs are compared, so a repeated page stays.
     """
-    def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "html"):
-            blocks = [page_blocks(page or "") for page in batch["html"].to_pylist()]
-            done = pa.array([not b or b[0][1] for b in blocks], pa.bool_())
-            texts = pa.array(["\n\n".join(t for t, _ in b) for b in blocks], pa.string())
-            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], texts], ["page_id", "url", "text"]).filter(done)
-
-    def undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches, "html"):
-            is_open = [bool(b) and not b[0][1] for b in (page_blocks(page or "") for page in batch["html"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["host"].filter(pa.array(is_open, pa.bool_())).unique()], ["host"])
-
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, "html"):
             blocks = [page_blocks(page or "") for page in batch["html"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["page_id"], batch["url"], batch["host"], pa.array([[t for t, _ in b] for b in blocks], pa.list_(pa.string())),
-                 pa.array([not b or b[0][1] for b in blocks], pa.bool_())], ["page_id", "url", "host", "blocks", "marked"])
+                [*(batch[c] for c in placed), pa.array([[t for t, _ in b] for b in blocks], pa.list_(pa.string())),
+                 pa.array([[not inside for _, inside in b] for b in blocks], pa.list_(pa.bool_()))], [*placed, "blocks", "open"])
 
     def join(table: pa.Table, runs: pa.Table) -> pa.Table:
         blocks = table["blocks"].combine_chunks()
-        page = np.repeat(np.arange(len(table)), np.asarray(pc.list_value_length(blocks)))
+        page, flat = _pages_of(blocks), blocks.flatten()
         texts = ["\n\n".join(b) for b in blocks.to_pylist()]
-        if table["shards"][0].as_py() > 1:
-            found, starts, _, bounds = _run_hashes(blocks.flatten())
-            covered = _covered(starts[np.isin(found, runs["run"].to_numpy())], bounds[-1])
-        else:
-            same = np.unique(np.array([hash(t) for t in texts]), return_inverse=True)[1]
-            covered, bounds = shared_words(blocks.flatten(), same[page])
-        marked = table["marked"].to_pylist()
-        flat, first = blocks.flatten(), np.searchsorted(page, np.arange(len(table) + 1))
-        for i in (k for k, m in enumerate(marked) if not m):
-            kept = []
-            for b in range(first[i], first[i + 1]):
-                drop = covered[bounds[b]:bounds[b + 1]]
-                words = flat[b].as_py().split(" ")
-                kept.append(" ".join(w for w, d in zip(words, drop, strict=True) if not d) if drop.any() else flat[b].as_py())
+        same = np.unique(np.array([hash(t) for t in texts], np.int64), return_inverse=True)[1]
+        covered, bounds = shared_words(flat, same[page], runs["run"].to_numpy())
+        is_open = np.asarray(table["open"].combine_chunks().flatten())
+        # Only open blocks lose the runs they share.
+        cut = {b: covered[bounds[b]:bounds[b + 1]] for b in np.flatnonzero(is_open)}
+        first = np.searchsorted(page, np.arange(len(table) + 1))
+        for i in np.unique(page[[b for b, drop in cut.items() if drop.any()]]) if cut else ():
+            kept = [flat[b].as_py() if b not in cut else " ".join(w for w, d in zip(flat[b].as_py().split(" "), cut[b], strict=True) if not d)
+                    for b in range(first[i], first[i + 1])]
             texts[i] = "\n\n".join(filter(None, kept))
-        found = pa.table({"page_id": table["page_id"], "url": table["url"], "text": pa.array(texts, pa.string())})
-        return found.filter(pa.array([not m for m in marked], pa.bool_()))
+        return pa.table({"page_id": table["page_id"], "url": table["url"], "text": pa.array(texts, pa.string())})
 
+    placed = ["page_id", "url", "host", "shards", "shard"]
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"://([^/?#]*)", 1))
     rows = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
-    result = lambda texts: texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
-    kind = "page_id long, url string, text string"
-    done = rows.mapInArrow(settled, kind)
-    hosts = materialize(rows.select("host", "html").mapInArrow(undecided, "host string").distinct(), "open_hosts")
-    if hosts.isEmpty():
-        return result(done)
-    # Only hosts with open text compare their pages, and hosts with much text do so in shards of bounded size.
-    rows = rows.join(hosts, "host", "left_semi")
+    # Hosts with much text are compared in shards of bounded size.
     size = F.ceil(F.sum(F.octet_length("html")) / BYTES_PER_SHARD)
     large = materialize(rows.groupBy("host").agg(size.alias("shards")).where("shards > 1"), "large_hosts")
-    parsed = rows.select("page_id", "url", "html", "host").mapInArrow(
-        parse, "page_id long, url string, host string, blocks array<string>, marked boolean")
-    placed = materialize(parsed.join(large, "host", "left").withColumns({
-        "shards": F.coalesce("shards", F.lit(1)), "shard": F.coalesce(F.pmod(F.xxhash64("page_id"), F.col("shards")), F.lit(0))}), "parsed_pages")
-    compared = placed.groupBy("host", "shard").cogroup(_shared_runs(placed).groupBy("host", "shard")).applyInArrow(join, kind)
-    return result(done.union(compared))
+    parse_all = lambda some: some.withColumn("shard", F.expr("pmod(xxhash64(page_id), shards)")).select(*placed, "html").mapInArrow(
+        parse, "page_id long, url string, host string, shards long, shard long, blocks array<string>, open array<boolean>")
+    # Runs need counting over shards only where some text is open.
+    undecided = materialize(parse_all(rows.join(large, "host")).where("exists(open, o -> o)").select("host").distinct(), "open_hosts")
+    runs = materialize(_shared_runs(parse_all(rows.join(large.join(undecided, "host"), "host"))), "shared_runs")
+    parsed = parse_all(rows.join(large, "host", "left").withColumn("shards", F.coalesce("shards", F.lit(1).cast("long"))))
+    texts = (parsed.select("page_id", "url", "host", "shard", "blocks", "open").groupBy("host", "shard")
+             .cogroup(runs.groupBy("host", "shard")).applyInArrow(join, "page_id long, url string, text string"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -326,6 +326,17 @@ def test_main_text_of_pages(spark, bytes_per_shard, monkeypatch):
     assert found == {**{i: own(i) for i in range(4)}, 8: "", 9: "T & é\n\na b c"}
 
 
+@pytest.mark.parametrize("bytes_per_shard", [1 << 24, 1])
+def test_pages_of_a_host_decide_the_text_beside_an_article(spark, bytes_per_shard, monkeypatch):
+    monkeypatch.setattr(html_text, "BYTES_PER_SHARD", bytes_per_shard)
+    notice = "please accept all of our cookies before you read on"
+    own = lambda i, kind: " ".join(f"{kind}{i}x{k}" for k in range(12 if kind == "lead" else 40))
+    pages = [(i, "http://h/a", f"<div>{notice}</div><p>{own(i, 'lead')}</p><div>Log in</div><article><p>{own(i, 'text')}</p><p>{notice}</p></article>")
+             for i in range(4)]
+    found = {r["page_id"]: r["text"] for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"{own(i, 'lead')}\n\n{own(i, 'text')}\n\n{notice}" for i in range(4)}
+
+
 def test_pipeline_operators_accept_the_given_tables(spark, sf0001):
     docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf0001, "labels.parquet"))
