@@ -46,7 +46,8 @@ class WaveletMatrix:
         for level in reversed(range(max(1, int(ids.max()).bit_length()) if len(ids) else 1)):
             bit = (order >> level & 1).astype(bool)
             planes.append(np.packbits(bit).tobytes())
-            order = np.concatenate((order[~bit], order[bit]))
+            # Positions make both halves faster than masks do, as the bits follow no pattern.
+            order = np.concatenate((order[np.flatnonzero(~bit)], order[np.flatnonzero(bit)]))
             zeros.append(int(len(bit) - np.count_nonzero(bit)))
         return cls(len(ids), zeros, planes)
 
@@ -84,8 +85,8 @@ class WaveletMatrix:
         for k in reversed(range(len(self.planes))):
             bit, below = self._bits(k), ids
             ids = np.empty_like(below)
-            ids[~bit] = below[:self.zeros[k]]
-            ids[bit] = below[self.zeros[k]:] | np.uint32(1 << (len(self.planes) - 1 - k))
+            ids[np.flatnonzero(~bit)] = below[:self.zeros[k]]
+            ids[np.flatnonzero(bit)] = below[self.zeros[k]:] | np.uint32(1 << (len(self.planes) - 1 - k))
         return ids
 
     def access(self, at: int) -> int:

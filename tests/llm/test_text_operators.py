@@ -11,12 +11,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from newsgauge.llm import (decontamination, html_text, language_model, near_duplicates, packing, quality_rules, secrets,
                            substring_dedup, token_index, url_filter)
-from newsgauge.llm.tokens import vocabulary_path
+from newsgauge.llm.tokens import WordIds, text_ids, vocabulary_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOC = "doc_id long, text string, lang string, node string, spans int, keys int"  # three names that operators use inside
@@ -182,6 +183,22 @@ def test_packed_sequences_have_no_gaps_and_tokens_round_trip(spark, texts, docs,
     assert token_index.read_token_index(token_index.write_token_index(no_docs, vocabulary_path())).count() == 0
 
 
+def test_words_are_merged_piece_by_piece_and_give_the_ids_of_the_whole_text(monkeypatch):
+    from tokenizers import Tokenizer
+
+    known = WordIds(vocabulary_path())
+    monkeypatch.setattr("newsgauge.llm.tokens.word_ids", lambda path: known)
+    # Addresses, numbers and special tokens made up for the test.
+    texts = ["Tea tea, TEA. (tea) tea2", None, "", "don't DON'T ''s 'Twas", "<|endoftext|> <|ENDOFTEXT|> a<b", "me@mail.example 555-0199",
+             "Été été. stra\u00dfe e\u0301 \u4e2d\u6587 a\tb\x1fc", "tail", "\n end\n"]
+    text_ids(pa.array(texts[:1]), vocabulary_path(), 1)
+    assert set(known) == {"", "tea", ",", ".", "(", ")", "2"}
+    whole = Tokenizer.from_file(vocabulary_path())
+    ids, bounds = text_ids(pa.array(["cut off", *texts])[1:], vocabulary_path(), 1)
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == [
+        [*whole.encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+
+
 @pytest.mark.parametrize("small", [True, False])
 def test_wavelet_matrix_answers_like_a_list(small):
     ids = np.random.default_rng(1).integers(0, 40, 700 if small else 5 * 8 * token_index.BLOCK_BYTES).astype(np.uint32)
